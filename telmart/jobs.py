@@ -17,10 +17,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from telmart.functions.calendar import stg_date as _stg_date
-from telmart.operators import enrich, marts, staging
+from telmart.operators import analytics, enrich, marts, quality, staging, versions
 from telmart.plans import warehouse
 from telmart.session import work_path
 from telmart.sources.raw import read_table
+from telmart.sources.schemas import RAW_TABLES
 
 AS_OF = _dt.date(2026, 7, 1)
 
@@ -158,3 +159,178 @@ def build_warehouse(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF)
         "dim_customer", "dim_product", "dim_campaign", "fact_billing", "fact_movement",
         "fact_usage", "fact_campaign_dispatch", "fact_support_tickets")}
     return warehouse.build_warehouse(spark, raw, work_path(spark, "telmart", "warehouse"), as_of)
+
+
+# ---------------------------------------------------------------- reports
+
+def current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version (last arrived row) of every invoice."""
+    return versions.current_invoices(_raw(spark, data_dir, "fact_billing", with_arrival=True))
+
+
+def monthly_usage_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage totals per customer and month."""
+    return analytics.monthly_usage_by_customer(_raw(spark, data_dir, "fact_usage"))
+
+
+def usage_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage totals and active customers per plan category and month."""
+    return analytics.usage_by_category_month(_raw(spark, data_dir, "fact_usage"),
+                                             _raw(spark, data_dir, "dim_product"))
+
+
+def top_data_users_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten heaviest data users of each month."""
+    return analytics.top_data_users_per_month(_raw(spark, data_dir, "fact_usage"))
+
+
+def bundle_penetration_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by number of plan categories used, per month."""
+    return analytics.bundle_penetration_by_month(_raw(spark, data_dir, "fact_usage"),
+                                                 _raw(spark, data_dir, "dim_product"))
+
+
+def monthly_billing_summary(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Billing totals per due month over current invoice versions."""
+    return analytics.monthly_billing_summary(current_invoices(spark, data_dir), as_of)
+
+
+def top_overdue_customers(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """The 100 customers owing most on overdue invoices."""
+    return analytics.top_overdue_customers(current_invoices(spark, data_dir), as_of)
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Overdue receivables by payment method and aging bucket."""
+    return analytics.receivables_aging(current_invoices(spark, data_dir),
+                                       _raw(spark, data_dir, "dim_customer"), as_of)
+
+
+def invoice_outstanding_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount still owed on each invoice row."""
+    return analytics.invoice_outstanding_amount(stg_billing(spark, data_dir))
+
+
+def invoice_payment_status(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Payment behaviour and credit band of each invoice row."""
+    return analytics.invoice_payment_status(int_billing(spark, data_dir), as_of)
+
+
+def customer_payment_behaviour(spark: SparkSession, data_dir: str,
+                               as_of: _dt.date = AS_OF) -> DataFrame:
+    """Per-customer payment behaviour over current invoice versions."""
+    return analytics.customer_payment_behaviour(current_invoices(spark, data_dir), as_of)
+
+
+def campaign_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends, recipients, clicks and click rate per campaign."""
+    return analytics.campaign_click_rates(_raw(spark, data_dir, "fact_campaign_dispatch"),
+                                          _raw(spark, data_dir, "dim_campaign"))
+
+
+def campaign_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited plan changes, revenue and converted recipients per campaign."""
+    dim_campaign = _raw(spark, data_dir, "dim_campaign")
+    attributed = enrich.attribute_campaign(_raw(spark, data_dir, "fact_movement"), dim_campaign)
+    return analytics.campaign_conversions(attributed, _raw(spark, data_dir, "fact_campaign_dispatch"),
+                                          dim_campaign)
+
+
+def movement_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue change of each plan change net of discount."""
+    return analytics.movement_revenue_impact(stg_movements(spark, data_dir))
+
+
+def plan_movement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan changes between plan categories, per movement type."""
+    return analytics.plan_movement_matrix(int_movements(spark, data_dir))
+
+
+def customer_active_window(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Each customer's active period."""
+    return analytics.customer_active_window(_raw(spark, data_dir, "dim_customer"), as_of)
+
+
+def churn_by_signup_cohort(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Churn per signup month."""
+    return analytics.churn_by_signup_cohort(_raw(spark, data_dir, "dim_customer"), as_of)
+
+
+def churn_by_ticket_count(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Churn by number of support tickets opened."""
+    return analytics.churn_by_ticket_count(_raw(spark, data_dir, "dim_customer"),
+                                           _raw(spark, data_dir, "fact_support_tickets"), as_of)
+
+
+def customer_profile(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """One profile row per customer."""
+    return analytics.customer_profile(
+        _raw(spark, data_dir, "dim_customer"), stg_products(spark, data_dir),
+        _raw(spark, data_dir, "fact_movement"), current_invoices(spark, data_dir),
+        _raw(spark, data_dir, "fact_usage"), _raw(spark, data_dir, "fact_support_tickets"), as_of)
+
+
+def support_ticket_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per month, channel and reason with normalised spelling."""
+    return analytics.support_ticket_volume(_raw(spark, data_dir, "fact_support_tickets"))
+
+
+# ---------------------------------------------------------------- data quality
+
+def _all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: _raw(spark, data_dir, name) for name in RAW_TABLES}
+
+
+def duplicate_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key values found more than once in any raw table."""
+    return quality.duplicate_raw_keys(_all_raw(spark, data_dir))
+
+
+def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows with NULL in a required column."""
+    return quality.missing_required_values(_all_raw(spark, data_dir))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose foreign key has no parent."""
+    return quality.orphan_references(_all_raw(spark, data_dir))
+
+
+def negative_invoice_amounts(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Invoice fact rows with a negative billed or paid amount."""
+    fct = marts.mart_fct_billing(billing_days_to_pay(spark, data_dir, as_of))
+    return quality.negative_invoice_amounts(fct)
+
+
+def facts_outside_active_window(spark: SparkSession, data_dir: str,
+                                as_of: _dt.date = AS_OF) -> DataFrame:
+    """Invoices, plan changes and tickets dated outside the customer's active period."""
+    return quality.facts_outside_active_window(
+        _raw(spark, data_dir, "dim_customer"), _raw(spark, data_dir, "fact_billing"),
+        _raw(spark, data_dir, "fact_movement"), _raw(spark, data_dir, "fact_support_tickets"), as_of)
+
+
+def warehouse_models(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> dict[str, DataFrame]:
+    """All raw tables and the 18 models as DataFrames (nothing stored)."""
+    raw = _all_raw(spark, data_dir)
+    models = dict(raw)
+    models.update(warehouse.stage_all(spark, raw, as_of))
+    models["int_billing"] = enrich.int_billing(models["stg_billing"], models["stg_customers"])
+    models["int_movements"] = enrich.int_movements(models["stg_movements"], models["stg_customers"],
+                                                   models["stg_products"], models["stg_campaigns"])
+    models["int_usage"] = enrich.int_usage(models["stg_usage"], models["stg_products"])
+    models["int_campaign_dispatches"] = enrich.int_campaign_dispatches(
+        models["stg_campaign_dispatches"], models["stg_campaigns"], models["stg_customers"])
+    models["int_support_tickets"] = enrich.int_support_tickets(models["stg_support_tickets"],
+                                                               models["stg_customers"])
+    models["mart_billing_status"] = marts.mart_billing_status(models["int_billing"], as_of)
+    models["mart_customers"] = marts.mart_customers(models["stg_customers"], as_of)
+    models["mart_fct_billing"] = marts.mart_fct_billing(
+        enrich.with_days_to_pay(models["int_billing"], as_of))
+    models["mart_fct_movements"] = marts.mart_fct_movements(models["int_movements"])
+    return models
+
+
+def run_data_tests(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """The warehouse's 75 declared data tests with failures and status."""
+    return quality.run_checks(warehouse_models(spark, data_dir, as_of), quality.warehouse_suite())
