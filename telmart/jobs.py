@@ -13,13 +13,15 @@ pass another date for other snapshots.  Nothing reads the clock.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from telmart.functions.calendar import stg_date as _stg_date
-from telmart.operators import analytics, enrich, marts, quality, staging, versions
-from telmart.plans import warehouse
-from telmart.session import work_path
+from telmart.operators import analytics, enrich, marts, quality, staging, synth, versions
+from telmart.plans import export, generate, merge, quarantine, warehouse
+from telmart.session import local_path, work_path
+from telmart.sources import jdbc, payloads
 from telmart.sources.raw import read_table
 from telmart.sources.schemas import RAW_TABLES
 
@@ -334,3 +336,109 @@ def warehouse_models(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF
 def run_data_tests(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """The warehouse's 75 declared data tests with failures and status."""
     return quality.run_checks(warehouse_models(spark, data_dir, as_of), quality.warehouse_suite())
+
+
+# ---------------------------------------------------------------- stored tables
+
+def _source_tag(data_dir: str) -> str:
+    """Short stable tag of a source folder, to keep its stored tables apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def merge_invoice_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the raw invoices into the stored current-invoices table of this source."""
+    root = work_path(spark, "telmart", "tables", f"current_invoices-{_source_tag(data_dir)}")
+    batch = _raw(spark, data_dir, "fact_billing", with_arrival=True)
+    return merge.merge_into(spark, root, batch, key="invoice_id")
+
+
+def quarantine_invalid_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean and quarantined invoices; return the quarantined rows with reasons."""
+    base = work_path(spark, "telmart", "tables", f"quarantine-{_source_tag(data_dir)}")
+    _, quarantined = quarantine.quarantine_invoices(
+        _raw(spark, data_dir, "fact_billing"), _raw(spark, data_dir, "dim_customer"),
+        f"{base}/clean_invoices", f"{base}/quarantined_invoices")
+    return quarantined
+
+
+def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each raw table as a CSV folder and report the round trip."""
+    out = work_path(spark, "telmart", "export", f"raw_csv-{_source_tag(data_dir)}")
+    return export.export_and_verify(spark, _all_raw(spark, data_dir), out)
+
+
+def publish_billing_status_jdbc(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF,
+                                url: str | None = None) -> DataFrame:
+    """Land the billing-status mart in a database table and read it back.
+
+    Without ``url`` an embedded Derby database in the work folder is used.
+    """
+    mart = marts.mart_billing_status(int_billing(spark, data_dir), as_of)
+    if url is None:
+        url = jdbc.derby_url(local_path(work_path(spark, "telmart", "derby", "warehouse_db")))
+    jdbc.publish_jdbc(mart, url, "mart_billing_status")
+    return jdbc.read_jdbc(spark, url, "mart_billing_status", schema=mart.schema)
+
+
+# ---------------------------------------------------------------- roster documents
+
+FALLBACK_ROSTER = payloads.Roster(
+    number=2, people=(("Fallback Base", "Ada Placeholder"), ("Fallback Base", "Ben Standin")))
+GREETING = "Hello! :)"
+
+
+def explode_crew_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One greeting row per person listed in each polled roster document."""
+    return payloads.explode_json_records(_raw(spark, data_dir, "crew_payloads"), "body",
+                                         FALLBACK_ROSTER, GREETING)
+
+
+# ---------------------------------------------------------------- generators
+
+GEN_SEED = 7
+
+
+def gen_usage(spark: SparkSession, data_dir: str, n: int = 200_000, seed: int = GEN_SEED,
+              as_of: _dt.date = AS_OF) -> DataFrame:
+    """Synthetic usage records for the stored customers and plans."""
+    return synth.gen_usage(_raw(spark, data_dir, "dim_customer"), _raw(spark, data_dir, "dim_product"),
+                           n, seed, as_of)
+
+
+def gen_billing(spark: SparkSession, data_dir: str, n: int = 200_000, seed: int = GEN_SEED,
+                as_of: _dt.date = AS_OF) -> DataFrame:
+    """Synthetic invoices for the stored customers."""
+    return synth.gen_billing(_raw(spark, data_dir, "dim_customer"), n, seed, as_of)
+
+
+def gen_support_tickets(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = GEN_SEED,
+                        as_of: _dt.date = AS_OF) -> DataFrame:
+    """Synthetic support tickets for the stored customers."""
+    return synth.gen_support_tickets(_raw(spark, data_dir, "dim_customer"), n, seed, as_of)
+
+
+def gen_campaign_dispatches(spark: SparkSession, data_dir: str, n: int = 200_000,
+                            seed: int = GEN_SEED) -> DataFrame:
+    """Synthetic campaign messages for the stored customers and campaigns."""
+    return synth.gen_campaign_dispatches(_raw(spark, data_dir, "dim_customer"),
+                                         _raw(spark, data_dir, "dim_campaign"), n, seed)
+
+
+def gen_movements(spark: SparkSession, data_dir: str, n: int = 200_000, seed: int = GEN_SEED,
+                  as_of: _dt.date = AS_OF) -> DataFrame:
+    """Synthetic plan changes for the stored customers, plans and campaigns."""
+    return synth.gen_movements(_raw(spark, data_dir, "dim_customer"), _raw(spark, data_dir, "dim_product"),
+                               _raw(spark, data_dir, "dim_campaign"), n, seed, as_of)
+
+
+def generate_raw_tables(spark: SparkSession, data_dir: str, seed: int = GEN_SEED,
+                        as_of: _dt.date = AS_OF) -> DataFrame:
+    """Generate a full raw data set as large as the given one and write it as CSV."""
+    raw = _all_raw(spark, data_dir)
+    n = {name: df.count() for name, df in raw.items()}
+    sizes = generate.TableSizes(
+        customers=n["dim_customer"], campaigns=n["dim_campaign"], billing=n["fact_billing"],
+        movements=n["fact_movement"], usage=n["fact_usage"],
+        dispatches=n["fact_campaign_dispatch"], tickets=n["fact_support_tickets"])
+    out = work_path(spark, "telmart", "generated", f"raw-{_source_tag(data_dir)}-{seed}")
+    return generate.generate_raw_tables(spark, raw["dim_product"], sizes, seed, as_of, out)
