@@ -18,7 +18,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from telmart.functions.calendar import stg_date as _stg_date
-from telmart.operators import analytics, enrich, marts, quality, staging, synth, versions
+from telmart.operators import (analytics, approx, enrich, markov, marts, prediction, quality,
+                               staging, synth, versions)
 from telmart.plans import export, generate, merge, quarantine, warehouse
 from telmart.session import local_path, work_path
 from telmart.sources import jdbc, payloads
@@ -442,3 +443,33 @@ def generate_raw_tables(spark: SparkSession, data_dir: str, seed: int = GEN_SEED
         dispatches=n["fact_campaign_dispatch"], tickets=n["fact_support_tickets"])
     out = work_path(spark, "telmart", "generated", f"raw-{_source_tag(data_dir)}-{seed}")
     return generate.generate_raw_tables(spark, raw["dim_product"], sizes, seed, as_of, out)
+
+
+# ---------------------------------------------------------------- approximations and models
+
+def approx_distinct_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct recipients per campaign and month."""
+    return approx.approx_distinct_recipients(_raw(spark, data_dir, "fact_campaign_dispatch"))
+
+
+def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate usage quantiles per plan category."""
+    return approx.approx_usage_quantiles(_raw(spark, data_dir, "fact_usage"),
+                                         _raw(spark, data_dir, "dim_product"))
+
+
+def plan_mix_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-run plan mix implied by plan-change frequencies."""
+    return markov.plan_mix_steady_state(_raw(spark, data_dir, "fact_movement"),
+                                        _raw(spark, data_dir, "dim_product"))
+
+
+def churn_prediction(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Churn probability of every customer."""
+    return prediction.churn_prediction(_raw(spark, data_dir, "dim_customer"), as_of)
+
+
+def late_payment_prediction(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Probability of each current invoice due before as_of remaining unpaid."""
+    return prediction.late_payment_prediction(current_invoices(spark, data_dir),
+                                              _raw(spark, data_dir, "dim_customer"), as_of)
