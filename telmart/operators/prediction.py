@@ -60,8 +60,8 @@ def _pipeline(numeric: list[str], categorical: list[str], label: str) -> Pipelin
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=numeric + encoded, outputCol="__features", handleInvalid="keep"),
-        GBTClassifier(featuresCol="__features", labelCol=label, maxIter=40, maxDepth=5,
-                      stepSize=0.1, seed=SEED)
+        GBTClassifier(featuresCol="__features", labelCol=label, maxIter=20, maxDepth=4,
+                      stepSize=0.2, seed=SEED)
         .setProbabilityCol("__prob").setRawPredictionCol("__raw").setPredictionCol("__pred"),
     ]
     return Pipeline(stages=stages)
