@@ -136,8 +136,9 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def mart_billing_status(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Billing-status mart, stored as a table and read back."""
-    return _stored(marts.mart_billing_status(int_billing(spark, data_dir), as_of),
-                   "mart_billing_status")
+    mart = marts.mart_billing_status_from_staged(stg_billing(spark, data_dir),
+                                                 stg_customers(spark, data_dir), as_of)
+    return _stored(mart, "mart_billing_status")
 
 
 def mart_customers(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -374,7 +375,8 @@ def publish_billing_status_jdbc(spark: SparkSession, data_dir: str, as_of: _dt.d
 
     Without ``url`` an embedded Derby database in the work folder is used.
     """
-    mart = marts.mart_billing_status(int_billing(spark, data_dir), as_of)
+    mart = marts.mart_billing_status_from_staged(stg_billing(spark, data_dir),
+                                                 stg_customers(spark, data_dir), as_of)
     if url is None:
         url = jdbc.derby_url(local_path(work_path(spark, "telmart", "derby", "warehouse_db")))
     jdbc.publish_jdbc(mart, url, "mart_billing_status")
