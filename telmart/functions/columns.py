@@ -45,8 +45,15 @@ def key_to_text(key: ColumnOrName) -> Column:
 
 
 def key_to_date(key: ColumnOrName) -> Column:
-    """``YYYYMMDD`` key (text or integer) to a date.  An impossible date fails the job."""
-    return F.to_date(_col(key).cast("string"), "yyyyMMdd")
+    """``YYYYMMDD`` key (text or integer) to a date.  An impossible date fails the job.
+
+    Decoded with integer arithmetic and ``make_date`` rather than by parsing
+    text, which is cheaper per row; under ANSI mode a non-numeric key or an
+    impossible day (``20240230``) still raises an error.
+    """
+    k = _col(key).cast("int")
+    return F.make_date(F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"),
+                       (k % 100).cast("int"))
 
 
 def to_money(c: ColumnOrName) -> Column:
