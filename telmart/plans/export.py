@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telmart.plans.concurrent import run_side_by_side
 from telmart.sources.raw import read_raw_csv, write_raw_csv
 
 EXPORT_REPORT_SCHEMA = T.StructType([
@@ -37,12 +38,14 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def export_and_verify(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write every table to ``out_dir/<table>`` as CSV and report the round trip."""
-    report = []
-    for name, df in tables.items():
+    def export_one(name: str, df: DataFrame) -> tuple[str, int, int, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
         write_raw_csv(df, path)
         back = read_raw_csv(spark, path, name)
         written, read_back = df.count(), back.count()
         changed = multiset_difference(df, back).agg(F.sum("__diff")).first()[0] or 0
-        report.append((name, written, read_back, int(changed)))
-    return spark.createDataFrame(report, EXPORT_REPORT_SCHEMA)
+        return name, written, read_back, int(changed)
+
+    results = run_side_by_side({name: (lambda name=name, df=df: export_one(name, df))
+                                for name, df in tables.items()})
+    return spark.createDataFrame([results[name] for name in tables], EXPORT_REPORT_SCHEMA)

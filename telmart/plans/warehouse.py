@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from telmart.functions.calendar import stg_date
 from telmart.operators import enrich, marts, staging
+from telmart.plans.concurrent import run_side_by_side
 
 STAGING_MODELS = ("stg_customers", "stg_products", "stg_campaigns", "stg_billing",
                   "stg_movements", "stg_usage", "stg_campaign_dispatches",
@@ -73,8 +74,9 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str
     counts: list[tuple[str, str, int]] = []
 
     stg = {name: materialize_view(df, name) for name, df in stage_all(spark, raw, as_of).items()}
+    staged_counts = run_side_by_side({name: stg[name].count for name in STAGING_MODELS})
     for name in STAGING_MODELS:
-        counts.append((name, "staging", stg[name].count()))
+        counts.append((name, "staging", staged_counts[name]))
 
     built = {
         "int_billing": enrich.int_billing(stg["stg_billing"], stg["stg_customers"]),
@@ -86,7 +88,9 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str
         "int_support_tickets": enrich.int_support_tickets(stg["stg_support_tickets"],
                                                           stg["stg_customers"]),
     }
-    stored = {name: materialize_table(df, f"{out_dir}/{name}") for name, df in built.items()}
+    stored = run_side_by_side({
+        name: (lambda df=df, name=name: materialize_table(df, f"{out_dir}/{name}"))
+        for name, df in built.items()})
     for name in INTERMEDIATE_MODELS:
         counts.append((name, "intermediate", stored[name].count()))
 
@@ -97,8 +101,10 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str
             enrich.with_days_to_pay(stored["int_billing"], as_of)),
         "mart_fct_movements": marts.mart_fct_movements(stored["int_movements"]),
     }
+    stored_marts = run_side_by_side({
+        name: (lambda df=df, name=name: materialize_table(df, f"{out_dir}/{name}"))
+        for name, df in mart_frames.items()})
     for name in MART_MODELS:
-        stored_mart = materialize_table(mart_frames[name], f"{out_dir}/{name}")
-        counts.append((name, "mart", stored_mart.count()))
+        counts.append((name, "mart", stored_marts[name].count()))
 
     return spark.createDataFrame(counts, BUILD_REPORT_SCHEMA)
