@@ -8,17 +8,22 @@ folder, and maintains a stored result:
   joined to the static customer table; the complete (small) mart is written
   as a new table snapshot after every micro-batch.
 * ``stream_usage_monthly`` - drops repeated usage_ids across the whole stream
-  (state keyed by usage_id), sums per customer and month, and upserts the
-  groups a batch changed into the stored table.
+  (state keyed by usage_id), sums per customer and month, and appends the
+  groups a batch changed, with their new totals, to a change log.
 * ``stream_campaign_clicks`` - drops repeated dispatch_ids, keeps totals per
-  (campaign, customer) in state, upserts them into a stored table and
-  rewrites the per-campaign result (recipients = customers with a row).
+  (campaign, customer) in state and appends the changed totals to a change
+  log; per-campaign rates (recipients = customers with a row) are derived
+  from the log's latest totals.
 * ``stream_roster_messages`` - explodes each roster document and appends the
   rows to a Parquet sink, whose commit log makes every payload land once.
 
 Batches carry running totals from the state store, never increments, so a
 micro-batch that is replayed after a failure rewrites the same values: a stop
-and restart anywhere neither loses nor double-counts rows.  Deduplication
+and restart anywhere neither loses nor double-counts rows.  A change log
+keeps one folder per micro-batch (``batch_id=N``), written with overwrite, so
+each batch writes only the groups it changed and a replay replaces its own
+folder; the current table is the latest logged row of every key, a grouped
+``max_by`` on the batch id.  Deduplication
 without a watermark keeps every key seen; use the RocksDB state store
 provider for large streams.
 """
@@ -33,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telmart.functions.columns import MONEY_SUM, key_month, to_money
 from telmart.operators import analytics, enrich, marts, staging
-from telmart.plans.tables import read_current, write_next
+from telmart.plans.tables import write_next
 from telmart.sources.payloads import Roster, explode_json_records
 from telmart.sources.schemas import CREW_PAYLOADS_SCHEMA, RAW_SCHEMAS
 
@@ -59,15 +64,18 @@ def _start(writer, checkpoint: str, available_now: bool, name: str | None) -> St
     return writer.start()
 
 
-def _upsert(batch: DataFrame, root: str, keys: list[str]) -> DataFrame:
-    """Replace the rows of ``keys`` present in ``batch`` in the versioned table at ``root``."""
-    spark = batch.sparkSession
-    current = read_current(spark, root)
-    if current is None:
-        merged = batch
-    else:
-        merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    return write_next(merged, root)
+def append_changes(batch: DataFrame, log_root: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows into its own folder of the change log."""
+    batch.write.mode("overwrite").parquet(f"{log_root.rstrip('/')}/batch_id={batch_id:012d}")
+
+
+def latest_changes(spark: SparkSession, log_root: str, keys: list[str]) -> DataFrame:
+    """The current table of a change log: each key's row from the latest batch."""
+    log = spark.read.parquet(log_root)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
 # ---------------------------------------------------------------- billing status
@@ -104,19 +112,19 @@ def stream_usage_monthly(spark: SparkSession, landing_dir: str, checkpoint: str,
                    F.sum(F.col("voice_minutes").cast("bigint")).alias("voice_minutes"),
                    F.sum(F.col("sms_count").cast("bigint")).alias("sms_count")))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("customer_id", "month", F.col("records").cast("bigint").alias("records"),
                             F.col("data_gb").cast(MONEY_SUM).alias("data_gb"),
                             "voice_minutes", "sms_count")
-        _upsert(rows, output_root, ["customer_id", "month"])
+        append_changes(rows, output_root, batch_id)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = totals.writeStream.outputMode("update").foreachBatch(log_changes)
     return _start(writer, checkpoint, available_now, name)
 
 
-def read_usage_monthly(spark: SparkSession, output_root: str) -> DataFrame | None:
-    """Current usage totals maintained by :func:`stream_usage_monthly`."""
-    return read_current(spark, output_root)
+def read_usage_monthly(spark: SparkSession, output_root: str) -> DataFrame:
+    """Current usage totals per customer and month kept by :func:`stream_usage_monthly`."""
+    return latest_changes(spark, output_root, ["customer_id", "month"])
 
 
 # ---------------------------------------------------------------- campaign clicks
@@ -136,17 +144,19 @@ def stream_campaign_clicks(spark: SparkSession, landing_dir: str, dim_campaign:
         F.count(F.lit(1)).alias("dispatches"),
         F.count(F.when(F.col("clicked_link"), 1)).alias("clicks"),
         F.count("clicked_link").alias("known"))
-    recipients_root = f"{output_root.rstrip('/')}/per_recipient"
-    result_root = f"{output_root.rstrip('/')}/per_campaign"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        stored = _upsert(batch, recipients_root, ["campaign_id", "customer_id"])
-        write_next(click_rates_from_recipients(stored, dim_campaign), result_root)
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
+        append_changes(batch, output_root, batch_id)
 
-    writer = per_recipient.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = per_recipient.writeStream.outputMode("update").foreachBatch(log_changes)
     return _start(writer, checkpoint, available_now, name)
 
 
+def read_campaign_clicks(spark: SparkSession, output_root: str, dim_campaign: DataFrame) -> DataFrame:
+    """Current per-campaign click rates kept by :func:`stream_campaign_clicks`."""
+    per_recipient = latest_changes(spark, output_root, ["campaign_id", "customer_id"])
+    return click_rates_from_recipients(per_recipient, dim_campaign)
+
+
 def click_rates_from_recipients(per_recipient: DataFrame, dim_campaign: DataFrame) -> DataFrame:
     """Per-campaign click rates from per-(campaign, customer) totals."""
     per_campaign = per_recipient.groupBy("campaign_id").agg(
