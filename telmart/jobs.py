@@ -475,3 +475,8 @@ def late_payment_prediction(spark: SparkSession, data_dir: str, as_of: _dt.date
     """Probability of each current invoice due before as_of remaining unpaid."""
     return prediction.late_payment_prediction(current_invoices(spark, data_dir),
                                               _raw(spark, data_dir, "dim_customer"), as_of)
+
+
+def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer months with data usage far from the customer's own history."""
+    return analytics.usage_anomalies(_raw(spark, data_dir, "fact_usage"))

@@ -102,6 +102,30 @@ def bundle_penetration_by_month(fact_usage: DataFrame, dim_product: DataFrame) -
         F.count(F.lit(1)).alias("customers"))
 
 
+def usage_anomalies(fact_usage: DataFrame, min_months: int = 6, threshold: float = 3.0) -> DataFrame:
+    """Customer months whose data volume departs strongly from the customer's own history.
+
+    Monthly totals come from :func:`monthly_usage_by_customer`.  For every
+    customer with at least ``min_months`` months of usage, the mean and the
+    population standard deviation of the monthly totals are a grouped
+    aggregate (partial on every task, so a customer with a very long history
+    is no hot spot); a month is reported when its z-score exceeds
+    ``threshold`` in absolute value.
+    """
+    monthly = monthly_usage_by_customer(fact_usage).select(
+        "customer_id", "month", F.col("data_gb").cast("double").alias("gb"), "data_gb")
+    stats = (monthly.groupBy(F.col("customer_id").alias("__cid"))
+             .agg(F.count(F.lit(1)).alias("__months"),
+                  F.avg("gb").alias("mean_gb"),
+                  F.stddev_pop("gb").alias("stddev_gb"))
+             .filter((F.col("__months") >= min_months) & (F.col("stddev_gb") > 0)))
+    j = monthly.join(stats, monthly["customer_id"] == stats["__cid"], "inner")
+    z = (F.col("gb") - F.col("mean_gb")) / F.col("stddev_gb")
+    return (j.withColumn("z_score", z)
+            .filter(F.abs(F.col("z_score")) > threshold)
+            .select("customer_id", "month", "data_gb", "mean_gb", "stddev_gb", "z_score"))
+
+
 # ---------------------------------------------------------------- billing
 
 def classify_current(invoices: DataFrame, as_of: _dt.date | str) -> DataFrame:
