@@ -9,8 +9,9 @@
 Rows whose id falls in the hold-out fold (``id % 5 == 0``) take no part in
 fitting, so their scores measure generalisation.  Features are built with
 built-in expressions, categorical attributes are one-hot encoded, and a
-gradient-boosted tree ensemble with a fixed seed is fitted, so two runs on the
-same input give the same scores.  Training and scoring are distributed Spark
+regularised logistic regression is fitted (L-BFGS over standardised
+features), a handful of distributed passes even on very large tables; two
+runs on the same input give the same scores.  Training and scoring are Spark
 ML jobs; no rows are gathered on the driver.
 """
 
@@ -19,7 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,6 @@ from telmart.functions.columns import as_date_literal, key_to_date
 CUSTOMER_CATEGORIES = ("marital_status", "income_bracket", "payment_method", "acquisition_channel",
                        "state")
 HOLD_OUT_FOLDS = 5
-SEED = 42
 
 
 def in_hold_out(id_col: str) -> Column:
@@ -60,8 +60,7 @@ def _pipeline(numeric: list[str], categorical: list[str], label: str) -> Pipelin
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=numeric + encoded, outputCol="__features", handleInvalid="keep"),
-        GBTClassifier(featuresCol="__features", labelCol=label, maxIter=20, maxDepth=4,
-                      stepSize=0.2, seed=SEED)
+        LogisticRegression(featuresCol="__features", labelCol=label, maxIter=50, regParam=0.001)
         .setProbabilityCol("__prob").setRawPredictionCol("__raw").setPredictionCol("__pred"),
     ]
     return Pipeline(stages=stages)
