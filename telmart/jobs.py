@@ -480,3 +480,8 @@ def late_payment_prediction(spark: SparkSession, data_dir: str, as_of: _dt.date
 def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer months with data usage far from the customer's own history."""
     return analytics.usage_anomalies(_raw(spark, data_dir, "fact_usage"))
+
+
+def plan_subscriber_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers gained and lost per plan and month, with running totals."""
+    return analytics.plan_subscriber_flow(_raw(spark, data_dir, "fact_movement"), stg_products(spark, data_dir))

@@ -327,6 +327,40 @@ def plan_movement_matrix(int_movements: DataFrame) -> DataFrame:
         .cast(MONEY_SUM).alias("revenue_impact"))
 
 
+def plan_subscriber_flow(fact_movement: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Subscribers gained and lost per plan and month, with running totals and run-rate revenue.
+
+    Every plan change of a known account moves one subscriber out of its
+    previous plan and into its new plan (a new customer only gains, a
+    cancellation only loses); plans missing from the catalog are left out.
+    The changes are counted per (plan, month) first, so the running total is
+    a window over one plan's months only - a few hundred rows, however many
+    movements there are.  ``subscribers`` is the net number of subscribers the
+    recorded changes have brought to the plan by the end of the month, and
+    ``run_rate_revenue`` prices them at the plan's monthly fee.
+    """
+    m = fact_movement.filter(F.col("customer_id").isNotNull())
+    month = key_month("date_id")
+    flows = (m.select(F.col("new_product_id").alias("product_id"), month.alias("month"),
+                      F.lit(1).alias("gained"), F.lit(0).alias("lost"))
+             .filter(F.col("product_id").isNotNull())
+             .unionByName(m.select(F.col("previous_product_id").alias("product_id"), month.alias("month"),
+                                   F.lit(0).alias("gained"), F.lit(1).alias("lost"))
+                          .filter(F.col("product_id").isNotNull())))
+    fees = sized_broadcast(stg_products.select(F.col("product_id").alias("__pid"), "monthly_fee"))
+    per_month = (flows.groupBy("product_id", "month")
+                 .agg(F.sum("gained").cast("bigint").alias("gained"),
+                      F.sum("lost").cast("bigint").alias("lost"))
+                 .join(fees, F.col("product_id") == F.col("__pid"), "inner").drop("__pid"))
+    running = Window.partitionBy("product_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    subscribers = F.sum(F.col("gained") - F.col("lost")).over(running)
+    return (per_month
+            .withColumn("net_change", F.col("gained") - F.col("lost"))
+            .withColumn("subscribers", subscribers.cast("bigint"))
+            .select("product_id", "month", "gained", "lost", "net_change", "subscribers",
+                    (F.col("subscribers") * F.col("monthly_fee")).cast(MONEY_SUM).alias("run_rate_revenue")))
+
+
 # ---------------------------------------------------------------- customers
 
 def customer_active_window(dim_customer: DataFrame, as_of: _dt.date | str) -> DataFrame:

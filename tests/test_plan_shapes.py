@@ -18,7 +18,7 @@ LAZY_JOBS = [
     "customer_profile", "support_ticket_volume", "duplicate_raw_keys", "missing_required_values",
     "orphan_references", "negative_invoice_amounts", "facts_outside_active_window",
     "run_data_tests", "explode_crew_payloads", "approx_distinct_recipients",
-    "approx_usage_quantiles", "usage_anomalies", "gen_billing", "gen_usage",
+    "approx_usage_quantiles", "usage_anomalies", "plan_subscriber_flow", "gen_billing", "gen_usage",
     "gen_support_tickets", "gen_campaign_dispatches", "gen_movements",
 ]
 
