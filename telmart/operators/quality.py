@@ -5,7 +5,8 @@ pass.  :func:`run_checks` evaluates a whole suite and reports one row per
 check.  Row-level rules (NULLs, value comparisons) of one table share a single
 scan and aggregate; uniqueness is a grouped count and referential integrity a
 left anti join, both of which Spark evaluates with partial aggregation or
-skew-aware joins.  The whole report is one union, computed by one action.
+skew-aware joins.  Offenders of all key checks are stacked and counted by one
+final aggregate, so the whole report is computed by one action.
 """
 
 from __future__ import annotations
@@ -66,18 +67,10 @@ class Check:
     expression: str | None = None
 
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType(), False),
-    T.StructField("column_name", T.StringType(), False),
-    T.StructField("test", T.StringType(), False),
-    T.StructField("failures", T.LongType(), True),
-])
-
-
-def _row_level_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
-    """Failure counts of all NULL and comparison checks of one table, in one scan."""
+def _row_level_counts(df: DataFrame, checks: list[tuple[int, Check]]) -> DataFrame:
+    """``(check, failures)`` for all NULL and comparison checks of one table, in one scan."""
     counts = []
-    for ck in checks:
+    for _, ck in checks:
         if ck.test == "not_null":
             bad = F.col(ck.column).isNull()
         else:
@@ -85,59 +78,62 @@ def _row_level_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
             bad = ~F.coalesce(predicate, F.lit(True))
         counts.append(F.count(F.when(bad, 1)).alias(f"c{len(counts)}"))
     agg = df.agg(*counts)
-    rows = F.array(*[
-        F.struct(F.lit(ck.table).alias("table_name"), F.lit(ck.column).alias("column_name"),
-                 F.lit(ck.test).alias("test"), F.col(f"c{i}").cast("bigint").alias("failures"))
-        for i, ck in enumerate(checks)])
+    rows = F.array(*[F.struct(F.lit(idx).alias("__check"), F.col(f"c{i}").cast("bigint").alias("__n"))
+                     for i, (idx, _) in enumerate(checks)])
     return agg.select(F.inline(rows))
 
 
-def _one_row(df: DataFrame, ck: Check) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(ck.table).alias("table_name"), F.lit(ck.column).alias("column_name"),
-        F.lit(ck.test).alias("test"), "failures")
-
-
 def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
     """Evaluate a suite and report ``(table_name, column_name, test, failures, status)``.
 
     ``status`` is ``pass`` for zero failures, ``fail`` otherwise, and ``error``
     (with NULL failures) when the table or a named column does not exist; a
     broken check never stops the others.
+
+    Offending keys of every uniqueness and relationship check are tagged with
+    the check's number and stacked, so one final aggregate counts them all;
+    the row-level checks of a table share one scan.  The suite itself (one
+    row per declared check) is the left side of the report, so checks without
+    offenders report zero.
     """
     spark = next(iter(tables.values())).sparkSession
-    parts: list[DataFrame] = []
-    errors: list[tuple[str, str, str, None]] = []
-    row_level: dict[str, list[Check]] = {}
+    offenders: list[DataFrame] = []
+    counted: list[DataFrame] = []
+    row_level: dict[str, list[tuple[int, Check]]] = {}
+    declared = []
 
     def exists(table: str | None, column: str | None) -> bool:
         return table in tables and column in tables[table].columns
 
-    for ck in suite:
-        if not exists(ck.table, ck.column) or (
-                ck.test == "relationships" and not exists(ck.parent, ck.parent_column)):
-            errors.append((ck.table, ck.column, ck.test, None))
-        elif ck.test in ("not_null", "expression_is_true"):
-            row_level.setdefault(ck.table, []).append(ck)
+    for idx, ck in enumerate(suite):
+        ok = exists(ck.table, ck.column) and (
+            ck.test != "relationships" or exists(ck.parent, ck.parent_column))
+        ok = ok and ck.test in ("not_null", "expression_is_true", "unique", "relationships")
+        declared.append((idx, ck.table, ck.column, ck.test, ok))
+        if not ok:
+            continue
+        if ck.test in ("not_null", "expression_is_true"):
+            row_level.setdefault(ck.table, []).append((idx, ck))
         elif ck.test == "unique":
-            parts.append(_one_row(check_unique(tables[ck.table].select(ck.column), ck.column), ck))
-        elif ck.test == "relationships":
-            parts.append(_one_row(check_relationship(
-                tables[ck.table].select(ck.column), ck.column,
-                tables[ck.parent], ck.parent_column), ck))
+            dup = check_unique(tables[ck.table].select(ck.column), ck.column)
+            offenders.append(dup.select(F.lit(idx).alias("__check")))
         else:
-            errors.append((ck.table, ck.column, ck.test, None))
-
-    for table, checks in row_level.items():
-        parts.append(_row_level_counts(tables[table], checks))
-    if errors:
-        parts.append(spark.createDataFrame(errors, REPORT_SCHEMA))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    status = (F.when(F.col("failures").isNull(), F.lit("error"))
-              .when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
-    return report.select("table_name", "column_name", "test", "failures", status.alias("status"))
+            orphans = check_relationship(tables[ck.table].select(ck.column), ck.column,
+                                         tables[ck.parent], ck.parent_column)
+            offenders.append(orphans.select(F.lit(idx).alias("__check")))
+
+    for checks in row_level.values():
+        counted.append(_row_level_counts(tables[checks[0][1].table], checks))
+    if offenders:
+        counted.append(_union(offenders).groupBy("__check").agg(F.count(F.lit(1)).cast("bigint").alias("__n")))
+    suite_df = spark.createDataFrame(
+        declared, "__check int, table_name string, column_name string, test string, __ok boolean")
+    report = suite_df.join(_union(counted), "__check", "left") if counted else suite_df.withColumn("__n", F.lit(None))
+    failures = F.when(F.col("__ok"), F.coalesce(F.col("__n"), F.lit(0)).cast("bigint"))
+    status = (F.when(~F.col("__ok"), F.lit("error"))
+              .when(failures == 0, F.lit("pass")).otherwise(F.lit("fail")))
+    return report.select("table_name", "column_name", "test", failures.alias("failures"),
+                         status.alias("status"))
 
 
 def _key_pair(table: str, column: str) -> list[Check]:
