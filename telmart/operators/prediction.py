@@ -60,7 +60,7 @@ def _pipeline(numeric: list[str], categorical: list[str], label: str) -> Pipelin
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=numeric + encoded, outputCol="__features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="__features", labelCol=label, maxIter=50, regParam=0.001)
+        LogisticRegression(featuresCol="__features", labelCol=label, maxIter=15, regParam=0.001)
         .setProbabilityCol("__prob").setRawPredictionCol("__raw").setPredictionCol("__pred"),
     ]
     return Pipeline(stages=stages)
@@ -68,6 +68,11 @@ def _pipeline(numeric: list[str], categorical: list[str], label: str) -> Pipelin
 
 def _fit_and_score(rows: DataFrame, id_col: str, label: str, numeric: list[str],
                    categorical: list[str], out_col: str) -> DataFrame:
+    # The feature table is read several times (indexing, fitting, scoring):
+    # materialise it once in the session's checkpoint folder so the joins and
+    # aggregates behind it run once.
+    if rows.sparkSession.sparkContext.getCheckpointDir():
+        rows = rows.checkpoint(eager=True)
     model = _pipeline(numeric, categorical, label).fit(rows.filter(~in_hold_out(id_col)))
     scored = model.transform(rows)
     return scored.select(id_col, vector_to_array(F.col("__prob"))[1].cast("double").alias(out_col))
