@@ -485,3 +485,17 @@ def usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_subscriber_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers gained and lost per plan and month, with running totals."""
     return analytics.plan_subscriber_flow(_raw(spark, data_dir, "fact_movement"), stg_products(spark, data_dir))
+
+
+def gen_customers(spark: SparkSession, data_dir: str, seed: int = GEN_SEED,
+                  as_of: _dt.date = AS_OF) -> DataFrame:
+    """Synthetic customers, as many as the stored customer table holds."""
+    n = _raw(spark, data_dir, "dim_customer").count()
+    return synth.gen_customers(spark, n, seed, as_of)
+
+
+def gen_campaigns(spark: SparkSession, data_dir: str, seed: int = GEN_SEED,
+                  as_of: _dt.date = AS_OF) -> DataFrame:
+    """Synthetic campaigns, as many as the stored campaign catalog holds."""
+    n = _raw(spark, data_dir, "dim_campaign").count()
+    return synth.gen_campaigns(spark, n, seed, as_of)

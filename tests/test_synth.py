@@ -107,3 +107,26 @@ def test_movement_rules(spark, data_root):
         campaigns.withColumnRenamed("campaign_id", "conversion_campaign_id"), "conversion_campaign_id")
     d = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
     assert attributed.filter((d < F.col("start_date")) | (d > F.col("end_date"))).count() == 0
+
+
+def test_customers_and_campaigns(spark):
+    customers = synth.gen_customers(spark, N, 7, AS_OF)
+    assert customers.count() == N
+    assert customers.agg(F.min("customer_id"), F.max("customer_id")).first() == (1, N)
+    age = F.datediff(F.lit(AS_OF), F.col("birth_date")) / 365.25
+    lo, hi = customers.agg(F.min(age), F.max(age)).first()
+    assert 17.9 <= lo and hi <= 80.1
+    assert customers.filter(F.col("signup_date") > F.lit(AS_OF)).count() == 0
+    assert customers.filter(F.col("signup_date") < F.date_add("birth_date", 6570)).count() == 0
+    cancelled = customers.filter(F.col("cancellation_date").isNotNull())
+    assert abs(cancelled.count() / N - 0.15) <= 0.01
+    assert cancelled.filter((F.col("cancellation_date") < F.col("signup_date"))
+                            | (F.col("cancellation_date") > F.lit(AS_OF))).count() == 0
+    assert customers.agg(F.min("credit_score"), F.max("credit_score")).first() == (300, 850)
+    assert customers.filter(~F.col("ssn").rlike(r"^9\d\d-\d\d-\d\d\d\d$")).count() == 0
+    camps = synth.gen_campaigns(spark, 7, 7, AS_OF)
+    rows = camps.collect()
+    assert [r.campaign_id for r in sorted(rows, key=lambda r: r.campaign_id)] == list(range(50, 57))
+    for r in rows:
+        assert 15 <= (r.end_date - r.start_date).days <= 60
+        assert 0 <= (AS_OF - r.start_date).days <= 3 * 365
