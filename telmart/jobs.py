@@ -23,7 +23,7 @@ from telmart.operators import (analytics, approx, enrich, markov, marts, predict
 from telmart.plans import export, generate, merge, quarantine, warehouse
 from telmart.session import local_path, work_path
 from telmart.sources import jdbc, payloads
-from telmart.sources.raw import read_table
+from telmart.sources.raw import ARRIVAL, read_table
 from telmart.sources.schemas import RAW_TABLES
 
 AS_OF = _dt.date(2026, 7, 1)
@@ -167,9 +167,17 @@ def build_warehouse(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF)
 
 # ---------------------------------------------------------------- reports
 
-def current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version (last arrived row) of every invoice."""
-    return versions.current_invoices(_raw(spark, data_dir, "fact_billing", with_arrival=True))
+def current_invoices(spark: SparkSession, data_dir: str,
+                     columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Current version (last arrived row) of every invoice.
+
+    ``columns`` (besides invoice_id) narrows the versions carried through the
+    shuffle to what a report reads; by default all raw columns are kept.
+    """
+    raw = _raw(spark, data_dir, "fact_billing", with_arrival=True)
+    if columns is not None:
+        raw = raw.select("invoice_id", *[c for c in columns if c != "invoice_id"], ARRIVAL)
+    return versions.current_invoices(raw)
 
 
 def monthly_usage_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +207,15 @@ def monthly_billing_summary(spark: SparkSession, data_dir: str, as_of: _dt.date
     return analytics.monthly_billing_summary(current_invoices(spark, data_dir), as_of)
 
 
+
+def revenue_by_plan_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed revenue per due month and the plan each customer held on the due date."""
+    current = current_invoices(spark, data_dir,
+                               ("customer_id", "due_date_id", "total_amount", "paid_amount"))
+    return analytics.revenue_by_plan_month(current,
+                                           _raw(spark, data_dir, "fact_movement"),
+                                           stg_products(spark, data_dir))
+
 def top_overdue_customers(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """The 100 customers owing most on overdue invoices."""
     return analytics.top_overdue_customers(current_invoices(spark, data_dir), as_of)
@@ -270,7 +287,8 @@ def customer_profile(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF
     """One profile row per customer."""
     return analytics.customer_profile(
         _raw(spark, data_dir, "dim_customer"), stg_products(spark, data_dir),
-        _raw(spark, data_dir, "fact_movement"), current_invoices(spark, data_dir),
+        _raw(spark, data_dir, "fact_movement"),
+        current_invoices(spark, data_dir, ("customer_id", "paid_amount")),
         _raw(spark, data_dir, "fact_usage"), _raw(spark, data_dir, "fact_support_tickets"), as_of)
 
 

@@ -24,7 +24,7 @@ from telmart.functions.columns import (MONEY_SUM, as_date_literal, has_active_wi
                                        payment_status, score_range, to_money, window_end,
                                        days_past_due)
 from telmart.operators.enrich import in_calendar
-from telmart.operators.joins import sized_broadcast
+from telmart.operators.joins import as_of_lookup, sized_broadcast
 from telmart.sources.schemas import CONTACT_REASONS, SUPPORT_CHANNELS, TICKET_STATUSES
 
 
@@ -164,6 +164,53 @@ def top_overdue_customers(current: DataFrame, as_of: _dt.date | str, k: int = 10
                       "customer_id", "overdue_invoices", "overdue_amount")
 
 
+
+def revenue_by_plan_month(current: DataFrame, fact_movement: DataFrame,
+                          stg_products: DataFrame) -> DataFrame:
+    """Billed revenue per due month and the plan each customer held on the due date.
+
+    An invoice is attributed to the new plan of its customer's latest plan
+    change on or before the due date (the later movement_id wins within a
+    day).  Invoices of customers with no change yet, of cancelled customers
+    and without a customer fall under a NULL plan, so every current invoice
+    is counted once and the monthly totals equal the billing summary's.
+
+    Invoices are reduced to one partial row per (customer, due day) before
+    the as-of lookup, and the lookup keeps at most two rows per customer and
+    day, so an account holding a large share of invoices stays small.
+    Counts per (customer, month, plan) are then summed per (month, plan),
+    which also gives the number of distinct customers without a distinct
+    aggregate.
+    """
+    c = current.select("customer_id", F.col("due_date_id").alias("day"),
+                       to_money("total_amount").alias("total"),
+                       to_money("paid_amount").alias("paid"))
+    daily = c.groupBy("customer_id", "day").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("total").alias("billed"),
+        F.sum("paid").alias("paid"))
+    moves = fact_movement.select("customer_id", F.col("date_id").alias("day"), "movement_id",
+                                 "new_product_id")
+    held = as_of_lookup(daily, moves, "customer_id", "day", "movement_id", ["new_product_id"],
+                        out="__plan")
+    per_customer = (held.select("customer_id", key_month("day").alias("month"),
+                                F.col("__plan.new_product_id").alias("product_id"),
+                                "invoices", "billed", "paid")
+                    .groupBy("customer_id", "month", "product_id")
+                    .agg(F.sum("invoices").alias("invoices"), F.sum("billed").alias("billed"),
+                         F.sum("paid").alias("paid")))
+    per_plan = per_customer.groupBy("month", "product_id").agg(
+        F.sum("invoices").cast("bigint").alias("invoices"),
+        F.count("customer_id").alias("customers"),
+        F.sum("billed").cast(MONEY_SUM).alias("billed"),
+        F.sum("paid").cast(MONEY_SUM).alias("paid"))
+    plans = sized_broadcast(stg_products.select(F.col("product_id").alias("__pid"), "product_name",
+                                                "product_category"))
+    return (per_plan.join(plans, F.col("product_id") == F.col("__pid"), "left")
+            .select("month", "product_id", "product_name", "product_category", "invoices",
+                    "customers", "billed", "paid",
+                    (F.col("billed") - F.col("paid")).cast(MONEY_SUM).alias("outstanding")))
+
 AGING_BUCKETS = ((1, 30, "1-30"), (31, 60, "31-60"), (61, 90, "61-90"), (91, 180, "91-180"))
 
 

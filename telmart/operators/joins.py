@@ -11,7 +11,7 @@ a large share of invoices) when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest catalog that is ever broadcast by hint.
@@ -44,3 +44,39 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
         side = sized_broadcast(side)
     joined = fact.join(side, fact[fact_key] == side[key_alias], how)
     return joined.drop(key_alias)
+
+
+def as_of_lookup(facts: DataFrame, events: DataFrame, key: str, day: str,
+                 order: str, values: list[str], out: str = "as_of") -> DataFrame:
+    """Add to each fact row the ``values`` of the latest event of its key on or before its day.
+
+    ``facts`` must hold at most one row per ``(key, day)`` - callers reduce
+    their facts to daily partial aggregates first.  ``events`` holds
+    ``key``, ``day``, ``order`` (a tie-break among events of the same day)
+    and the ``values`` columns.  The result is ``facts`` plus a struct column
+    ``out`` of the chosen event's values; it is NULL when the key had no event
+    by then, while a struct of NULLs means the latest event carried NULLs
+    (a cancellation leaves no plan).  An event on the fact's own day counts.
+
+    Events are first reduced to the last one per ``(key, day)`` by grouped
+    ``max_by`` of each value column (plain columns keep the aggregate a
+    hash aggregate, computed partially on every task); ``order`` must be
+    unique within a key and day.  After both reductions each key holds at
+    most two rows per calendar day, so the running ``last`` over one key's
+    rows is bounded by the length of the history, not by how many invoices
+    or changes a hot key (a corporate account) carries.  No fact is ever
+    paired with more than one event.
+    """
+    picked = {v: f"__v_{v}" for v in values}
+    daily = (events.filter(F.col(key).isNotNull() & F.col(day).isNotNull())
+             .groupBy(key, day)
+             .agg(*[F.max_by(F.col(v), F.col(order)).alias(alias) for v, alias in picked.items()]))
+    stacked = (daily.withColumn("__kind", F.lit(0))
+               .unionByName(facts.withColumn("__kind", F.lit(1)), allowMissingColumns=True))
+    state = F.when(F.col("__kind") == 0,
+                   F.struct(*[F.col(alias).alias(v) for v, alias in picked.items()]))
+    running = (Window.partitionBy(key).orderBy(day, "__kind")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (stacked.withColumn(out, F.last(state, ignorenulls=True).over(running))
+            .filter(F.col("__kind") == 1)
+            .select(*facts.columns, out))

@@ -67,6 +67,22 @@ SELECT customer_id, count(*) AS invoices,
        max(paid_on) AS last_payment_date,
        cast(DATE '2026-07-01' - max(paid_on) AS integer) AS days_since_last_payment
 FROM k GROUP BY customer_id""",
+    "revenue_by_plan_month": """
+, mv AS (
+  SELECT customer_id, date_id, movement_id, new_product_id FROM fact_movement
+  WHERE customer_id IS NOT NULL AND date_id IS NOT NULL
+), held AS (
+  SELECT k.*, (SELECT arg_max_null(mv.new_product_id, mv.date_id * 100000000000 + mv.movement_id)
+               FROM mv WHERE mv.customer_id = k.customer_id
+                 AND mv.date_id <= year(k.due) * 10000 + month(k.due) * 100 + day(k.due)) AS product_id
+  FROM k
+)
+SELECT date_trunc('month', due)::date AS month, h.product_id, p.product_name,
+       p.category AS product_category, count(*) AS invoices, count(DISTINCT customer_id) AS customers,
+       cast(sum(total) AS decimal(38,2)) AS billed, cast(sum(paid) AS decimal(38,2)) AS paid,
+       cast(sum(total - paid) AS decimal(38,2)) AS outstanding
+FROM held h LEFT JOIN dim_product p ON h.product_id = p.product_id
+GROUP BY 1, 2, 3, 4""",
     "customer_profile": """
 , mv AS (
   SELECT customer_id, arg_max_null(new_product_id, date_id * 100000000000 + movement_id) AS pid,
