@@ -257,6 +257,13 @@ def campaign_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
                                           dim_campaign)
 
 
+
+def campaign_uplift_by_channel(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Conversion rate of messaged versus not-messaged customers per dispatch channel."""
+    return analytics.campaign_uplift_by_channel(
+        _raw(spark, data_dir, "dim_customer"), _raw(spark, data_dir, "dim_campaign"),
+        _raw(spark, data_dir, "fact_campaign_dispatch"), _raw(spark, data_dir, "fact_movement"), as_of)
+
 def movement_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue change of each plan change net of discount."""
     return analytics.movement_revenue_impact(stg_movements(spark, data_dir))

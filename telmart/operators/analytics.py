@@ -364,6 +364,96 @@ def campaign_conversions(attributed: DataFrame, fact_campaign_dispatch: DataFram
         .alias("conversion_rate"))
 
 
+
+def campaign_uplift_by_channel(dim_customer: DataFrame, dim_campaign: DataFrame,
+                               fact_campaign_dispatch: DataFrame, fact_movement: DataFrame,
+                               as_of: _dt.date | str) -> DataFrame:
+    """Conversion rate of messaged versus not-messaged customers per dispatch channel.
+
+    Every campaign is compared with its own audience: the customers whose
+    active period (from signup to cancellation or ``as_of``, both ends
+    included; ids with several rows take the span of their active rows)
+    overlaps the campaign's run.  A customer converted for a campaign when
+    they made a plan change other than a cancellation during its run; the
+    messaged group received at least one of its messages.  Counts are of
+    (customer, campaign) pairs, summed over the channel's campaigns, and
+    ``uplift`` is the messaged minus the not-messaged conversion rate.
+
+    The audience size per campaign is counted without pairing customers and
+    campaigns: customers are counted per signup day and per end day, and a
+    campaign's audience is the signups up to its last day minus the periods
+    ended before its first day.  Only recipients and converters are paired
+    with campaigns (each at most once per catalog campaign), plan changes
+    meet the campaigns' days through a broadcast equi-join, and recipients
+    are reduced to distinct pairs by a partial aggregate, so a campaign
+    holding a large share of all messages costs no more than the rest.
+    """
+    end = window_end("cancellation_date", as_of)
+    spans = (dim_customer.filter(F.col("customer_id").isNotNull()
+                                 & has_active_window("signup_date", "cancellation_date", as_of))
+             .groupBy("customer_id")
+             .agg(F.min("signup_date").alias("since"), F.max(end).alias("until")))
+    camps = sized_broadcast(dim_campaign.filter(F.col("campaign_id").isNotNull())
+                            .select("campaign_id", "dispatch_channel", "start_date", "end_date"))
+    signed = spans.groupBy("since").agg(F.count(F.lit(1)).alias("n"))
+    ended = spans.groupBy("until").agg(F.count(F.lit(1)).alias("n"))
+    signed_by = (camps.join(signed, F.col("since") <= F.col("end_date"), "inner")
+                 .groupBy("campaign_id").agg(F.sum("n").alias("__signed")))
+    ended_before = (camps.join(ended, F.col("until") < F.col("start_date"), "inner")
+                    .groupBy("campaign_id").agg(F.sum("n").alias("__ended")))
+
+    recipients = (fact_campaign_dispatch
+                  .filter(F.col("customer_id").isNotNull() & F.col("campaign_id").isNotNull())
+                  .select("campaign_id", "customer_id").distinct()
+                  .withColumn("messaged", F.lit(True)))
+    run_days = sized_broadcast(dim_campaign.filter(F.col("end_date") >= F.col("start_date"))
+                               .select(F.col("campaign_id").alias("__cid"),
+                                       F.explode(F.sequence("start_date", "end_date")).alias("__day")))
+    moves = (fact_movement.filter(F.col("customer_id").isNotNull()
+                                  & (F.col("movement_type") != F.lit("Cancellation")))
+             .select("customer_id", key_to_date("date_id").alias("__day")))
+    converters = (moves.join(run_days, "__day", "inner")
+                  .select(F.col("__cid").alias("campaign_id"), "customer_id").distinct()
+                  .withColumn("converted", F.lit(True)))
+    pairs = (recipients.join(converters, ["campaign_id", "customer_id"], "full")
+             .join(spans, "customer_id", "inner")
+             .join(camps.select(F.col("campaign_id").alias("__k"), "start_date", "end_date"),
+                   F.col("campaign_id") == F.col("__k"), "inner")
+             .filter((F.col("since") <= F.col("end_date")) & (F.col("until") >= F.col("start_date"))))
+    messaged = F.coalesce(F.col("messaged"), F.lit(False))
+    converted = F.coalesce(F.col("converted"), F.lit(False))
+    per_campaign = pairs.groupBy("campaign_id").agg(
+        F.count(F.when(messaged, 1)).alias("__messaged"),
+        F.count(F.when(messaged & converted, 1)).alias("__messaged_converted"),
+        F.count(F.when(converted, 1)).alias("__converted"))
+
+    zero = F.lit(0).cast("bigint")
+    c = (camps.join(signed_by, "campaign_id", "left").join(ended_before, "campaign_id", "left")
+         .join(per_campaign, "campaign_id", "left")
+         .select("campaign_id", "dispatch_channel",
+                 (F.coalesce("__signed", zero) - F.coalesce("__ended", zero)).alias("eligible"),
+                 F.coalesce("__messaged", zero).alias("messaged"),
+                 F.coalesce("__messaged_converted", zero).alias("messaged_converted"),
+                 F.coalesce("__converted", zero).alias("converted")))
+    per_channel = c.groupBy("dispatch_channel").agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        F.sum("eligible").cast("bigint").alias("eligible"),
+        F.sum("messaged").cast("bigint").alias("messaged"),
+        F.sum("messaged_converted").cast("bigint").alias("messaged_converted"),
+        F.sum("converted").cast("bigint").alias("__converted"))
+
+    def rate(num, den):
+        return F.when(F.col(den) > 0, F.col(num) / F.col(den)).cast("double")
+
+    out = (per_channel
+           .withColumn("not_messaged", F.col("eligible") - F.col("messaged"))
+           .withColumn("not_messaged_converted", F.col("__converted") - F.col("messaged_converted"))
+           .withColumn("messaged_rate", rate("messaged_converted", "messaged"))
+           .withColumn("not_messaged_rate", rate("not_messaged_converted", "not_messaged")))
+    return out.select("dispatch_channel", "campaigns", "eligible", "messaged", "messaged_converted",
+                      "messaged_rate", "not_messaged", "not_messaged_converted", "not_messaged_rate",
+                      (F.col("messaged_rate") - F.col("not_messaged_rate")).alias("uplift"))
+
 def plan_movement_matrix(int_movements: DataFrame) -> DataFrame:
     """Counts and revenue impact from each plan category to each other, per type."""
     return int_movements.groupBy("movement_type", "previous_product_category",
