@@ -284,6 +284,11 @@ def churn_by_signup_cohort(spark: SparkSession, data_dir: str, as_of: _dt.date =
     return analytics.churn_by_signup_cohort(_raw(spark, data_dir, "dim_customer"), as_of)
 
 
+
+def retention_by_signup_cohort(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Retention curve of every signup month."""
+    return analytics.retention_by_signup_cohort(_raw(spark, data_dir, "dim_customer"), as_of)
+
 def churn_by_ticket_count(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Churn by number of support tickets opened."""
     return analytics.churn_by_ticket_count(_raw(spark, data_dir, "dim_customer"),

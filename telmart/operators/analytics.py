@@ -524,6 +524,59 @@ def churn_by_signup_cohort(dim_customer: DataFrame, as_of: _dt.date | str) -> Da
             .withColumn("churn_rate", (F.col("cancelled") / F.col("customers")).cast("double")))
 
 
+
+def whole_months_until(start, end, strict: bool = False):
+    """Largest ``k`` with ``add_months(start, k) <= end`` (``< end`` when ``strict``).
+
+    Month arithmetic clamps to the month's last day, as ``add_months`` does,
+    so a customer who signed up on 31 January reaches one month on the last
+    day of February.
+    """
+    start, end = F.col(start) if isinstance(start, str) else start, F.col(end) if isinstance(end, str) else end
+    k = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
+    anniversary = F.add_months(start, k)
+    past = anniversary >= end if strict else anniversary > end
+    return F.when(past, k - 1).otherwise(k)
+
+
+def retention_by_signup_cohort(dim_customer: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """Share of each signup month's customers still active 0, 1, 2, ... months after signup.
+
+    A customer is observed at month ``k`` when the k-th monthly anniversary of
+    the signup lies on or before ``as_of``, and retained at ``k`` when they
+    had not cancelled by that anniversary (the cancellation date lies after
+    it).  Customers without a signup date, or signed up after ``as_of``, are
+    left out; an account cancelled on its signup day is observed at month 0
+    but never retained.
+
+    Each customer reduces to two numbers (months observed, months retained),
+    which are counted per cohort in one aggregate; the curve is then a
+    running count from the longest tenure down, a window over one cohort's
+    months only (a few hundred rows at most), however many customers there
+    are.
+    """
+    signup, cancelled, day = F.col("signup_date"), F.col("cancellation_date"), as_date_literal(as_of)
+    observed = whole_months_until(signup, day)
+    kept = F.when(cancelled.isNull(), observed).otherwise(
+        F.least(observed, whole_months_until(signup, cancelled, strict=True)))
+    counts = (dim_customer.filter(signup.isNotNull() & (signup <= day))
+              .groupBy(F.trunc(signup, "month").alias("signup_month"),
+                       observed.alias("observed"), kept.alias("kept"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    seen = counts.groupBy("signup_month", F.col("observed").alias("k")).agg(F.sum("n").alias("n_seen"))
+    stayed = (counts.filter(F.col("kept") >= 0)
+              .groupBy("signup_month", F.col("kept").alias("k")).agg(F.sum("n").alias("n_kept")))
+    grid = (counts.groupBy("signup_month").agg(F.max("observed").alias("top"))
+            .select("signup_month", F.explode(F.sequence(F.lit(0), F.col("top"))).alias("k")))
+    from_top = (Window.partitionBy("signup_month").orderBy(F.col("k").desc())
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    j = (grid.join(seen, ["signup_month", "k"], "left").join(stayed, ["signup_month", "k"], "left")
+         .withColumn("customers", F.sum(F.coalesce("n_seen", F.lit(0))).over(from_top).cast("bigint"))
+         .withColumn("retained", F.sum(F.coalesce("n_kept", F.lit(0))).over(from_top).cast("bigint")))
+    return j.select("signup_month", F.col("k").cast("int").alias("months_since_signup"),
+                    "customers", "retained",
+                    (F.col("retained") / F.col("customers")).cast("double").alias("retention_rate"))
+
 def ticket_band(n):
     """Band of a support-ticket count."""
     return (F.when(n == 0, F.lit("0")).when(n == 1, F.lit("1")).when(n == 2, F.lit("2"))
