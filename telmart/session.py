@@ -29,6 +29,34 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per shuffle partition and per file split on a cluster: large
+# enough to keep task overhead small, small enough that a task's sort and
+# aggregation buffers fit in one executor core's share of memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(shuffle_bytes: int, executor_cores_total: int,
+                 partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for a cluster job that shuffles about ``shuffle_bytes``.
+
+    The initial shuffle partition count gives each partition about
+    ``partition_bytes`` (at least two waves of tasks over all cores); AQE
+    then coalesces small partitions at run time and splits skewed join
+    partitions, so an over-estimate costs little.  Parquet splits are read in
+    pieces of the same size.  Streams keep their state in RocksDB so large
+    dedup and aggregation states stay off the JVM heap.
+    """
+    partitions = max(-(-int(shuffle_bytes) // partition_bytes), 2 * int(executor_cores_total), 1)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
 def build_session(master: str | None = None, app_name: str = "telmart",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

@@ -44,3 +44,12 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_top_k_limits_before_the_shuffle(spark, sf0001):
     plan = _plan(jobs.top_data_users_per_month(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_cluster_conf_sizes_partitions_to_the_data():
+    from telmart.session import PARTITION_BYTES, cluster_conf
+    big = cluster_conf(100 * 1024 ** 4, executor_cores_total=4000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // PARTITION_BYTES
+    assert big["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)
+    small = cluster_conf(10 * 1024 ** 2, executor_cores_total=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
