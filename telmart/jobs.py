@@ -289,6 +289,11 @@ def retention_by_signup_cohort(spark: SparkSession, data_dir: str, as_of: _dt.da
     """Retention curve of every signup month."""
     return analytics.retention_by_signup_cohort(_raw(spark, data_dir, "dim_customer"), as_of)
 
+
+def subscriber_base_by_month(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Subscriber base, gains, cancellations and churn rate per month."""
+    return analytics.subscriber_base_by_month(_raw(spark, data_dir, "dim_customer"), as_of)
+
 def churn_by_ticket_count(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Churn by number of support tickets opened."""
     return analytics.churn_by_ticket_count(_raw(spark, data_dir, "dim_customer"),

@@ -577,6 +577,46 @@ def retention_by_signup_cohort(dim_customer: DataFrame, as_of: _dt.date | str) -
                     "customers", "retained",
                     (F.col("retained") / F.col("customers")).cast("double").alias("retention_rate"))
 
+
+def subscriber_base_by_month(dim_customer: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """Opening base, new subscribers, cancellations, closing base and churn rate per month.
+
+    A customer is a subscriber from the signup day until the cancellation
+    day (excluded).  Months run from the first signup month to the month of
+    ``as_of``; signups and cancellations dated after ``as_of`` are not yet
+    counted.  Rows without a signup date or cancelled before signing up are
+    left out.  ``churn_rate`` is the month's cancellations over its opening
+    base (NULL when the base is empty).
+
+    Customers are counted per month of signup and of cancellation, and the
+    base is a running sum over the months - a few hundred rows however many
+    customers there are, which is why that window needs no partition key.
+    """
+    day = as_date_literal(as_of)
+    signup, cancelled = F.col("signup_date"), F.col("cancellation_date")
+    valid = dim_customer.filter(signup.isNotNull() & (signup <= day)
+                                & (cancelled.isNull() | (cancelled >= signup)))
+    joined = valid.groupBy(F.trunc(signup, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("__new"))
+    left = (valid.filter(cancelled.isNotNull() & (cancelled <= day))
+            .groupBy(F.trunc(cancelled, "month").alias("month")).agg(F.count(F.lit(1)).alias("__left")))
+    months = valid.agg(F.min("signup_date").alias("__first")).select(
+        F.explode(F.sequence(F.trunc("__first", "month"), F.trunc(day, "month"),
+                             F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    zero = F.lit(0).cast("bigint")
+    flows = (months.join(joined, "month", "left").join(left, "month", "left")
+             .select("month", F.coalesce("__new", zero).alias("new_subscribers"),
+                     F.coalesce("__left", zero).alias("cancellations")))
+    running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("new_subscribers") - F.col("cancellations")).over(running).cast("bigint")
+    out = flows.withColumn("closing_subscribers", closing).withColumn(
+        "opening_subscribers",
+        F.col("closing_subscribers") - F.col("new_subscribers") + F.col("cancellations"))
+    return out.select(
+        "month", "opening_subscribers", "new_subscribers", "cancellations", "closing_subscribers",
+        F.when(F.col("opening_subscribers") > 0,
+               F.col("cancellations") / F.col("opening_subscribers")).cast("double").alias("churn_rate"))
+
 def ticket_band(n):
     """Band of a support-ticket count."""
     return (F.when(n == 0, F.lit("0")).when(n == 1, F.lit("1")).when(n == 2, F.lit("2"))
