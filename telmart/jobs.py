@@ -351,23 +351,7 @@ def facts_outside_active_window(spark: SparkSession, data_dir: str,
 
 def warehouse_models(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> dict[str, DataFrame]:
     """All raw tables and the 18 models as DataFrames (nothing stored)."""
-    raw = _all_raw(spark, data_dir)
-    models = dict(raw)
-    models.update(warehouse.stage_all(spark, raw, as_of))
-    models["int_billing"] = enrich.int_billing(models["stg_billing"], models["stg_customers"])
-    models["int_movements"] = enrich.int_movements(models["stg_movements"], models["stg_customers"],
-                                                   models["stg_products"], models["stg_campaigns"])
-    models["int_usage"] = enrich.int_usage(models["stg_usage"], models["stg_products"])
-    models["int_campaign_dispatches"] = enrich.int_campaign_dispatches(
-        models["stg_campaign_dispatches"], models["stg_campaigns"], models["stg_customers"])
-    models["int_support_tickets"] = enrich.int_support_tickets(models["stg_support_tickets"],
-                                                               models["stg_customers"])
-    models["mart_billing_status"] = marts.mart_billing_status(models["int_billing"], as_of)
-    models["mart_customers"] = marts.mart_customers(models["stg_customers"], as_of)
-    models["mart_fct_billing"] = marts.mart_fct_billing(
-        enrich.with_days_to_pay(models["int_billing"], as_of))
-    models["mart_fct_movements"] = marts.mart_fct_movements(models["int_movements"])
-    return models
+    return warehouse.all_models(spark, _all_raw(spark, data_dir), as_of)
 
 
 def run_data_tests(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:

@@ -61,6 +61,31 @@ def stage_all(spark: SparkSession, raw: dict[str, DataFrame],
     }
 
 
+
+def all_models(spark: SparkSession, raw: dict[str, DataFrame],
+               as_of: _dt.date | str) -> dict[str, DataFrame]:
+    """The raw tables and all 18 models as DataFrames, nothing stored.
+
+    This is the input of the declared data tests: each test reads the model
+    it is declared on, evaluated lazily from the raw tables.
+    """
+    models = dict(raw)
+    models.update(stage_all(spark, raw, as_of))
+    models["int_billing"] = enrich.int_billing(models["stg_billing"], models["stg_customers"])
+    models["int_movements"] = enrich.int_movements(models["stg_movements"], models["stg_customers"],
+                                                   models["stg_products"], models["stg_campaigns"])
+    models["int_usage"] = enrich.int_usage(models["stg_usage"], models["stg_products"])
+    models["int_campaign_dispatches"] = enrich.int_campaign_dispatches(
+        models["stg_campaign_dispatches"], models["stg_campaigns"], models["stg_customers"])
+    models["int_support_tickets"] = enrich.int_support_tickets(models["stg_support_tickets"],
+                                                               models["stg_customers"])
+    models["mart_billing_status"] = marts.mart_billing_status(models["int_billing"], as_of)
+    models["mart_customers"] = marts.mart_customers(models["stg_customers"], as_of)
+    models["mart_fct_billing"] = marts.mart_fct_billing(
+        enrich.with_days_to_pay(models["int_billing"], as_of))
+    models["mart_fct_movements"] = marts.mart_fct_movements(models["int_movements"])
+    return models
+
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
                     as_of: _dt.date | str) -> DataFrame:
     """Refresh all 18 models from the eight raw tables.
