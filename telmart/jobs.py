@@ -216,6 +216,12 @@ def revenue_by_plan_month(spark: SparkSession, data_dir: str) -> DataFrame:
                                            _raw(spark, data_dir, "fact_movement"),
                                            stg_products(spark, data_dir))
 
+
+def collection_recovery_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices first seen overdue and later paid, per due month."""
+    raw = _raw(spark, data_dir, "fact_billing", with_arrival=True)
+    return analytics.collection_recovery_by_month(raw, ARRIVAL)
+
 def top_overdue_customers(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """The 100 customers owing most on overdue invoices."""
     return analytics.top_overdue_customers(current_invoices(spark, data_dir), as_of)

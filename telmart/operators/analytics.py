@@ -211,6 +211,48 @@ def revenue_by_plan_month(current: DataFrame, fact_movement: DataFrame,
                     "customers", "billed", "paid",
                     (F.col("billed") - F.col("paid")).cast(MONEY_SUM).alias("outstanding")))
 
+
+def collection_recovery_by_month(versions: DataFrame, order: str) -> DataFrame:
+    """Invoices that first arrived as Overdue, and how many of them were later paid, per due month.
+
+    ``versions`` holds every arrived row of the raw invoices plus the
+    arrival-order column ``order``.  Per invoice_id the first and the last
+    arrived versions are taken; an invoice counts as overdue when its first
+    version says ``Overdue`` and as recovered when its last version says
+    ``Paid``.  Reported per due month (of the last version): overdue
+    invoices and their billed amount, recovered invoices, the amount they
+    paid, the recovery rate and the mean days from due date to payment
+    (recovered invoices with a payment date).
+
+    Both versions come from one grouped ``min_by``/``max_by`` on arrival
+    order, computed partially on every task, so an invoice's versions are
+    never gathered in one place.
+    """
+    first = F.min_by(F.col("invoice_status"), F.col(order))
+    last = F.max_by(F.struct("invoice_status", "due_date_id", "payment_date_id", "total_amount",
+                             "paid_amount"), F.col(order))
+    per_invoice = (versions.groupBy("invoice_id")
+                   .agg(first.alias("first_status"), last.alias("__last"))
+                   .filter(F.col("first_status") == F.lit("Overdue"))
+                   .select("invoice_id", F.col("__last.*")))
+    due = key_to_date("due_date_id")
+    paid_on = key_to_date("payment_date_id")
+    recovered = F.col("invoice_status") == F.lit("Paid")
+    monthly = (per_invoice.select(F.trunc(due, "month").alias("month"), recovered.alias("__rec"),
+                                  to_money("total_amount").alias("total"), to_money("paid_amount").alias("paid"),
+                                  F.datediff(paid_on, due).alias("__days"))
+               .groupBy("month").agg(
+                   F.count(F.lit(1)).alias("overdue_invoices"),
+                   money_sum("total").alias("overdue_amount"),
+                   F.count(F.when(F.col("__rec"), 1)).alias("recovered_invoices"),
+                   money_sum(F.when(F.col("__rec"), F.col("paid"))).alias("__recovered_amount"),
+                   F.avg(F.when(F.col("__rec"), F.col("__days"))).alias("avg_days_to_recover")))
+    return monthly.select(
+        "month", "overdue_invoices", "overdue_amount", "recovered_invoices",
+        F.coalesce("__recovered_amount", F.lit(0).cast(MONEY_SUM)).alias("recovered_amount"),
+        (F.col("recovered_invoices") / F.col("overdue_invoices")).cast("double").alias("recovery_rate"),
+        F.col("avg_days_to_recover").cast("double").alias("avg_days_to_recover"))
+
 AGING_BUCKETS = ((1, 30, "1-30"), (31, 60, "31-60"), (61, 90, "61-90"), (91, 180, "91-180"))
 
 
