@@ -540,6 +540,44 @@ def plan_subscriber_flow(fact_movement: DataFrame, stg_products: DataFrame) -> D
                     (F.col("subscribers") * F.col("monthly_fee")).cast(MONEY_SUM).alias("run_rate_revenue")))
 
 
+
+def plan_tenure(fact_movement: DataFrame, stg_products: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """How long customers stay on each plan.
+
+    Every plan change of a known customer that leaves them on a plan starts
+    a spell on that plan; the spell ends at the customer's next plan change
+    (of any type, on a later day).  Several changes on one day count as the
+    last of them (highest movement_id).  Per plan: spells started, spells
+    completed and their mean length in days, and spells still open with
+    their mean age at ``as_of``.  Plans missing from the catalog keep NULL
+    names.
+
+    Changes are first reduced to one row per (customer, day), so the ``lead``
+    over one customer's rows is bounded by the days of history, however many
+    changes a single account records.
+    """
+    daily = (fact_movement.filter(F.col("customer_id").isNotNull() & F.col("date_id").isNotNull())
+             .groupBy("customer_id", "date_id")
+             .agg(F.max_by(F.col("new_product_id"), F.col("movement_id")).alias("product_id")))
+    next_change = F.lead("date_id").over(Window.partitionBy("customer_id").orderBy("date_id"))
+    spells = daily.withColumn("__next", next_change).filter(F.col("product_id").isNotNull())
+    start = key_to_date("date_id")
+    completed = F.col("__next").isNotNull()
+    per_plan = (spells.select("product_id", completed.alias("__done"),
+                              F.datediff(key_to_date("__next"), start).alias("__len"),
+                              F.datediff(as_date_literal(as_of), start).alias("__age"))
+                .groupBy("product_id").agg(
+                    F.count(F.lit(1)).alias("spells"),
+                    F.count(F.when(F.col("__done"), 1)).alias("completed_spells"),
+                    F.avg(F.when(F.col("__done"), F.col("__len"))).cast("double").alias("avg_completed_days"),
+                    F.count(F.when(~F.col("__done"), 1)).alias("open_spells"),
+                    F.avg(F.when(~F.col("__done"), F.col("__age"))).cast("double").alias("avg_open_days")))
+    plans = sized_broadcast(stg_products.select(F.col("product_id").alias("__pid"), "product_name",
+                                                "product_category"))
+    return (per_plan.join(plans, F.col("product_id") == F.col("__pid"), "left")
+            .select("product_id", "product_name", "product_category", "spells", "completed_spells",
+                    "avg_completed_days", "open_spells", "avg_open_days"))
+
 # ---------------------------------------------------------------- customers
 
 def customer_active_window(dim_customer: DataFrame, as_of: _dt.date | str) -> DataFrame:
