@@ -437,12 +437,14 @@ def campaign_uplift_by_channel(dim_customer: DataFrame, dim_campaign: DataFrame,
              .agg(F.min("signup_date").alias("since"), F.max(end).alias("until")))
     camps = sized_broadcast(dim_campaign.filter(F.col("campaign_id").isNotNull())
                             .select("campaign_id", "dispatch_channel", "start_date", "end_date"))
-    signed = spans.groupBy("since").agg(F.count(F.lit(1)).alias("n"))
-    ended = spans.groupBy("until").agg(F.count(F.lit(1)).alias("n"))
-    signed_by = (camps.join(signed, F.col("since") <= F.col("end_date"), "inner")
-                 .groupBy("campaign_id").agg(F.sum("n").alias("__signed")))
-    ended_before = (camps.join(ended, F.col("until") < F.col("start_date"), "inner")
-                    .groupBy("campaign_id").agg(F.sum("n").alias("__ended")))
+    edges = F.array(F.struct(F.col("since").alias("day"), F.lit(1).alias("s"), F.lit(0).alias("e")),
+                    F.struct(F.col("until").alias("day"), F.lit(0).alias("s"), F.lit(1).alias("e")))
+    per_day = (spans.select(F.inline(edges)).groupBy("day")
+               .agg(F.sum("s").alias("signed"), F.sum("e").alias("ended")))
+    signed_by = (camps.join(per_day, F.col("day") <= F.col("end_date"), "inner")
+                 .groupBy("campaign_id").agg(F.sum("signed").alias("__signed")))
+    ended_before = (camps.join(per_day, F.col("day") < F.col("start_date"), "inner")
+                    .groupBy("campaign_id").agg(F.sum("ended").alias("__ended")))
 
     recipients = (fact_campaign_dispatch
                   .filter(F.col("customer_id").isNotNull() & F.col("campaign_id").isNotNull())
