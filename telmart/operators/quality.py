@@ -90,8 +90,10 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
     (with NULL failures) when the table or a named column does not exist; a
     broken check never stops the others.
 
-    Offending keys of every uniqueness and relationship check are tagged with
-    the check's number and stacked, so one final aggregate counts them all;
+    Offending keys of every uniqueness and relationship check (the latter
+    with the number of child rows per key, counted before the anti join) are
+    tagged with the check's number and stacked, so one final aggregate
+    counts them all;
     the row-level checks of a table share one scan.  The suite itself (one
     row per declared check) is the left side of the report, so checks without
     offenders report zero.
@@ -116,16 +118,16 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
             row_level.setdefault(ck.table, []).append((idx, ck))
         elif ck.test == "unique":
             dup = check_unique(tables[ck.table].select(ck.column), ck.column)
-            offenders.append(dup.select(F.lit(idx).alias("__check")))
+            offenders.append(dup.select(F.lit(idx).alias("__check"), F.lit(1).cast("bigint").alias("__rows")))
         else:
-            orphans = check_relationship(tables[ck.table].select(ck.column), ck.column,
-                                         tables[ck.parent], ck.parent_column)
-            offenders.append(orphans.select(F.lit(idx).alias("__check")))
+            offenders.append(_orphan_row_counts(tables[ck.table], ck.column,
+                                                tables[ck.parent], ck.parent_column)
+                             .select(F.lit(idx).alias("__check"), "__rows"))
 
     for checks in row_level.values():
         counted.append(_row_level_counts(tables[checks[0][1].table], checks))
     if offenders:
-        counted.append(_union(offenders).groupBy("__check").agg(F.count(F.lit(1)).cast("bigint").alias("__n")))
+        counted.append(_union(offenders).groupBy("__check").agg(F.sum("__rows").cast("bigint").alias("__n")))
     suite_df = spark.createDataFrame(
         declared, "__check int, table_name string, column_name string, test string, __ok boolean")
     report = suite_df.join(_union(counted), "__check", "left") if counted else suite_df.withColumn("__n", F.lit(None))
@@ -136,6 +138,19 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
                          status.alias("status"))
 
 
+def _orphan_row_counts(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """``(key, __rows)`` for every non-NULL child key without a parent, with its row count.
+
+    Child rows are counted per key first (partially on every task), so the
+    anti join sees each key once however many rows a hot key carries; the
+    summed counts equal the number of offending rows.
+    """
+    per_key = (child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("__key"))
+               .agg(F.count(F.lit(1)).alias("__rows")))
+    keys = parent.select(F.col(field).alias("__parent_key"))
+    return per_key.join(keys, F.col("__key") == F.col("__parent_key"), "left_anti")
+
+
 def _key_pair(table: str, column: str) -> list[Check]:
     return [Check(table, column, "not_null"), Check(table, column, "unique")]
 

@@ -68,4 +68,12 @@ def test_run_data_tests_on_odd_tables(spark, data_root):
     assert rows[("stg_billing", "customer_id", "not_null")].failures == null_customers
     negative = read_table(spark, data_dir, "fact_billing").filter("total_amount < 0").count()
     assert rows[("mart_fct_billing", "total_amount", "expression_is_true")].failures == negative
+    billing = read_table(spark, data_dir, "fact_billing")
+    known = read_table(spark, data_dir, "dim_customer").select("customer_id")
+    orphan_rows = billing.filter("customer_id IS NOT NULL").join(known, "customer_id", "left_anti").count()
+    assert rows[("stg_billing", "customer_id", "relationships")].failures == orphan_rows > 0
+    moves = read_table(spark, data_dir, "fact_movement")
+    plans = read_table(spark, data_dir, "dim_product").select(F.col("product_id").alias("new_product_id"))
+    unknown_new = moves.filter("new_product_id IS NOT NULL").join(plans, "new_product_id", "left_anti").count()
+    assert rows[("stg_movements", "new_product_id", "relationships")].failures == unknown_new > 0
     assert all(r.status in ("pass", "fail") for r in rows.values())
