@@ -222,6 +222,14 @@ def collection_recovery_by_month(spark: SparkSession, data_dir: str) -> DataFram
     raw = _raw(spark, data_dir, "fact_billing", with_arrival=True)
     return analytics.collection_recovery_by_month(raw, ARRIVAL)
 
+
+def arpu_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed revenue per billed customer, per plan category and due month."""
+    current = current_invoices(spark, data_dir,
+                               ("customer_id", "due_date_id", "total_amount", "paid_amount"))
+    return analytics.arpu_by_category_month(current, _raw(spark, data_dir, "fact_movement"),
+                                            stg_products(spark, data_dir))
+
 def top_overdue_customers(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """The 100 customers owing most on overdue invoices."""
     return analytics.top_overdue_customers(current_invoices(spark, data_dir), as_of)

@@ -165,22 +165,21 @@ def top_overdue_customers(current: DataFrame, as_of: _dt.date | str, k: int = 10
 
 
 
-def revenue_by_plan_month(current: DataFrame, fact_movement: DataFrame,
-                          stg_products: DataFrame) -> DataFrame:
-    """Billed revenue per due month and the plan each customer held on the due date.
+def invoices_by_held_plan(current: DataFrame, fact_movement: DataFrame) -> DataFrame:
+    """Current invoices per (customer, due month, plan held on the due date).
 
     An invoice is attributed to the new plan of its customer's latest plan
     change on or before the due date (the later movement_id wins within a
     day).  Invoices of customers with no change yet, of cancelled customers
     and without a customer fall under a NULL plan, so every current invoice
-    is counted once and the monthly totals equal the billing summary's.
+    is counted once.  Columns: customer_id, month, product_id, invoices,
+    billed, paid.
 
     Invoices are reduced to one partial row per (customer, due day) before
     the as-of lookup, and the lookup keeps at most two rows per customer and
-    day, so an account holding a large share of invoices stays small.
-    Counts per (customer, month, plan) are then summed per (month, plan),
-    which also gives the number of distinct customers without a distinct
-    aggregate.
+    day, so an account holding a large share of invoices stays small.  The
+    result stays partitioned by customer, so grouping it by customer and any
+    other keys needs no further shuffle.
     """
     c = current.select("customer_id", F.col("due_date_id").alias("day"),
                        to_money("total_amount").alias("total"),
@@ -193,25 +192,64 @@ def revenue_by_plan_month(current: DataFrame, fact_movement: DataFrame,
                                  "new_product_id")
     held = as_of_lookup(daily, moves, "customer_id", "day", "movement_id", ["new_product_id"],
                         out="__plan")
-    per_customer = (held.select("customer_id", key_month("day").alias("month"),
-                                F.col("__plan.new_product_id").alias("product_id"),
-                                "invoices", "billed", "paid")
-                    .groupBy("customer_id", "month", "product_id")
-                    .agg(F.sum("invoices").alias("invoices"), F.sum("billed").alias("billed"),
-                         F.sum("paid").alias("paid")))
-    per_plan = per_customer.groupBy("month", "product_id").agg(
+    return (held.select("customer_id", key_month("day").alias("month"),
+                        F.col("__plan.new_product_id").alias("product_id"),
+                        "invoices", "billed", "paid")
+            .groupBy("customer_id", "month", "product_id")
+            .agg(F.sum("invoices").alias("invoices"), F.sum("billed").alias("billed"),
+                 F.sum("paid").alias("paid")))
+
+
+def _plan_names(stg_products: DataFrame) -> DataFrame:
+    return sized_broadcast(stg_products.select(F.col("product_id").alias("__pid"), "product_name",
+                                               "product_category"))
+
+
+def revenue_by_plan_month(current: DataFrame, fact_movement: DataFrame,
+                          stg_products: DataFrame) -> DataFrame:
+    """Billed revenue per due month and the plan each customer held on the due date.
+
+    Built on :func:`invoices_by_held_plan`, so the monthly totals over all
+    plans (the NULL plan included) equal the billing summary's.  Counts per
+    (customer, month, plan) are summed per (month, plan), which also gives
+    the number of distinct customers without a distinct aggregate.
+    """
+    per_plan = invoices_by_held_plan(current, fact_movement).groupBy("month", "product_id").agg(
         F.sum("invoices").cast("bigint").alias("invoices"),
         F.count("customer_id").alias("customers"),
         F.sum("billed").cast(MONEY_SUM).alias("billed"),
         F.sum("paid").cast(MONEY_SUM).alias("paid"))
-    plans = sized_broadcast(stg_products.select(F.col("product_id").alias("__pid"), "product_name",
-                                                "product_category"))
-    return (per_plan.join(plans, F.col("product_id") == F.col("__pid"), "left")
+    return (per_plan.join(_plan_names(stg_products), F.col("product_id") == F.col("__pid"), "left")
             .select("month", "product_id", "product_name", "product_category", "invoices",
                     "customers", "billed", "paid",
                     (F.col("billed") - F.col("paid")).cast(MONEY_SUM).alias("outstanding")))
 
 
+def arpu_by_category_month(current: DataFrame, fact_movement: DataFrame,
+                           stg_products: DataFrame) -> DataFrame:
+    """Average billed revenue per billed customer, per plan category and due month.
+
+    Invoices are attributed to the plan held on their due date
+    (:func:`invoices_by_held_plan`); a customer billed under two plans of one
+    category in a month counts once for it.  The NULL category holds
+    invoices without a plan on record or with a plan missing from the
+    catalog, so every current invoice is counted.  ``arpu`` is billed over
+    customers.
+    """
+    held = invoices_by_held_plan(current, fact_movement)
+    names = _plan_names(stg_products)
+    per_customer = (held.join(names, F.col("product_id") == F.col("__pid"), "left")
+                    .groupBy("customer_id", "month", "product_category")
+                    .agg(F.sum("invoices").alias("invoices"), F.sum("billed").alias("billed")))
+    per_category = per_customer.groupBy("month", "product_category").agg(
+        F.count("customer_id").alias("customers"),
+        F.sum("invoices").cast("bigint").alias("invoices"),
+        F.sum("billed").cast(MONEY_SUM).alias("billed"))
+    return per_category.select(
+        "month", "product_category", "customers", "invoices", "billed",
+        F.when(F.col("customers") > 0, F.col("billed").cast("double") / F.col("customers"))
+        .alias("arpu"))
+
 def collection_recovery_by_month(versions: DataFrame, order: str) -> DataFrame:
     """Invoices that first arrived as Overdue, and how many of them were later paid, per due month.
 

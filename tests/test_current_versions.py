@@ -83,6 +83,25 @@ SELECT date_trunc('month', due)::date AS month, h.product_id, p.product_name,
        cast(sum(total - paid) AS decimal(38,2)) AS outstanding
 FROM held h LEFT JOIN dim_product p ON h.product_id = p.product_id
 GROUP BY 1, 2, 3, 4""",
+    "arpu_by_category_month": """
+, mv AS (
+  SELECT customer_id, date_id, movement_id, new_product_id FROM fact_movement
+  WHERE customer_id IS NOT NULL AND date_id IS NOT NULL
+), held AS (
+  SELECT k.*, (SELECT arg_max_null(mv.new_product_id, mv.date_id * 100000000000 + mv.movement_id)
+               FROM mv WHERE mv.customer_id = k.customer_id
+                 AND mv.date_id <= year(k.due) * 10000 + month(k.due) * 100 + day(k.due)) AS product_id
+  FROM k
+), pc AS (
+  SELECT date_trunc('month', due)::date AS month, p.category AS product_category, h.customer_id,
+         count(*) AS invoices, sum(total) AS billed
+  FROM held h LEFT JOIN dim_product p ON h.product_id = p.product_id
+  GROUP BY 1, 2, 3
+)
+SELECT month, product_category, count(customer_id) AS customers, cast(sum(invoices) AS bigint) AS invoices,
+       cast(sum(billed) AS decimal(38,2)) AS billed,
+       CASE WHEN count(customer_id) > 0 THEN cast(sum(billed) AS double) / count(customer_id) END AS arpu
+FROM pc GROUP BY 1, 2""",
     "customer_profile": """
 , mv AS (
   SELECT customer_id, arg_max_null(new_product_id, date_id * 100000000000 + movement_id) AS pid,

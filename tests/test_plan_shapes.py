@@ -21,7 +21,7 @@ LAZY_JOBS = [
     "approx_usage_quantiles", "usage_anomalies", "plan_subscriber_flow", "gen_billing", "gen_usage",
     "gen_support_tickets", "gen_campaign_dispatches", "gen_movements", "revenue_by_plan_month",
     "campaign_uplift_by_channel", "retention_by_signup_cohort", "subscriber_base_by_month",
-    "collection_recovery_by_month", "plan_tenure",
+    "collection_recovery_by_month", "plan_tenure", "arpu_by_category_month",
 ]
 
 # Jobs whose only nested-loop join compares the campaign catalog with per-day
