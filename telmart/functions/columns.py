@@ -84,6 +84,20 @@ def age_years(birth: ColumnOrName, as_of: _dt.date | str) -> Column:
     return ((diff - diff % 10000) / 10000).cast("int")
 
 
+
+def whole_months_until(start: ColumnOrName, end: ColumnOrName, strict: bool = False) -> Column:
+    """Largest ``k`` with ``add_months(start, k) <= end`` (``< end`` when ``strict``).
+
+    Month arithmetic clamps to the month's last day, as ``add_months`` does,
+    so a customer who signed up on 31 January reaches one month on the last
+    day of February.
+    """
+    s, e = _col(start), _col(end)
+    k = (F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)
+    anniversary = F.add_months(s, k)
+    past = anniversary >= e if strict else anniversary > e
+    return F.when(past, k - 1).otherwise(k)
+
 def customer_status(cancelled_on: ColumnOrName) -> Column:
     """``Active`` without a cancellation date, else ``Cancelled`` (even a future one)."""
     return F.when(_col(cancelled_on).isNull(), F.lit("Active")).otherwise(F.lit("Cancelled"))

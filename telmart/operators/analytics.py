@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from telmart.functions.columns import (MONEY_SUM, as_date_literal, has_active_window,
                                        key_month, key_to_date, money_sum, normalise_to_domain,
                                        payment_status, score_range, to_money, window_end,
-                                       days_past_due)
+                                       days_past_due, whole_months_until)
 from telmart.operators.enrich import in_calendar
 from telmart.operators.joins import as_of_lookup, sized_broadcast
 from telmart.sources.schemas import CONTACT_REASONS, SUPPORT_CHANNELS, TICKET_STATUSES
@@ -645,20 +645,6 @@ def churn_by_signup_cohort(dim_customer: DataFrame, as_of: _dt.date | str) -> Da
 
 
 
-def whole_months_until(start, end, strict: bool = False):
-    """Largest ``k`` with ``add_months(start, k) <= end`` (``< end`` when ``strict``).
-
-    Month arithmetic clamps to the month's last day, as ``add_months`` does,
-    so a customer who signed up on 31 January reaches one month on the last
-    day of February.
-    """
-    start, end = F.col(start) if isinstance(start, str) else start, F.col(end) if isinstance(end, str) else end
-    k = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
-    anniversary = F.add_months(start, k)
-    past = anniversary >= end if strict else anniversary > end
-    return F.when(past, k - 1).otherwise(k)
-
-
 def retention_by_signup_cohort(dim_customer: DataFrame, as_of: _dt.date | str) -> DataFrame:
     """Share of each signup month's customers still active 0, 1, 2, ... months after signup.
 

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from telmart.operators.analytics import retention_by_signup_cohort, whole_months_until
+from telmart.functions.columns import whole_months_until
+from telmart.operators.analytics import retention_by_signup_cohort
 
 
 def test_whole_months_until_clamps_to_month_end(spark):
