@@ -525,6 +525,11 @@ def plan_tenure(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) ->
     """Spells on each plan: started, completed with mean length, open with mean age."""
     return analytics.plan_tenure(_raw(spark, data_dir, "fact_movement"), stg_products(spark, data_dir), as_of)
 
+
+def plan_migration_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per sequence of plans held."""
+    return analytics.plan_migration_paths(_raw(spark, data_dir, "fact_movement"))
+
 def gen_customers(spark: SparkSession, data_dir: str, seed: int = GEN_SEED,
                   as_of: _dt.date = AS_OF) -> DataFrame:
     """Synthetic customers, as many as the stored customer table holds."""

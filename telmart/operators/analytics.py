@@ -618,6 +618,37 @@ def plan_tenure(fact_movement: DataFrame, stg_products: DataFrame, as_of: _dt.da
             .select("product_id", "product_name", "product_category", "spells", "completed_spells",
                     "avg_completed_days", "open_spells", "avg_open_days"))
 
+
+def plan_migration_paths(fact_movement: DataFrame) -> DataFrame:
+    """How many customers followed each sequence of plans.
+
+    A customer's path starts with the plan they left at their first recorded
+    change (when that change names one) and continues with the plan they
+    held after each day's last change; a change that leaves no plan (a
+    cancellation) shows as ``none``.  Plans are written as their ids joined
+    by `` > ``.  Per path: customers and the number of plans in it.
+
+    Changes are first reduced to one row per (customer, day) - the first
+    change's previous plan and the last change's new plan - so the list
+    gathered per customer holds at most one entry per day of history, however
+    many changes an account records; the paths are then counted with a
+    grouped aggregate.
+    """
+    daily = (fact_movement.filter(F.col("customer_id").isNotNull() & F.col("date_id").isNotNull())
+             .groupBy("customer_id", "date_id")
+             .agg(F.min_by(F.col("previous_product_id"), F.col("movement_id")).alias("first_prev"),
+                  F.max_by(F.col("new_product_id"), F.col("movement_id")).alias("last_new")))
+    steps = F.array_sort(F.collect_list(F.struct("date_id", "first_prev", "last_new")))
+    per_customer = daily.groupBy("customer_id").agg(steps.alias("__steps"))
+    start = F.element_at(F.col("__steps"), 1)["first_prev"]
+    after = F.transform(F.col("__steps"),
+                        lambda st: F.coalesce(st["last_new"].cast("string"), F.lit("none")))
+    plans = F.when(start.isNull(), after).otherwise(F.concat(F.array(start.cast("string")), after))
+    return (per_customer.select(plans.alias("__plans"))
+            .groupBy(F.array_join("__plans", " > ").alias("path"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.first(F.size("__plans")).alias("plans"))
+            .select("path", F.col("plans").cast("int").alias("plans"), "customers"))
+
 # ---------------------------------------------------------------- customers
 
 def customer_active_window(dim_customer: DataFrame, as_of: _dt.date | str) -> DataFrame:
