@@ -323,6 +323,14 @@ def customer_profile(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF
         _raw(spark, data_dir, "fact_usage"), _raw(spark, data_dir, "fact_support_tickets"), as_of)
 
 
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Paid to date plus expected future billing at the current plan's fee, per customer."""
+    return analytics.customer_lifetime_value(
+        _raw(spark, data_dir, "dim_customer"), stg_products(spark, data_dir),
+        _raw(spark, data_dir, "fact_movement"),
+        current_invoices(spark, data_dir, ("customer_id", "paid_amount")), as_of)
+
 def support_ticket_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per month, channel and reason with normalised spelling."""
     return analytics.support_ticket_volume(_raw(spark, data_dir, "fact_support_tickets"))

@@ -822,6 +822,108 @@ def customer_profile(dim_customer: DataFrame, stg_products: DataFrame, fact_move
         F.datediff(as_date_literal(as_of), F.col("signup_date")).cast("int").alias("days_as_customer"))
 
 
+
+def _tenure_months(as_of: _dt.date | str):
+    """(months observed by ``as_of``, months retained) of a customer row, as in the retention curve."""
+    signup, cancelled, day = F.col("signup_date"), F.col("cancellation_date"), as_date_literal(as_of)
+    observed = whole_months_until(signup, day)
+    kept = F.when(cancelled.isNull(), observed).otherwise(
+        F.least(observed, whole_months_until(signup, cancelled, strict=True)))
+    return observed, kept
+
+
+def monthly_survival(dim_customer: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """Pooled share of customers still active ``k`` whole months after signup.
+
+    Every customer observed for month ``k`` who was still active at month
+    ``k - 1`` is at risk of leaving in it; the month's stay rate is one
+    minus the share who left, and ``survival`` is the running product of the
+    stay rates (1 at month 0), a Kaplan-Meier estimate over all signup
+    cohorts.  Customers are counted per retained month (and per retained
+    month equal to observed month), so the curve comes from one aggregate
+    and running sums over at most one row per month of history.
+    Columns: ``k``, ``survival``, ``remaining`` (the sum of survival over the
+    months after ``k``, up to the longest tenure anyone was retained).
+    """
+    observed, kept = _tenure_months(as_of)
+    signup, day = F.col("signup_date"), as_date_literal(as_of)
+    per = (dim_customer.filter(signup.isNotNull() & (signup <= day))
+           .select(observed.alias("o"), kept.alias("v")).filter(F.col("v") >= 0)
+           .groupBy("v").agg(F.count(F.lit(1)).alias("n_kept"),
+                             F.count(F.when(F.col("o") == F.col("v"), 1)).alias("n_censored")))
+    grid = per.agg(F.max("v").alias("top")).select(F.explode(F.sequence(F.lit(0), F.col("top"))).alias("v"))
+    by_v = grid.join(per, "v", "left").na.fill(0, ["n_kept", "n_censored"])
+    from_top = Window.orderBy(F.col("v").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Leaving in month v + 1: retained exactly v months but observed longer.
+    steps = (by_v.withColumn("at_risk", F.sum("n_kept").over(from_top) - F.col("n_censored"))
+             .withColumn("left", F.col("n_kept") - F.col("n_censored"))
+             .select((F.col("v") + 1).alias("k"),
+                     F.when(F.col("at_risk") > 0, 1 - F.col("left") / F.col("at_risk"))
+                     .otherwise(F.lit(1.0)).alias("stay")))
+    curve = (grid.select(F.col("v").alias("k"))
+             .join(steps, "k", "left")
+             .withColumn("survival", F.coalesce(F.product(F.coalesce("stay", F.lit(1.0))).over(
+                 Window.orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(1.0))))
+    after = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return curve.select("k", F.col("survival").cast("double").alias("survival"),
+                        F.coalesce(F.sum("survival").over(after), F.lit(0.0)).cast("double").alias("remaining"))
+
+
+def customer_lifetime_value(dim_customer: DataFrame, stg_products: DataFrame,
+                            fact_movement: DataFrame, current: DataFrame,
+                            as_of: _dt.date | str) -> DataFrame:
+    """Paid to date plus expected future billing at the current plan's fee, per customer.
+
+    ``tenure_months`` counts whole months from signup to ``as_of``.  An
+    active customer (not cancelled by ``as_of``) is expected to stay
+    ``expected_remaining_months`` more months: the sum over later months of
+    the pooled survival curve (:func:`monthly_survival`) divided by its value
+    at the customer's tenure.  ``expected_future_revenue`` prices those
+    months at the monthly fee of the plan after the customer's latest plan
+    change (0 for cancelled customers or without a plan on record), and
+    ``lifetime_value`` adds what the customer paid on current invoice
+    versions.  Customers without a signup date, or signing up after
+    ``as_of``, get NULL tenure and are not active.
+
+    Facts are reduced to one row per customer before they meet the customer
+    table; the curve holds one row per month of history and is broadcast
+    after a size check.
+    """
+    curve = sized_broadcast(monthly_survival(dim_customer, as_of)
+                            .select(F.col("k").alias("__k"), "survival", "remaining"))
+    order = F.struct("date_id", "movement_id")
+    last_plan = (fact_movement.filter(F.col("customer_id").isNotNull())
+                 .groupBy(F.col("customer_id").alias("__cm"))
+                 .agg(F.max_by(F.col("new_product_id"), order).alias("__pid")))
+    fees = sized_broadcast(stg_products.select(F.col("product_id").alias("__fp"), "monthly_fee"))
+    last_plan = last_plan.join(fees, F.col("__pid") == F.col("__fp"), "left")
+    paid = (current.filter(F.col("customer_id").isNotNull())
+            .groupBy(F.col("customer_id").alias("__cp"))
+            .agg(money_sum(to_money("paid_amount")).alias("__paid")))
+    observed, _ = _tenure_months(as_of)
+    day = as_date_literal(as_of)
+    signup, cancelled = F.col("signup_date"), F.col("cancellation_date")
+    known = signup.isNotNull() & (signup <= day)
+    c = dim_customer.select(
+        "customer_id", F.when(known, observed).alias("tenure_months"),
+        (known & (cancelled.isNull() | (cancelled > day))).alias("active"))
+    c = (c.join(curve, F.col("tenure_months") == F.col("__k"), "left")
+         .join(last_plan, c["customer_id"] == F.col("__cm"), "left")
+         .join(paid, c["customer_id"] == F.col("__cp"), "left"))
+    remaining = (F.when(~F.col("active"), F.lit(0.0))
+                 .when(F.col("survival") > 0, F.col("remaining") / F.col("survival"))
+                 .when(F.col("tenure_months").isNotNull(), F.lit(0.0)))
+    future = F.coalesce(F.col("monthly_fee").cast("double"), F.lit(0.0)) * F.col("expected_remaining_months")
+    total_paid = F.coalesce(F.col("__paid"), F.lit(0).cast(MONEY_SUM))
+    return (c.withColumn("expected_remaining_months", remaining.cast("double"))
+            .select("customer_id", "tenure_months", "active",
+                    F.col("monthly_fee").alias("current_monthly_fee"),
+                    total_paid.alias("total_paid"),
+                    "expected_remaining_months",
+                    future.alias("expected_future_revenue"),
+                    (total_paid.cast("double") + future).alias("lifetime_value")))
+
 # ---------------------------------------------------------------- support
 
 def support_ticket_volume(fact_support_tickets: DataFrame) -> DataFrame:

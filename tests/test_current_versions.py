@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from telmart import jobs
 
@@ -102,6 +103,56 @@ SELECT month, product_category, count(customer_id) AS customers, cast(sum(invoic
        cast(sum(billed) AS decimal(38,2)) AS billed,
        CASE WHEN count(customer_id) > 0 THEN cast(sum(billed) AS double) / count(customer_id) END AS arpu
 FROM pc GROUP BY 1, 2""",
+    "customer_lifetime_value": """
+, t AS (
+  SELECT customer_id, cancellation_date,
+    CASE WHEN signup_date IS NOT NULL AND signup_date <= DATE '2026-07-01' THEN
+      date_diff('month', signup_date, DATE '2026-07-01')
+      - CASE WHEN (signup_date + to_months(date_diff('month', signup_date, DATE '2026-07-01')))::date
+                  > DATE '2026-07-01' THEN 1 ELSE 0 END END AS o,
+    CASE WHEN cancellation_date IS NOT NULL THEN
+      date_diff('month', signup_date, cancellation_date)
+      - CASE WHEN (signup_date + to_months(date_diff('month', signup_date, cancellation_date)))::date
+                  >= cancellation_date THEN 1 ELSE 0 END END AS c
+  FROM dim_customer
+), t2 AS (SELECT *, CASE WHEN c IS NULL THEN o ELSE least(o, c) END AS v FROM t),
+pop AS (SELECT o, v FROM t2 WHERE o IS NOT NULL AND v >= 0),
+grid AS (SELECT unnest(generate_series(0, (SELECT max(v) FROM pop))) AS k),
+steps AS (
+  SELECT g.k + 1 AS k,
+         (SELECT count(*) FROM pop WHERE v >= g.k AND o >= g.k + 1) AS at_risk,
+         (SELECT count(*) FROM pop WHERE v = g.k AND o >= g.k + 1) AS lft
+  FROM grid g
+), curve AS (
+  SELECT g.k, product(CASE WHEN s.at_risk > 0 THEN 1 - s.lft / s.at_risk ELSE 1.0 END)
+                OVER (ORDER BY g.k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+  FROM grid g LEFT JOIN steps s ON g.k = s.k
+), cr AS (
+  SELECT k, survival, coalesce(sum(survival) OVER (ORDER BY k DESC ROWS BETWEEN UNBOUNDED PRECEDING
+                                                   AND 1 PRECEDING), 0) AS remaining
+  FROM curve
+), lp AS (
+  SELECT customer_id, arg_max_null(new_product_id, date_id * 100000000000 + movement_id) AS pid
+  FROM fact_movement WHERE customer_id IS NOT NULL GROUP BY 1
+), pd AS (SELECT customer_id, sum(paid) AS total_paid FROM k WHERE customer_id IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT t2.customer_id, t2.o AS tenure_months,
+         coalesce(t2.o IS NOT NULL AND (t2.cancellation_date IS NULL OR t2.cancellation_date > DATE '2026-07-01'),
+                  false) AS active,
+         cast(p.monthly_fee AS decimal(10,2)) AS current_monthly_fee,
+         cast(coalesce(pd.total_paid, 0) AS decimal(38,2)) AS total_paid, cr.survival, cr.remaining
+  FROM t2 LEFT JOIN cr ON t2.o = cr.k LEFT JOIN lp ON t2.customer_id = lp.customer_id
+  LEFT JOIN dim_product p ON lp.pid = p.product_id LEFT JOIN pd ON t2.customer_id = pd.customer_id
+), e AS (
+  SELECT *, CASE WHEN NOT active THEN 0.0 WHEN survival > 0 THEN remaining / survival
+                 WHEN tenure_months IS NOT NULL THEN 0.0 END AS expected_remaining_months
+  FROM r
+)
+SELECT customer_id, tenure_months, active, current_monthly_fee, total_paid, expected_remaining_months,
+       coalesce(cast(current_monthly_fee AS double), 0) * expected_remaining_months AS expected_future_revenue,
+       cast(total_paid AS double) + coalesce(cast(current_monthly_fee AS double), 0) * expected_remaining_months
+         AS lifetime_value
+FROM e""",
     "customer_profile": """
 , mv AS (
   SELECT customer_id, arg_max_null(new_product_id, date_id * 100000000000 + movement_id) AS pid,
@@ -127,6 +178,12 @@ LEFT JOIN t ON d.customer_id = t.customer_id""",
 }
 
 
+# Float columns built from running products, which the two engines accumulate in a
+# different order; they are compared to 6 decimal places.
+FLOAT_TOLERANT = {"customer_lifetime_value": ("expected_remaining_months", "expected_future_revenue",
+                                              "lifetime_value")}
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 def test_report_over_current_versions(spark, data_root, name, sample):
@@ -136,5 +193,12 @@ def test_report_over_current_versions(spark, data_root, name, sample):
     sql = sql.rstrip() + (body if body.lstrip().startswith(",") else "\n" + body)
     expected = duck(data_dir).execute(sql)
     df = getattr(jobs, name)(spark, data_dir)
-    assert df.columns == [d[0] for d in expected.description]
-    assert_same_rows(df.collect(), expected.fetchall(), name)
+    columns = [d[0] for d in expected.description]
+    assert df.columns == columns
+    rows = expected.fetchall()
+    tolerant = FLOAT_TOLERANT.get(name, ())
+    if tolerant:
+        df = df.select(*[F.round(c, 6).alias(c) if c in tolerant else F.col(c) for c in df.columns])
+        at = [columns.index(c) for c in tolerant]
+        rows = [tuple(round(v, 6) if i in at and v is not None else v for i, v in enumerate(r)) for r in rows]
+    assert_same_rows(df.collect(), rows, name)

@@ -38,3 +38,21 @@ def test_retention_curve(spark):
     assert [tuple(r) for r in got] == [(0, 4, 3), (1, 4, 3), (2, 4, 2), (3, 4, 2), (4, 1, 1)]
     assert retention_by_signup_cohort(customers, "2026-07-01").select(
         F.countDistinct("signup_month")).first()[0] == 1
+
+
+def test_monthly_survival_by_hand(spark):
+    from telmart.operators.analytics import monthly_survival
+    customers = spark.createDataFrame([
+        (1, dt.date(2026, 1, 1), None),                  # retained 6 of 6 months
+        (2, dt.date(2026, 1, 1), dt.date(2026, 3, 15)),  # leaves in month 3
+        (3, dt.date(2026, 4, 1), None),                  # observed 3 months
+        (4, dt.date(2026, 1, 1), dt.date(2026, 1, 1)),   # cancelled on signup day: never at risk
+    ], "customer_id bigint, signup_date date, cancellation_date date")
+    got = {r.k: (round(r.survival, 9), round(r.remaining, 9))
+           for r in monthly_survival(customers, "2026-07-01").collect()}
+    two_thirds = round(2 / 3, 9)
+    # Month 3: three at risk, one leaves; later months only customer 1 is at risk.
+    assert got == {0: (1.0, round(1 + 1 + 4 * 2 / 3, 9)),
+                   1: (1.0, round(1 + 4 * 2 / 3, 9)), 2: (1.0, round(4 * 2 / 3, 9)),
+                   3: (two_thirds, round(3 * 2 / 3, 9)), 4: (two_thirds, round(2 * 2 / 3, 9)),
+                   5: (two_thirds, two_thirds), 6: (two_thirds, 0.0)}
