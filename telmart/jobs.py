@@ -230,6 +230,14 @@ def arpu_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.arpu_by_category_month(current, _raw(spark, data_dir, "fact_movement"),
                                             stg_products(spark, data_dir))
 
+
+def revenue_leakage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer months billed below the fee of the plan held, per due month."""
+    current = current_invoices(spark, data_dir,
+                               ("customer_id", "due_date_id", "total_amount", "paid_amount"))
+    return analytics.revenue_leakage_by_month(current, _raw(spark, data_dir, "fact_movement"),
+                                              stg_products(spark, data_dir))
+
 def top_overdue_customers(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """The 100 customers owing most on overdue invoices."""
     return analytics.top_overdue_customers(current_invoices(spark, data_dir), as_of)

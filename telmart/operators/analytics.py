@@ -250,6 +250,31 @@ def arpu_by_category_month(current: DataFrame, fact_movement: DataFrame,
         F.when(F.col("customers") > 0, F.col("billed").cast("double") / F.col("customers"))
         .alias("arpu"))
 
+
+def revenue_leakage_by_month(current: DataFrame, fact_movement: DataFrame,
+                             stg_products: DataFrame) -> DataFrame:
+    """Customer months billed less than the monthly fee of the plan they held.
+
+    Current invoices are attributed to the plan held on their due date
+    (:func:`invoices_by_held_plan`); every (customer, month, plan) with a
+    plan in the catalog is compared with that plan's monthly fee.  Per due
+    month: customer months checked, those billed below the fee, their total
+    shortfall (fee minus billed) and the share that fell short.  Invoices
+    without a known plan are not checked.
+    """
+    fees = sized_broadcast(stg_products.select(F.col("product_id").alias("__pid"), "monthly_fee"))
+    held = invoices_by_held_plan(current, fact_movement).join(
+        fees, F.col("product_id") == F.col("__pid"), "inner")
+    short = F.col("billed") < F.col("monthly_fee")
+    monthly = held.groupBy("month").agg(
+        F.count(F.lit(1)).alias("checked"),
+        F.count(F.when(short, 1)).alias("short"),
+        money_sum(F.when(short, F.col("monthly_fee") - F.col("billed"))).alias("__shortfall"))
+    return monthly.select(
+        "month", "checked", "short",
+        F.coalesce("__shortfall", F.lit(0).cast(MONEY_SUM)).alias("shortfall"),
+        (F.col("short") / F.col("checked")).cast("double").alias("short_share"))
+
 def collection_recovery_by_month(versions: DataFrame, order: str) -> DataFrame:
     """Invoices that first arrived as Overdue, and how many of them were later paid, per due month.
 

@@ -153,6 +153,25 @@ SELECT customer_id, tenure_months, active, current_monthly_fee, total_paid, expe
        cast(total_paid AS double) + coalesce(cast(current_monthly_fee AS double), 0) * expected_remaining_months
          AS lifetime_value
 FROM e""",
+    "revenue_leakage_by_month": """
+, mv AS (
+  SELECT customer_id, date_id, movement_id, new_product_id FROM fact_movement
+  WHERE customer_id IS NOT NULL AND date_id IS NOT NULL
+), held AS (
+  SELECT k.*, (SELECT arg_max_null(mv.new_product_id, mv.date_id * 100000000000 + mv.movement_id)
+               FROM mv WHERE mv.customer_id = k.customer_id
+                 AND mv.date_id <= year(k.due) * 10000 + month(k.due) * 100 + day(k.due)) AS product_id
+  FROM k
+), cm AS (
+  SELECT date_trunc('month', due)::date AS month, h.customer_id, h.product_id,
+         sum(total) AS billed, cast(p.monthly_fee AS decimal(10,2)) AS fee
+  FROM held h JOIN dim_product p ON h.product_id = p.product_id
+  GROUP BY 1, 2, 3, 5
+)
+SELECT month, count(*) AS checked, count(*) FILTER (WHERE billed < fee) AS short,
+       cast(coalesce(sum(fee - billed) FILTER (WHERE billed < fee), 0) AS decimal(38,2)) AS shortfall,
+       count(*) FILTER (WHERE billed < fee) / count(*) AS short_share
+FROM cm GROUP BY month""",
     "customer_profile": """
 , mv AS (
   SELECT customer_id, arg_max_null(new_product_id, date_id * 100000000000 + movement_id) AS pid,

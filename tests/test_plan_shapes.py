@@ -22,7 +22,7 @@ LAZY_JOBS = [
     "gen_support_tickets", "gen_campaign_dispatches", "gen_movements", "revenue_by_plan_month",
     "campaign_uplift_by_channel", "retention_by_signup_cohort", "subscriber_base_by_month",
     "collection_recovery_by_month", "plan_tenure", "arpu_by_category_month",
-    "plan_migration_paths", "customer_lifetime_value",
+    "plan_migration_paths", "customer_lifetime_value", "revenue_leakage_by_month",
 ]
 
 # Jobs whose only nested-loop join compares the campaign catalog with per-day
