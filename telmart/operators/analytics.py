@@ -1,4 +1,4 @@
-"""Analytical reports over the warehouse: usage, billing, campaigns, churn, support.
+"""Analytical reports over the warehouse: usage, billing, campaigns, plan changes, customers, support.
 
 Design rules followed throughout:
 
@@ -561,6 +561,8 @@ def campaign_uplift_by_channel(dim_customer: DataFrame, dim_campaign: DataFrame,
                       "messaged_rate", "not_messaged", "not_messaged_converted", "not_messaged_rate",
                       (F.col("messaged_rate") - F.col("not_messaged_rate")).alias("uplift"))
 
+# ---------------------------------------------------------------- plan changes
+
 def plan_movement_matrix(int_movements: DataFrame) -> DataFrame:
     """Counts and revenue impact from each plan category to each other, per type."""
     return int_movements.groupBy("movement_type", "previous_product_category",
