@@ -56,3 +56,19 @@ def test_monthly_survival_by_hand(spark):
                    1: (1.0, round(1 + 4 * 2 / 3, 9)), 2: (1.0, round(4 * 2 / 3, 9)),
                    3: (two_thirds, round(3 * 2 / 3, 9)), 4: (two_thirds, round(2 * 2 / 3, 9)),
                    5: (two_thirds, two_thirds), 6: (two_thirds, 0.0)}
+
+
+def test_subscriber_base_by_hand(spark):
+    from telmart.operators.analytics import subscriber_base_by_month
+    customers = spark.createDataFrame([
+        (1, dt.date(2026, 4, 10), None),                  # joins in April, stays
+        (2, dt.date(2026, 4, 20), dt.date(2026, 5, 31)),  # leaves in May
+        (3, dt.date(2026, 5, 1), dt.date(2026, 7, 1)),    # leaves on as_of: counted in July
+        (4, dt.date(2026, 6, 1), dt.date(2026, 9, 1)),    # cancellation scheduled after as_of
+        (5, dt.date(2026, 6, 5), dt.date(2026, 6, 1)),    # cancelled before signing up: left out
+        (6, None, None),                                  # no signup date: left out
+    ], "customer_id bigint, signup_date date, cancellation_date date")
+    got = [(r.month, r.opening_subscribers, r.new_subscribers, r.cancellations, r.closing_subscribers)
+           for r in subscriber_base_by_month(customers, "2026-07-01").orderBy("month").collect()]
+    assert got == [(dt.date(2026, 4, 1), 0, 2, 0, 2), (dt.date(2026, 5, 1), 2, 1, 1, 2),
+                   (dt.date(2026, 6, 1), 2, 1, 0, 3), (dt.date(2026, 7, 1), 3, 0, 1, 2)]
