@@ -131,12 +131,13 @@ def _compared(pairs: DataFrame, sets: DataFrame, differences: bool = False) -> D
 
 
 def _second_search(stars: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs within long lists that the comparison with the central member leaves open.
+    """Links within long lists that the comparison with the central member leaves open.
 
     ``stars`` holds member ``a``, central member ``b``, ``linked`` and ``other``.  A member that is not
     linked can only be similar to members that differ from the centre in the same shingles.  With d
     differences it must share at least d - 0.25 n of them, and a linked partner over 0.4 d;
-    the rarest ones are enough to meet, as in the first search.
+    the rarest ones are enough to meet, as in the first search.  What both differ in tells how far the
+    two are apart, so no set is read again.
     """
     open_ = stars.groupBy("b").agg(F.max(~F.col("linked")).alias("open")).filter("open").select("b")
     members = stars.join(open_, "b").join(sizes.select(F.col("set_key").alias("a"), "n"), "a").select(
@@ -145,13 +146,17 @@ def _second_search(stars: DataFrame, sizes: DataFrame) -> DataFrame:
     need = F.when(F.col("linked"), F.floor(0.4 * F.col("d")) + 1).otherwise(F.greatest(F.lit(1), F.ceil(F.col("d") - 0.25 * F.col("n")))).cast("int")
     rarest = members.join(held, ["b", "value"]).groupBy("b", "a", "linked", "n", "d").agg(
         F.sort_array(F.collect_list(F.struct("members", "value"))).alias("lists"))
-    rarest = rarest.withColumn("common", F.size("lists")).filter(F.col("common") >= need).withColumn(
-        "value", F.explode(F.slice("lists.value", F.lit(1), F.col("common") - need + 1))).drop("lists")
+    rarest = rarest.withColumn("shared", F.col("lists.value")).filter(F.size("shared") >= need).withColumn(
+        "value", F.explode(F.slice("shared", F.lit(1), F.size("shared") - need + 1))).drop("lists")
     x, y = rarest.filter("not linked").alias("x"), rarest.alias("y")
-    apart = F.col("x.d") + F.col("y.d") - 2 * F.least("x.common", "y.common")
+
+    def close(both: Column) -> Column:
+        """Whether the two are similar if they share ``both`` of their differences from the centre."""
+        return 9 * (F.col("x.d") + F.col("y.d") - 2 * both) <= F.col("x.n") + F.col("y.n")
+
     met = x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.a") != F.col("y.a"))
-                 & _similar_sizes(F.col("x.n"), F.col("y.n")) & (9 * apart <= F.col("x.n") + F.col("y.n")))
-    return met.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+                 & close(F.least(F.size("x.shared"), F.size("y.shared"))) & close(F.size(F.array_intersect("x.shared", "y.shared"))))
+    return met.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -202,8 +207,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     sets = stored(spark, _shingled(texts, shingle_words, whole=True).dropDuplicates(["set_key"]), "shingles")
     stars = stored(spark, _compared(stars, sets, differences=True), "compared_stars")
-    more = _compared(_alike(_second_search(stars, classes), classes), sets)
-    links = stars.union(_compared(paired, sets)).union(more).filter("linked").select("a", "b")
+    links = stars.union(_compared(paired, sets)).filter("linked").select("a", "b").union(_second_search(stars, classes))
 
     joined = components(links).toDF("set_key", "component").join(firsts, "set_key")
     lowest = joined.groupBy("component").agg(F.min("first").alias("lowest"))
