@@ -237,9 +237,9 @@ def score_documents(docs: DataFrame, train_docs: int = TRAIN_DOCS, frequent_word
     counts = stored(spark, _count_words(training), "word_counts")
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     frequent = [(bytes(w), c) for w, c in counts.orderBy(F.desc("c"), "word").limit(frequent_words).collect()]
-    if END not in {w for w, _ in frequent[:CLASSES * CLASS_WORDS]}:
-        frequent = [(END, 0)] + [x for x in frequent if x[0] != END]
-    numbered, end = Numbered(frequent), next(k for k, (w, _) in enumerate(frequent) if w == END)
+    ends = counts.filter(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
+    frequent, end = [(END, ends)] + [x for x in frequent if x[0] != END], 0
+    numbered = Numbered(frequent)
     own = np.array([c for _, c in frequent[:CLASSES * CLASS_WORDS]], float)
     rare, rare_words = n - own.sum(), max(0, v - len(own))
 
