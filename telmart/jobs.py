@@ -21,6 +21,7 @@ from telmart.functions.calendar import stg_date as _stg_date
 from telmart.operators import (analytics, approx, enrich, markov, marts, prediction, quality,
                                staging, synth, versions)
 from telmart.plans import export, generate, merge, quarantine, warehouse
+from telmart.plans.tables import write_next
 from telmart.session import local_path, work_path
 from telmart.sources import jdbc, payloads
 from telmart.sources.raw import ARRIVAL, read_table
@@ -130,31 +131,32 @@ def attribute_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- marts
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    return warehouse.materialize_table(df, work_path(df.sparkSession, "telmart", "marts", name))
+def _stored(df: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Store a mart of one source as its next snapshot; results handed out earlier stay readable."""
+    return write_next(df, work_path(df.sparkSession, "telmart", "marts", f"{name}-{_source_tag(data_dir)}"))
 
 
 def mart_billing_status(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Billing-status mart, stored as a table and read back."""
     mart = marts.mart_billing_status_from_staged(stg_billing(spark, data_dir),
                                                  stg_customers(spark, data_dir), as_of)
-    return _stored(mart, "mart_billing_status")
+    return _stored(mart, "mart_billing_status", data_dir)
 
 
 def mart_customers(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Customer mart, stored as a table and read back."""
-    return _stored(marts.mart_customers(stg_customers(spark, data_dir), as_of), "mart_customers")
+    return _stored(marts.mart_customers(stg_customers(spark, data_dir), as_of), "mart_customers", data_dir)
 
 
 def mart_fct_billing(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Invoice fact mart, stored as a table and read back."""
     return _stored(marts.mart_fct_billing(billing_days_to_pay(spark, data_dir, as_of)),
-                   "mart_fct_billing")
+                   "mart_fct_billing", data_dir)
 
 
 def mart_fct_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan-change fact mart, stored as a table and read back."""
-    return _stored(marts.mart_fct_movements(int_movements(spark, data_dir)), "mart_fct_movements")
+    return _stored(marts.mart_fct_movements(int_movements(spark, data_dir)), "mart_fct_movements", data_dir)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:

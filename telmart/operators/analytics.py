@@ -106,22 +106,27 @@ def usage_anomalies(fact_usage: DataFrame, min_months: int = 6, threshold: float
     """Customer months whose data volume departs strongly from the customer's own history.
 
     Monthly totals come from :func:`monthly_usage_by_customer`.  For every
-    customer with at least ``min_months`` months of usage, the mean and the
-    population standard deviation of the monthly totals are a grouped
-    aggregate (partial on every task, so a customer with a very long history
-    is no hot spot); a month is reported when its z-score exceeds
-    ``threshold`` in absolute value.
+    customer with at least ``min_months`` months of usage, each month is compared
+    with the mean and the population standard deviation of the customer's
+    other months; counted in itself, an extreme month would hide behind the
+    deviation it causes.  Both follow from grouped sums (partial on every
+    task).  A month is reported when its z-score exceeds ``threshold`` in
+    absolute value; customers whose other months are all equal have none.
     """
     monthly = monthly_usage_by_customer(fact_usage).select(
         "customer_id", "month", F.col("data_gb").cast("double").alias("gb"), "data_gb")
     stats = (monthly.groupBy(F.col("customer_id").alias("__cid"))
              .agg(F.count(F.lit(1)).alias("__months"),
-                  F.avg("gb").alias("mean_gb"),
-                  F.stddev_pop("gb").alias("stddev_gb"))
-             .filter((F.col("__months") >= min_months) & (F.col("stddev_gb") > 0)))
+                  F.avg("gb").alias("__mean"),
+                  F.var_pop("gb").alias("__var"))
+             .filter(F.col("__months") >= min_months))
     j = monthly.join(stats, monthly["customer_id"] == stats["__cid"], "inner")
-    z = (F.col("gb") - F.col("mean_gb")) / F.col("stddev_gb")
-    return (j.withColumn("z_score", z)
+    n, off = F.col("__months"), F.col("gb") - F.col("__mean")
+    others = (F.col("__var") - off * off / (n - 1)) * n / (n - 1)
+    # Usage has two decimals, so a variance this small is a rounding error.
+    j = j.filter(others > 1e-8).withColumns(
+        {"mean_gb": F.col("__mean") - off / (n - 1), "stddev_gb": F.sqrt(others)})
+    return (j.withColumn("z_score", (F.col("gb") - F.col("mean_gb")) / F.col("stddev_gb"))
             .filter(F.abs(F.col("z_score")) > threshold)
             .select("customer_id", "month", "data_gb", "mean_gb", "stddev_gb", "z_score"))
 

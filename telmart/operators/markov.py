@@ -19,8 +19,6 @@ from telmart.operators.joins import sized_broadcast
 
 # Sentinel standing for "no plan" inside the solver (product ids are positive).
 NO_PLAN = -1
-# Largest number of states solved in one task.
-MAX_STATES = 5_000
 
 STEADY_STATE_SCHEMA = "product_id long, share double"
 
@@ -55,7 +53,7 @@ def transition_counts(fact_movement: DataFrame, dim_product: DataFrame) -> DataF
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def stationary_solver(tol: float = 1e-13, max_iter: int = 200_000, max_states: int = MAX_STATES):
+def stationary_solver(tol: float = 1e-13, max_iter: int = 200_000):
     """A pandas function: transition counts in, stationary shares out.
 
     It gives the limit of applying the row-normalised transition matrix to the
@@ -69,8 +67,6 @@ def stationary_solver(tol: float = 1e-13, max_iter: int = 200_000, max_states: i
         import numpy as np
         import pandas as pd
         states = np.sort(counts["src"].unique())
-        if len(states) > max_states:
-            raise ValueError(f"{len(states)} plan states exceed the solver bound {max_states}")
         pos = {s: i for i, s in enumerate(states)}
         p = np.zeros((len(states), len(states)))
         for src, dst, n in counts[["src", "dst", "n"]].itertuples(index=False):

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telmart.functions.columns import as_date_literal, key_to_date
+from telmart.session import materialised
 
 CUSTOMER_CATEGORIES = ("marital_status", "income_bracket", "payment_method", "acquisition_channel",
                        "state")
@@ -71,8 +72,7 @@ def _fit_and_score(rows: DataFrame, id_col: str, label: str, numeric: list[str],
     # The feature table is read several times (indexing, fitting, scoring):
     # materialise it once in the session's checkpoint folder so the joins and
     # aggregates behind it run once.
-    if rows.sparkSession.sparkContext.getCheckpointDir():
-        rows = rows.checkpoint(eager=True)
+    rows = materialised(rows)
     model = _pipeline(numeric, categorical, label).fit(rows.filter(~in_hold_out(id_col)))
     scored = model.transform(rows)
     return scored.select(id_col, vector_to_array(F.col("__prob"))[1].cast("double").alias(out_col))

@@ -28,6 +28,7 @@ from telmart.sources.schemas import (ACQUISITION_CHANNELS, CONTACT_REASONS, DISP
                                      INCOME_BRACKETS, MARITAL_STATUSES, MOVEMENT_TYPES,
                                      PAYMENT_METHODS, RAW_SCHEMAS, SUPPORT_CHANNELS,
                                      TICKET_STATUSES)
+from telmart.session import materialised
 
 _TWO_53 = float(1 << 53)
 
@@ -80,8 +81,7 @@ def dense_index(df: DataFrame, order_col: str, index_col: str = "__idx") -> Data
     ranged = (df.repartitionByRange(n_parts, order_col).sortWithinPartitions(order_col)
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
-    if spark.sparkContext.getCheckpointDir():
-        ranged = ranged.checkpoint(eager=True)
+    ranged = materialised(ranged)
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     offsets = counts.select(
         "__pid", "__first",

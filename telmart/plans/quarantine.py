@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telmart.operators.quality import classify_invoice_rules
+from telmart.session import materialised
 
 
 class QuarantineCountMismatch(RuntimeError):
@@ -25,8 +26,7 @@ def quarantine_invoices(fact_billing: DataFrame, dim_customer: DataFrame,
     """
     spark = fact_billing.sparkSession
     classified = classify_invoice_rules(fact_billing, dim_customer)
-    if spark.sparkContext.getCheckpointDir():
-        classified = classified.checkpoint(eager=True)
+    classified = materialised(classified)
     columns = fact_billing.columns
     classified.filter(F.col("reason").isNull()).select(*columns) \
         .write.mode("overwrite").parquet(clean_path)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on.  AQE re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions (one
@@ -74,26 +74,28 @@ def build_session(master: str | None = None, app_name: str = "telmart",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if any."""
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    try:
-        value = spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        value = None
-    return value or None
+    """The shared folder named by ``spark.checkpoint.dir``, if any.
+
+    The setting itself comes first: it is the same in every session, while the context adds a
+    part of its own that later sessions cannot find.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def ensure_work_dir(spark: SparkSession) -> str:
     """Return the shared work folder, creating a private one only when unset."""
-    base = checkpoint_dir(spark)
-    if not base:
-        base = tempfile.mkdtemp(prefix="telmart-")
+    base = checkpoint_dir(spark) or tempfile.mkdtemp(prefix="telmart-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder."""
+    ensure_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return "/".join([ensure_work_dir(spark), *parts])

@@ -3,7 +3,8 @@
 Each document is parsed with ``from_json`` against the expected shape
 (``number`` integer, ``people`` array of ``{craft, name}``).  A document that
 is NULL, malformed, lacks an integer ``number`` or lacks a ``people`` array
-is replaced by a fallback roster; the rows then come from ``posexplode`` so
+or is followed by other text is replaced by a fallback roster; a listed entry
+that is no object has NULL craft and name; the rows then come from ``posexplode`` so
 that list order is kept and an empty list yields no rows.  Everything stays
 in built-in expressions, so parsing runs in the JVM per partition.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 PERSON = T.StructType([T.StructField("craft", T.StringType()), T.StructField("name", T.StringType())])
 ROSTER_SCHEMA = T.StructType([
     T.StructField("number", T.IntegerType()),
-    T.StructField("people", T.ArrayType(PERSON)),
+    T.StructField("people", T.ArrayType(T.StringType())),
 ])
 
 OUTPUT_COLUMNS = ("payload_id", "fetched_at", "position", "number", "craft", "name", "message",
@@ -48,9 +49,12 @@ def greeting_message(name: Column, craft: Column, greeting: str) -> Column:
 def explode_json_records(df: DataFrame, body_col: str, fallback: Roster, greeting: str,
                          keep: tuple[str, ...] = ("payload_id", "fetched_at")) -> DataFrame:
     """One row per listed person of each document, with a greeting message."""
-    parsed = F.from_json(F.col(body_col), ROSTER_SCHEMA, {"mode": "PERMISSIVE"})
-    readable = parsed.isNotNull() & parsed["number"].isNotNull() & parsed["people"].isNotNull()
-    roster = F.when(readable, parsed).otherwise(fallback.as_column())
+    # Read as the only element of a list: text after the document then breaks the list.
+    documents = F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")), T.ArrayType(ROSTER_SCHEMA))
+    parsed = F.get(documents, F.lit(0))
+    readable = (F.size(documents) == 1) & parsed["number"].isNotNull() & parsed["people"].isNotNull()
+    people = F.transform(parsed["people"], lambda person: F.from_json(person, PERSON))
+    roster = F.when(readable, F.struct(parsed["number"].alias("number"), people.alias("people"))).otherwise(fallback.as_column())
     staged = df.select(*keep, roster.alias("__r"), (~F.coalesce(readable, F.lit(False))).alias("used_fallback"))
     exploded = staged.select(*keep, F.col("__r.number").alias("number"), "used_fallback",
                              F.posexplode(F.col("__r.people")).alias("position", "__p"))

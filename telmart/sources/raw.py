@@ -26,13 +26,17 @@ CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+# NULL is written as nothing and empty text as two quotes.  The reader needs a mark for NULL that no
+# text can be, or it would take empty text for it.
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0", "emptyValue": ""}
+# Only these tables hold free text, which may span lines; files of the others can be split.
+FREE_TEXT_TABLES = ("dim_customer", "dim_product", "dim_campaign")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,8 +60,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def arrival_order() -> Column:
-    """Landing order of a Parquet row: its file, then its position in the file."""
-    return F.struct(F.col("_metadata.file_path").alias("file"),
+    """Landing order of a Parquet row: its file by part number, then its position in the file."""
+    part = F.regexp_extract("_metadata.file_path", r"part-(\d+)[^/]*$", 1).try_cast("long")
+    return F.struct(F.coalesce(part, F.lit(-1)).alias("part"), F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.row_index").alias("row"))
 
 
@@ -76,7 +81,9 @@ def _cast_text(field: T.StructField) -> Column:
     """
     c = F.col(field.name)
     if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-        return c.cast("decimal(38,10)").cast(field.dataType).alias(field.name)
+        number = c.cast("decimal(38,10)")
+        broken = F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), c))
+        return F.when(number != F.floor(number), broken).otherwise(number).cast(field.dataType).alias(field.name)
     if isinstance(field.dataType, T.StringType):
         return c
     return c.cast(field.dataType).alias(field.name)
@@ -91,9 +98,9 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     schema = RAW_SCHEMAS[table]
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (spark.read.options(**CSV_OPTIONS)
+    raw = (spark.read.options(**READ_OPTIONS)
            .option("mode", "FAILFAST")
-           .option("multiLine", "true")
+           .option("multiLine", table in FREE_TEXT_TABLES)
            .option("enforceSchema", "false")
            .schema(text_schema)
            .csv(path))
@@ -106,4 +113,4 @@ def write_raw_csv(df: DataFrame, path: str) -> None:
     Each partition becomes one file, so the write is parallel; reading the
     folder with :func:`read_raw_csv` gives the same rows back.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

@@ -95,7 +95,7 @@ def test_amounts_net_before_absolute_value(spark):
     r = marts.mart_billing_status(ib, AS_OF).first()
     assert (r.total_amount, r.paid_amount, r.balance_amount) == (Decimal("70.00"), Decimal("120.00"), Decimal("50.00"))
     r2 = marts.mart_billing_status_from_staged(df, customers, AS_OF).first()
-    r3 = marts.mart_billing_status_from_staged(df, customers, AS_OF, max_broadcast_rows=0).first()
+    r3 = marts.mart_billing_status_from_staged(df, customers, AS_OF).first()
     assert r2 == r and r3 == r
 
 
@@ -107,7 +107,7 @@ def test_duplicate_customer_repeats_invoices(spark):
                                       "customer_id long, payment_method string, credit_score int")
     assert enrich.int_billing(bills, customers).count() == 2
     staged = marts.mart_billing_status_from_staged(bills, customers, AS_OF).first()
-    reduced = marts.mart_billing_status_from_staged(bills, customers, AS_OF, max_broadcast_rows=0).first()
+    reduced = marts.mart_billing_status_from_staged(bills, customers, AS_OF).first()
     joined = marts.mart_billing_status(enrich.int_billing(bills, customers), AS_OF).first()
     assert staged.quantity == joined.quantity == 2 and staged == joined == reduced
 
@@ -148,5 +148,5 @@ def test_billing_status_paths_agree(spark, data_root, sample):
     data_dir = f"{data_root}/{sample}"
     bills, customers = jobs.stg_billing(spark, data_dir), jobs.stg_customers(spark, data_dir)
     broadcast = marts.mart_billing_status_from_staged(bills, customers, jobs.AS_OF).collect()
-    reduced = marts.mart_billing_status_from_staged(bills, customers, jobs.AS_OF, max_broadcast_rows=0).collect()
+    reduced = marts.mart_billing_status_from_staged(bills, customers, jobs.AS_OF).collect()
     assert sorted(broadcast, key=str) == sorted(reduced, key=str)

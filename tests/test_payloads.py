@@ -56,15 +56,18 @@ def test_edge_documents(spark):
         (5, '{"number": 0, "people": []}'),
         (6, '{"number": 5, "people": [{"name": "Only Name"}, {"craft": "B", "name": "J\\u00f8rn"}]}'),
         (7, '<html>502 Bad Gateway</html>'),
+        (8, '{"number": 1, "people": []} and more'),
+        (9, '{"number": 2, "people": [7, {"craft": "C", "name": "Z"}]}'),
     ]
     df = spark.createDataFrame(docs, "payload_id long, body string")
     rows = explode_json_records(df, "body", FALLBACK, GREETING, keep=("payload_id",)).collect()
     got = {(r.payload_id, r.position): (r.number, r.craft, r.name, r.message, r.used_fallback)
            for r in rows}
-    for pid in (1, 2, 3, 4, 7):
+    for pid in (1, 2, 3, 4, 7, 8):
         assert got[(pid, 0)][0] == 2 and got[(pid, 0)][4] is True
         assert got[(pid, 1)][2] == "Ben Standin"
     assert not any(k[0] == 5 for k in got)
     assert got[(6, 0)] == (5, None, "Only Name", None, False)
+    assert got[(9, 0)] == (2, None, None, None, False) and got[(9, 1)][2] == "Z"
     assert got[(6, 1)][2] == "Jørn"
     assert got[(6, 1)][3] == "Jørn is currently in space flying on the B! Hello! :)"
