@@ -222,6 +222,25 @@ class Numbered:
         return numbers, inputs, rare
 
 
+def _frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """At most ``most`` words, the most frequent first.
+
+    A histogram of the counts in fine steps tells how frequent a word has to be, so only the
+    chosen words leave the tasks.
+    """
+    step = F.floor(16 * F.log2("c"))
+    sizes, lowest, total = counts.groupBy(step.alias("step")).count().collect(), None, 0
+    for size in sorted(sizes, reverse=True):
+        total += size["count"]
+        if total > most:
+            break
+        lowest = size["step"]
+    if lowest is None:
+        return []
+    chosen = counts.filter(step >= lowest).collect()
+    return sorted(((bytes(r.word), r.c) for r in chosen), key=lambda x: (-x[1], x[0]))
+
+
 def score_documents(docs: DataFrame, train_docs: int = TRAIN_DOCS, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Log probabilities (base 10) of every whole text.
 
@@ -236,7 +255,7 @@ def score_documents(docs: DataFrame, train_docs: int = TRAIN_DOCS, frequent_word
     training = rows.filter(~F.coalesce(held_out_rows(), F.lit(False)))
     counts = stored(spark, _count_words(training), "word_counts")
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(w), c) for w, c in counts.orderBy(F.desc("c"), "word").limit(frequent_words).collect()]
+    frequent = _frequent(counts, frequent_words)
     ends = counts.filter(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
     frequent, end = [(END, ends)] + [x for x in frequent if x[0] != END], 0
     numbered = Numbered(frequent)
