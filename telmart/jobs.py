@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telmart.functions.calendar import stg_date as _stg_date
 from telmart.operators import (analytics, approx, enrich, markov, marts, prediction, quality,
-                               staging, synth, versions)
+                               staging, subscriptions, synth, versions)
 from telmart.plans import export, generate, merge, quarantine, warehouse
 from telmart.plans.tables import write_next
 from telmart.session import local_path, work_path
@@ -346,6 +346,29 @@ def support_ticket_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.support_ticket_volume(_raw(spark, data_dir, "fact_support_tickets"))
 
 
+def ticket_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours to resolve tickets, and tickets reopened, per support channel and contact reason."""
+    return analytics.ticket_resolution_time(_raw(spark, data_dir, "fact_support_tickets"),
+                                            _raw(spark, data_dir, "fact_ticket_event"))
+
+
+def receivables_rollforward(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Opening balance, charges, collections and closing balance of receivables per month."""
+    current = current_invoices(spark, data_dir, ("due_date_id", "payment_date_id", "total_amount", "paid_amount"))
+    return analytics.receivables_rollforward(current, as_of)
+
+
+def plan_holdings_by_month(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Plans each customer holds in each month, by subscriptions."""
+    return subscriptions.plan_holdings_by_month(_raw(spark, data_dir, "fact_subscription"), as_of)
+
+
+def cross_sell_offers(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """The plan to offer each customer next, from a category they lack."""
+    return subscriptions.cross_sell_offers(_raw(spark, data_dir, "fact_subscription"),
+                                           _raw(spark, data_dir, "dim_product"), as_of)
+
+
 # ---------------------------------------------------------------- data quality
 
 def _all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -38,15 +38,13 @@ def distinct_usage(fact_usage: DataFrame) -> DataFrame:
 def monthly_usage_by_customer(fact_usage: DataFrame) -> DataFrame:
     """Data, minutes and messages per customer and month.
 
-    Copies of a record share customer and month, so the table is shuffled
-    once by (customer, month) and both the de-duplication and the sums run
-    on that partitioning.
+    Copies are removed by usage_id, which spreads evenly over the tasks; each
+    task then sums its records before the totals meet by customer and month,
+    so no task holds all records of a large account.
     """
-    u = (fact_usage
-         .select("usage_id", "customer_id", key_month("date_ref_id").alias("month"),
-                 to_money("data_usage_gb").alias("gb"), "voice_minutes", "sms_count")
-         .repartition("customer_id", "month")
-         .dropDuplicates(["customer_id", "month", "usage_id"]))
+    u = distinct_usage(fact_usage).select(
+        "customer_id", key_month("date_ref_id").alias("month"),
+        to_money("data_usage_gb").alias("gb"), "voice_minutes", "sms_count")
     return u.groupBy("customer_id", "month").agg(
         F.count(F.lit(1)).alias("records"),
         money_sum("gb").alias("data_gb"),
@@ -80,11 +78,9 @@ def top_data_users_per_month(fact_usage: DataFrame, k: int = 10) -> DataFrame:
     group limit keeps only each task's local top ``k`` per month before the
     shuffle, so a month with many customers never lands whole in one task.
     """
-    per_customer = (fact_usage
-                    .select("usage_id", "customer_id", key_month("date_ref_id").alias("month"),
+    per_customer = (distinct_usage(fact_usage)
+                    .select("customer_id", key_month("date_ref_id").alias("month"),
                             to_money("data_usage_gb").alias("gb"))
-                    .repartition("customer_id", "month")
-                    .dropDuplicates(["customer_id", "month", "usage_id"])
                     .groupBy("month", "customer_id").agg(money_sum("gb").alias("data_gb")))
     w = Window.partitionBy("month").orderBy(F.col("data_gb").desc(), F.col("customer_id").asc())
     return (per_customer.withColumn("rank", F.row_number().over(w))
@@ -238,8 +234,8 @@ def arpu_by_category_month(current: DataFrame, fact_movement: DataFrame,
     (:func:`invoices_by_held_plan`); a customer billed under two plans of one
     category in a month counts once for it.  The NULL category holds
     invoices without a plan on record or with a plan missing from the
-    catalog, so every current invoice is counted.  ``arpu`` is billed over
-    customers.
+    catalog, so every current invoice is counted.  ``arpu`` is what customers were
+    billed over their number; invoices without a customer are left out of it.
     """
     held = invoices_by_held_plan(current, fact_movement)
     names = _plan_names(stg_products)
@@ -249,10 +245,11 @@ def arpu_by_category_month(current: DataFrame, fact_movement: DataFrame,
     per_category = per_customer.groupBy("month", "product_category").agg(
         F.count("customer_id").alias("customers"),
         F.sum("invoices").cast("bigint").alias("invoices"),
-        F.sum("billed").cast(MONEY_SUM).alias("billed"))
+        F.sum("billed").cast(MONEY_SUM).alias("billed"),
+        F.sum(F.when(F.col("customer_id").isNotNull(), F.col("billed"))).alias("__known"))
     return per_category.select(
         "month", "product_category", "customers", "invoices", "billed",
-        F.when(F.col("customers") > 0, F.col("billed").cast("double") / F.col("customers"))
+        F.when(F.col("customers") > 0, F.col("__known").cast("double") / F.col("customers"))
         .alias("arpu"))
 
 
@@ -386,6 +383,36 @@ def customer_payment_behaviour(current: DataFrame, as_of: _dt.date | str) -> Dat
                           F.datediff(as_date_literal(as_of), F.col("last_payment_date")).cast("int"))
 
 
+def receivables_rollforward(current: DataFrame, as_of: _dt.date | str) -> DataFrame:
+    """Opening balance, charges, collections and closing balance of every month.
+
+    An invoice's total is charged on its due day; what was paid is collected on the
+    payment day, or on the due day if none is known.  Entries after ``as_of`` don't count, each
+    by its own day.  Months run without gaps from the first entry to ``as_of``.
+
+    Entries are summed per month first, so the running balance is a window over one row per
+    month of history.
+    """
+    day, due = as_date_literal(as_of), key_to_date("due_date_id")
+    nothing = F.lit(0).cast(MONEY_SUM)
+    total, paid = (to_money(c).cast(MONEY_SUM) for c in ("total_amount", "paid_amount"))
+    entries = current.select(F.inline(F.array(
+        F.struct(due.alias("day"), total.alias("charged"), nothing.alias("collected")),
+        F.struct(F.coalesce(key_to_date("payment_date_id"), due).alias("day"), nothing.alias("charged"),
+                 paid.alias("collected"))))).filter(F.col("day") <= day)
+    sums = entries.groupBy(F.trunc("day", "month").alias("month")).agg(
+        *[F.sum(c).cast(MONEY_SUM).alias(c) for c in ("charged", "collected")])
+    months = sums.agg(F.min("month").alias("first")).select(
+        F.explode(F.sequence("first", F.trunc(day, "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    flows = months.join(sums, "month", "left").select(
+        "month", *[F.coalesce(c, nothing).alias(c) for c in ("charged", "collected")])
+    running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = (F.sum("charged").over(running) - F.sum("collected").over(running)).cast(MONEY_SUM)
+    return flows.withColumn("closing", closing).select(
+        "month", (F.col("closing") - F.col("charged") + F.col("collected")).cast(MONEY_SUM).alias("opening"),
+        "charged", "collected", "closing")
+
+
 # ---------------------------------------------------------------- campaigns
 
 def distinct_dispatches(fact_campaign_dispatch: DataFrame) -> DataFrame:
@@ -829,11 +856,9 @@ def customer_profile(dim_customer: DataFrame, stg_products: DataFrame, fact_move
             .groupBy(F.col("customer_id").alias("__cp"))
             .agg(money_sum(to_money("paid_amount")).alias("__paid")))
 
-    monthly = (fact_usage
-               .select("usage_id", "customer_id", key_month("date_ref_id").alias("month"),
+    monthly = (distinct_usage(fact_usage)
+               .select("customer_id", key_month("date_ref_id").alias("month"),
                        to_money("data_usage_gb").alias("gb"))
-               .repartition("customer_id", "month")
-               .dropDuplicates(["customer_id", "month", "usage_id"])
                .groupBy("customer_id", "month").agg(F.sum("gb").alias("gb")))
     usage = (monthly.groupBy(F.col("customer_id").alias("__cu"))
              .agg(F.avg(F.col("gb").cast("double")).alias("avg_monthly_usage_gb")))
@@ -975,3 +1000,59 @@ def support_ticket_volume(fact_support_tickets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tickets"),
         F.count(F.when(unresolved, 1)).alias("unresolved"),
         F.countDistinct("customer_id").alias("customers"))
+
+
+def exact_medians(df: DataFrame, keys: list[str], value: str, width: float) -> DataFrame:
+    """``keys`` and the exact ``median`` of ``value`` in each group, however large.
+
+    A histogram with bins of ``width`` tells which bins hold the middle values; only the rows of
+    these are sorted.
+    """
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    binned = df.select(*keys, value, F.floor(F.col(value) / width).alias("__bin"))
+    low, high = F.floor((F.col("__total") + 1) / 2), F.floor(F.col("__total") / 2) + 1
+    bins = (binned.groupBy(*keys, "__bin").agg(F.count(F.lit(1)).alias("__n"))
+            .withColumn("__total", F.sum("__n").over(group))
+            .withColumn("__before", F.sum("__n").over(upto) - F.col("__n"))
+            .filter((F.col("__before") < high) & (F.col("__before") + F.col("__n") >= low))
+            .select(*[F.col(k).alias(f"__{k}") for k in keys], F.col("__bin").alias("__middle"), "__total", "__before"))
+    same = F.col("__bin") == F.col("__middle")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__{k}"))
+    rank = F.col("__before") + F.row_number().over(Window.partitionBy(*keys, "__bin").orderBy(value))
+    return (binned.join(bins, same).withColumn("__rank", rank).filter(F.col("__rank").between(low, high))
+            .groupBy(*keys).agg(F.avg(value).alias("median")))
+
+
+def ticket_resolution_time(fact_support_tickets: DataFrame, fact_ticket_event: DataFrame) -> DataFrame:
+    """Tickets, resolved and reopened ones, and hours to resolve per support channel and reason.
+
+    A ticket counts as resolved if its last status is; its resolution is the first event of
+    that last run of ``Resolved``.  It was reopened if another status ever followed ``Resolved``.
+    Copies of an event count once; tickets without events count as tickets only.
+    """
+    in_order = Window.partitionBy("ticket_id").orderBy("changed_at", "event_id")
+    resolved = F.coalesce(F.lower(F.trim("ticket_status")) == "resolved", F.lit(False))
+    events = (fact_ticket_event.dropDuplicates(["event_id"])
+              .select("ticket_id", "event_id", "changed_at", resolved.alias("resolved"))
+              .withColumn("before", F.lag("resolved", 1, False).over(in_order)))
+    run_start = F.when(F.col("resolved") & ~F.col("before"), F.col("changed_at"))
+    per_ticket = events.groupBy(F.col("ticket_id").alias("__tid")).agg(
+        F.max_by("resolved", F.struct("changed_at", "event_id")).alias("resolved"),
+        F.max(F.col("before") & ~F.col("resolved")).alias("reopened"),
+        (F.max(run_start) - F.min("changed_at")).alias("__time"))
+    seconds = F.col("__time").cast("interval second").cast("decimal(18,6)").cast("double")
+    tickets = fact_support_tickets.select(
+        "ticket_id", normalise_to_domain("support_channel", SUPPORT_CHANNELS).alias("support_channel"),
+        normalise_to_domain("contact_reason", CONTACT_REASONS).alias("contact_reason"))
+    t = tickets.join(per_ticket, F.col("ticket_id") == F.col("__tid"), "left").withColumn(
+        "hours", F.when(F.col("resolved"), seconds / 3600))
+    keys = ["support_channel", "contact_reason"]
+    sums = t.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("tickets"), F.count(F.when(F.col("resolved"), 1)).alias("resolved"),
+        F.count(F.when(F.col("reopened"), 1)).alias("reopened"), F.avg("hours").alias("mean_hours"))
+    medians = exact_medians(t.filter("hours is not null"), keys, "hours", width=1.0).toDF("__c", "__r", "median_hours")
+    return (sums.join(medians, F.col("support_channel").eqNullSafe(F.col("__c"))
+                      & F.col("contact_reason").eqNullSafe(F.col("__r")), "left")
+            .select(*keys, "tickets", "resolved", "reopened", "mean_hours", "median_hours"))

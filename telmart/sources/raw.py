@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telmart.sources.schemas import CREW_PAYLOADS_SCHEMA, RAW_SCHEMAS
+from telmart.sources.schemas import CREW_PAYLOADS_SCHEMA, RAW_SCHEMAS, REPORT_SCHEMAS
 
 # Name of the column that records arrival order (file, then row within it).
 ARRIVAL = "_arrival"
 
-_ALL_SCHEMAS = {**RAW_SCHEMAS, "crew_payloads": CREW_PAYLOADS_SCHEMA}
+_ALL_SCHEMAS = {**RAW_SCHEMAS, **REPORT_SCHEMAS, "crew_payloads": CREW_PAYLOADS_SCHEMA}
 
 # CSV dialect shared by the writer and the reader: RFC-4180 quoting (a quote
 # inside a field is doubled), no trimming of blanks, NULL as an empty field,

@@ -8,9 +8,9 @@ from decimal import Decimal
 
 import duckdb
 
-from telmart.sources.schemas import RAW_TABLES
+from telmart.sources.schemas import RAW_TABLES, REPORT_SCHEMAS
 
-VIEW_TABLES = (*RAW_TABLES, "crew_payloads")
+VIEW_TABLES = (*RAW_TABLES, *REPORT_SCHEMAS, "crew_payloads")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
