@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from telmart.functions.calendar import stg_date as _stg_date
 from telmart.operators import (analytics, approx, enrich, markov, marts, prediction, quality,
                                staging, subscriptions, synth, versions)
-from telmart.plans import export, generate, merge, quarantine, warehouse
+from telmart.plans import export, generate, merge, quarantine, release, warehouse
 from telmart.plans.tables import write_next
-from telmart.session import local_path, work_path
+from telmart.session import fresh_work_path, local_path, work_path
 from telmart.sources import jdbc, payloads
 from telmart.sources.raw import ARRIVAL, read_table
 from telmart.sources.schemas import RAW_TABLES
@@ -161,10 +162,29 @@ def mart_fct_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Refresh all 18 models and report their row counts."""
-    raw = {name: _raw(spark, data_dir, name) for name in (
-        "dim_customer", "dim_product", "dim_campaign", "fact_billing", "fact_movement",
-        "fact_usage", "fact_campaign_dispatch", "fact_support_tickets")}
-    return warehouse.build_warehouse(spark, raw, work_path(spark, "telmart", "warehouse"), as_of)
+    return warehouse.build_warehouse(spark, _all_raw(spark, data_dir), _warehouse_root(spark, data_dir), as_of)
+
+
+def _warehouse_root(spark: SparkSession, data_dir: str) -> str:
+    return work_path(spark, "telmart", f"warehouse-{_source_tag(data_dir)}")
+
+
+def stored_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A model as the last warehouse build of this source stored it, in this session or an earlier one."""
+    return warehouse.stored_model(spark, _warehouse_root(spark, data_dir), name)
+
+
+def release_warehouse(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF, url: str | None = None,
+                      user: str = "warehouse", password: str | None = None) -> DataFrame:
+    """Nightly run: store facts and marts, test the stored tables, publish the marts.
+
+    Without ``url`` the marts go to a new embedded database, protected by ``password`` or, if
+    there is none, by one drawn for this run.
+    """
+    login = {"user": user, "password": password or secrets.token_urlsafe(16)}
+    if url is None:
+        url = jdbc.create_protected_derby(spark, local_path(fresh_work_path(spark, "release_db")), login)
+    return release.release_warehouse(spark, _all_raw(spark, data_dir), _warehouse_root(spark, data_dir), as_of, url, login)
 
 
 # ---------------------------------------------------------------- reports

@@ -1,8 +1,9 @@
 """The warehouse build: raw tables to staging views, enriched tables and marts.
 
 Staging models and the calendar are exposed as temporary views (nothing is
-stored); the five enriched tables and four marts are written as Parquet,
-each write fully replacing the previous one.  Marts read the *stored*
+stored); the five enriched tables and four marts are stored as Parquet tables that
+any later session finds by name (:func:`stored_model`).  Each write adds a snapshot that replaces
+the previous one, while results read from that one stay readable.  Marts read the *stored*
 enriched tables, so ``int_billing`` is computed once and read twice, and each
 stored table cuts the lineage of everything built on it.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from telmart.functions.calendar import stg_date
 from telmart.operators import enrich, marts, staging
 from telmart.plans.concurrent import run_side_by_side
+from telmart.plans.tables import read_current, write_next
 
 STAGING_MODELS = ("stg_customers", "stg_products", "stg_campaigns", "stg_billing",
                   "stg_movements", "stg_usage", "stg_campaign_dispatches",
@@ -25,6 +27,7 @@ INTERMEDIATE_MODELS = ("int_billing", "int_movements", "int_usage",
                        "int_campaign_dispatches", "int_support_tickets")
 MART_MODELS = ("mart_billing_status", "mart_customers", "mart_fct_billing",
                "mart_fct_movements")
+STORED_MODELS = INTERMEDIATE_MODELS + MART_MODELS
 
 BUILD_REPORT_SCHEMA = T.StructType([
     T.StructField("model", T.StringType(), False),
@@ -40,9 +43,16 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Store a model as Parquet, replacing earlier contents, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Store a model as the next snapshot of its table and read it back."""
+    return write_next(df, path)
+
+
+def stored_model(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current contents of a stored model."""
+    found = read_current(spark, f"{out_dir.rstrip('/')}/{name}")
+    if found is None:
+        raise LookupError(f"{name} was never stored below {out_dir}")
+    return found
 
 
 def stage_all(spark: SparkSession, raw: dict[str, DataFrame],
@@ -86,24 +96,21 @@ def all_models(spark: SparkSession, raw: dict[str, DataFrame],
     models["mart_fct_movements"] = marts.mart_fct_movements(models["int_movements"])
     return models
 
-def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
-                    as_of: _dt.date | str) -> DataFrame:
-    """Refresh all 18 models from the eight raw tables.
 
-    Returns one row per model: (model, layer, row_count).  Staging models are
-    registered as temporary views; the other nine are stored under
-    ``out_dir/<model>``, replacing what an earlier run stored, so a rerun on
-    the same input leaves identical tables.
-    """
-    out_dir = out_dir.rstrip("/")
-    counts: list[tuple[str, str, int]] = []
+def register_staging(spark: SparkSession, raw: dict[str, DataFrame], as_of: _dt.date | str) -> dict[str, DataFrame]:
+    """The nine staging models as temporary views."""
+    return {name: materialize_view(df, name) for name, df in stage_all(spark, raw, as_of).items()}
+
 
-    stg = {name: materialize_view(df, name) for name, df in stage_all(spark, raw, as_of).items()}
-    staged_counts = run_side_by_side({name: stg[name].count for name in STAGING_MODELS})
-    for name in STAGING_MODELS:
-        counts.append((name, "staging", staged_counts[name]))
+def store_models(spark: SparkSession, stg: dict[str, DataFrame], out_dir: str,
+                 as_of: _dt.date | str) -> dict[str, DataFrame]:
+    """Store the five enriched tables and, from these, the four marts below ``out_dir``."""
+    def store(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return run_side_by_side({
+            name: (lambda df=df, name=name: materialize_table(df, f"{out_dir.rstrip('/')}/{name}"))
+            for name, df in models.items()})
 
-    built = {
+    stored = store({
         "int_billing": enrich.int_billing(stg["stg_billing"], stg["stg_customers"]),
         "int_movements": enrich.int_movements(stg["stg_movements"], stg["stg_customers"],
                                               stg["stg_products"], stg["stg_campaigns"]),
@@ -112,24 +119,29 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str
             stg["stg_campaign_dispatches"], stg["stg_campaigns"], stg["stg_customers"]),
         "int_support_tickets": enrich.int_support_tickets(stg["stg_support_tickets"],
                                                           stg["stg_customers"]),
-    }
-    stored = run_side_by_side({
-        name: (lambda df=df, name=name: materialize_table(df, f"{out_dir}/{name}"))
-        for name, df in built.items()})
-    for name in INTERMEDIATE_MODELS:
-        counts.append((name, "intermediate", stored[name].count()))
-
-    mart_frames = {
+    })
+    return stored | store({
         "mart_billing_status": marts.mart_billing_status(stored["int_billing"], as_of),
         "mart_customers": marts.mart_customers(stg["stg_customers"], as_of),
         "mart_fct_billing": marts.mart_fct_billing(
             enrich.with_days_to_pay(stored["int_billing"], as_of)),
         "mart_fct_movements": marts.mart_fct_movements(stored["int_movements"]),
-    }
-    stored_marts = run_side_by_side({
-        name: (lambda df=df, name=name: materialize_table(df, f"{out_dir}/{name}"))
-        for name, df in mart_frames.items()})
-    for name in MART_MODELS:
-        counts.append((name, "mart", stored_marts[name].count()))
+    })
+
+
+def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
+                    as_of: _dt.date | str) -> DataFrame:
+    """Refresh all 18 models from the eight raw tables.
 
-    return spark.createDataFrame(counts, BUILD_REPORT_SCHEMA)
+    Returns one row per model: (model, layer, row_count).  Staging models are
+    registered as temporary views; the other nine are stored under
+    ``out_dir/<model>``, replacing what an earlier run stored, so a rerun on
+    the same input leaves identical tables.
+    """
+    stg = register_staging(spark, raw, as_of)
+    counts = run_side_by_side({name: stg[name].count for name in STAGING_MODELS})
+    stored = store_models(spark, stg, out_dir, as_of)
+    counts |= run_side_by_side({name: stored[name].count for name in STORED_MODELS})
+    layers = {"staging": STAGING_MODELS, "intermediate": INTERMEDIATE_MODELS, "mart": MART_MODELS}
+    return spark.createDataFrame([(name, layer, counts[name]) for layer, names in layers.items() for name in names],
+                                 BUILD_REPORT_SCHEMA)

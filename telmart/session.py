@@ -107,9 +107,11 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
+    """A local path without its ``file:`` scheme; a path in another store is an error."""
     if path.startswith("file:"):
         path = path[len("file:"):]
         while path.startswith("//"):
             path = path[1:]
+    if "://" in path:
+        raise ValueError(f"{path} is not a local folder")
     return os.path.abspath(path)

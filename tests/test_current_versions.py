@@ -95,7 +95,7 @@ GROUP BY 1, 2, 3, 4""",
 )
 SELECT month, product_category, count(customer_id) AS customers, cast(sum(invoices) AS bigint) AS invoices,
        cast(sum(billed) AS decimal(38,2)) AS billed,
-       CASE WHEN count(customer_id) > 0 THEN cast(sum(billed) AS double) / count(customer_id) END AS arpu
+       CASE WHEN count(customer_id) > 0 THEN cast(sum(billed) FILTER (customer_id IS NOT NULL) AS double) / count(customer_id) END AS arpu
 FROM pc GROUP BY 1, 2""",
     "customer_lifetime_value": """
 , t AS (
