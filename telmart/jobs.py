@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telmart.functions.calendar import stg_date as _stg_date
 from telmart.operators import (analytics, approx, enrich, markov, marts, prediction, quality,
-                               staging, subscriptions, synth, versions)
+                               segments, staging, subscriptions, synth, versions)
 from telmart.plans import export, generate, merge, quarantine, release, warehouse
 from telmart.plans.tables import write_next
 from telmart.session import fresh_work_path, local_path, work_path
@@ -354,6 +354,11 @@ def customer_profile(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF
 
 
 
+def customer_segments(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Six segments of customers with similar payments, usage, tickets and tenure."""
+    return segments.customer_segments(customer_profile(spark, data_dir, as_of))
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Paid to date plus expected future billing at the current plan's fee, per customer."""
     return analytics.customer_lifetime_value(
