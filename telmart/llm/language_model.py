@@ -1,8 +1,9 @@
 """Document scores from a gated recurrent language model.
 
 The words of all training documents are counted first.  A small gated recurrent network then learns
-from a sample of them by truncated backpropagation.  Its softmax is factored: first the class
-of the next word, then the word within its class.  The most frequent words have classes of their own,
+from all of these documents by truncated backpropagation: in each round every task goes on from the
+same weights over its own texts, and the mean of all tasks' weights begins the next round.  The
+softmax is factored: first the class of the next word, then the word within its class.  The most frequent words have classes of their own,
 sorted by frequency; all others share one class, in which the counts give the chances.  Scoring reads
 each text in windows and carries the state from one to the next, so the result is the log
 probability of the whole text.
@@ -13,7 +14,10 @@ corpus, are joined by a hash of the word.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from collections.abc import Iterable
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +30,12 @@ from telmart.llm.text import in_pieces, stored, utf8
 FREQUENT_WORDS = 100_000
 CLASSES = CLASS_WORDS = 32
 HIDDEN = 16
-TRAIN_DOCS = 1_500
-TRAIN_ROUNDS = 3
-STREAMS, WINDOW = 64, 32
+# Rounds of training; up to WHOLE_TOKENS each of them reads all training texts.
+ROUNDS, WHOLE_TOKENS = 4, 8_000_000
+# Fewer tokens are not worth a task of their own.
+TASK_TOKENS = 250_000
+STREAMS, WINDOW, LEAST_STEPS = 512, 32, 64
+PIECE_BYTES = 2_000_000
 SCORE_WINDOW = 64
 COUNTED_WORDS = 500_000
 # A text ends with a token that no word can be.
@@ -86,97 +93,126 @@ class GatedModel:
         self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
         self.p["inputs"][:, :HIDDEN] -= 1  # remember for a while from the start
 
-    def step(self, state: np.ndarray, inputs: np.ndarray) -> tuple:
-        """New state, and what backpropagation needs."""
-        x, u = self.p["inputs"][inputs], state @ self.p["state"]
-        gates = _sigmoid(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(x[:, 2 * HIDDEN:] + reset * u[:, 2 * HIDDEN:])
-        return state + update * (new - state), (state, update, reset, new, u[:, 2 * HIDDEN:])
+    def step(self, state: np.ndarray, x: np.ndarray) -> tuple:
+        """New state, and what backpropagation needs; each text is a column, ``x`` holds its word's inputs."""
+        u = self.p["state"].T @ state
+        gates = _sigmoid(x[:2 * HIDDEN] + u[:2 * HIDDEN])
+        update, reset = gates[:HIDDEN], gates[HIDDEN:]
+        new = np.tanh(x[2 * HIDDEN:] + reset * u[2 * HIDDEN:])
+        return state + update * (new - state), (state, update, reset, new, u[2 * HIDDEN:])
 
     def outputs(self, states: np.ndarray, targets: np.ndarray, grads: dict | None = None):
         """Log chance of each target word, or of the class of rare words for targets beyond the own words.
 
-        With ``grads`` it also adds to the gradients and returns that of the states.
+        ``states`` has a column for each target.  With ``grads`` it also adds to the gradients and
+        returns that of the states.
         """
-        own = targets < CLASSES * CLASS_WORDS
-        classes = np.where(own, targets // CLASS_WORDS, CLASSES)
+        classes = np.minimum(targets // CLASS_WORDS, CLASSES).astype(np.int16)
+        order = np.argsort(classes, kind="stable")
+        classes, words, states = classes[order], targets[order] % CLASS_WORDS, states[:, order]
+        ends = np.searchsorted(classes, np.arange(CLASSES + 1))
         back = np.zeros_like(states)
 
-        def part(rows, weight, bias, chosen, grad_weight, grad_bias):
-            x = states[rows]
-            logits = x @ weight + bias
-            logits -= logits.max(1, keepdims=True)
-            chances = np.exp(logits)
-            total = chances.sum(1)
-            every = np.arange(len(x))
+        def part(columns, weight, bias, chosen, grad_weight, grad_bias):
+            x = states[:, columns]
+            logits = weight.T @ x + bias[:, None]
+            logits -= logits.max(0)
+            every = np.arange(x.shape[1])
+            logs = logits[chosen, every]
+            chances = np.exp(logits, out=logits)
+            total = chances.sum(0)
             if grads is not None:
-                error = -chances / total[:, None]
-                error[every, chosen] += 1
-                grad_weight += x.T @ error
-                grad_bias += error.sum(0)
-                back[rows] += error @ weight.T
-            return logits[every, chosen] - np.log(total)
+                chances /= -total
+                chances[chosen, every] += 1
+                grad_weight += x @ chances.T
+                grad_bias += chances.sum(1)
+                back[:, columns] += weight @ chances
+            return logs - np.log(total)
 
         g = grads or self.p
         logs = part(slice(None), self.p["class"], self.p["class_bias"], classes, g["class"], g["class_bias"])
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
         for c in range(CLASSES):
-            rows = order[ends[c]:ends[c + 1]]
-            if len(rows):
-                logs[rows] += part(rows, self.p["word"][c], self.p["word_bias"][c], targets[rows] % CLASS_WORDS, g["word"][c], g["word_bias"][c])
-        return logs, back
-
-    def fit(self, texts: list[np.ndarray], end: int, rounds: int = TRAIN_ROUNDS, rate: float = 0.01):
-        """Truncated backpropagation over parallel streams of texts, each closed by ``end``."""
-        if not texts:
-            return self
-        stream = np.concatenate(texts)
-        length = len(stream) // STREAMS
+            own = slice(ends[c], ends[c + 1])
+            if ends[c] < ends[c + 1]:
+                logs[own] += part(own, self.p["word"][c], self.p["word_bias"][c], words[own], g["word"][c], g["word_bias"][c])
+        placed = np.empty_like(logs), np.empty_like(back)
+        placed[0][order], placed[1][:, order] = logs, back
+        return placed
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def with_weights(self, weights: np.ndarray) -> GatedModel:
+        """The same network with other weights, in the order of :meth:`weights`."""
+        model, ends = copy(self), np.cumsum([v.size for v in self.p.values()])
+        model.p = {k: w.reshape(v.shape).astype(np.float32) for (k, v), w in zip(self.p.items(), np.split(weights, ends[:-1]))}
+        return model
+
+    def fit(self, pieces: Iterable[np.ndarray], end: int, before: float = 0, rate: float = 0.01) -> tuple[int, int]:
+        """Truncated backpropagation over pieces of text, in which each text is closed by ``end``.
+
+        Every token is predicted once: a piece is cut into parallel streams, each of which begins with
+        the last token of the one before.  The learning rate falls with the steps, of which
+        ``before`` came earlier.  Returns the number of tokens and steps.
+        """
         moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
-        done = 0
-        for r in range(rounds if length > 1 else 0):
-            tokens = np.roll(stream, r * 7919)[:length * STREAMS].reshape(STREAMS, length).T
-            state = np.zeros((STREAMS, HIDDEN), np.float32)
-            for start in range(0, length - 1, WINDOW):
+        learned = done = 0
+        for piece in pieces:
+            if not len(piece):
+                continue
+            learned += len(piece)
+            streams = int(np.clip(len(piece) // (WINDOW * LEAST_STEPS), 1, STREAMS))
+            tokens = np.resize(piece, -(-len(piece) // streams) * streams).reshape(streams, -1).T
+            tokens = np.concatenate([np.append(end, tokens[-1, :-1])[None], tokens])
+            state = np.zeros((HIDDEN, streams), np.float32)
+            for start in range(0, len(tokens) - 1, WINDOW):
                 window = tokens[start:start + WINDOW + 1]
-                kept, states = [], []
-                for row in window[:-1]:
-                    state = np.where((row == end)[:, None], 0, state).astype(np.float32)
-                    state, memory = self.step(state, row)
-                    kept.append(memory)
-                    states.append(state)
-                grads = {k: np.zeros_like(v) for k, v in self.p.items()}
-                _, back = self.outputs(np.concatenate(states), window[1:].ravel(), grads)
-                back = back.reshape(len(kept), STREAMS, HIDDEN)
-                later = np.zeros((STREAMS, HIDDEN), np.float32)
-                for t in range(len(kept) - 1, -1, -1):
-                    old, update, reset, new, u = kept[t]
-                    later = later + back[t]
-                    d_new = later * update * (1 - new * new)
-                    d_update = later * (new - old) * update * (1 - update)
-                    d_reset = d_new * u * reset * (1 - reset)
-                    inner = np.concatenate([d_update, d_reset, d_new * reset], 1)
-                    np.add.at(grads["inputs"], window[t], np.concatenate([d_update, d_reset, d_new], 1))
-                    grads["state"] += old.T @ inner
-                    later = np.where((window[t] == end)[:, None], 0, later * (1 - update) + inner @ self.p["state"].T)
+                grads, state = self._gradients(window, state, end)
                 done += 1
                 for k, g in grads.items():
                     g /= window[1:].size
                     first, second = moment[k]
                     first += 0.1 * (g - first)
                     second += 0.01 * (g * g - second)
-                    self.p[k] += (rate / (1 + done / 400) * (first / (1 - 0.9 ** done))
+                    self.p[k] += (rate / (1 + (before + done) / 400) * (first / (1 - 0.9 ** done))
                                   / (np.sqrt(second / (1 - 0.99 ** done)) + 1e-6)).astype(np.float32)
-        return self
+        return learned, done
+
+    def _inputs(self, words: np.ndarray) -> np.ndarray:
+        """What each row of words brings to :meth:`step`."""
+        return np.ascontiguousarray(self.p["inputs"][words].transpose(0, 2, 1))
+
+    def _gradients(self, window: np.ndarray, state: np.ndarray, end: int) -> tuple[dict, np.ndarray]:
+        """Gradients of a window of parallel streams, and the state after it."""
+        kept, states = [], []
+        inputs, goes_on = self._inputs(window[:-1]), (window != end).astype(np.float32)
+        for x, same in zip(inputs, goes_on):
+            state, memory = self.step(state * same, x)
+            kept.append(memory)
+            states.append(state)
+        grads = {k: np.zeros_like(v) for k, v in self.p.items()}
+        _, back = self.outputs(np.concatenate(states, 1), window[1:].ravel(), grads)
+        later, to_inputs = np.zeros_like(state), np.empty_like(inputs)
+        for t in range(len(kept) - 1, -1, -1):
+            old, update, reset, new, u = kept[t]
+            later = later + back[:, t * state.shape[1]:(t + 1) * state.shape[1]]
+            changed = later * update
+            d_new = changed * (1 - new * new)
+            to_inputs[t] = np.concatenate([changed * (new - old) * (1 - update), d_new * u * reset * (1 - reset), d_new])
+            inner = np.concatenate([to_inputs[t, :2 * HIDDEN], d_new * reset])
+            grads["state"] += old @ inner.T
+            later = (later - changed + self.p["state"] @ inner) * goes_on[t]
+        order = np.argsort(window[:-1].ravel().astype(np.int16), kind="stable")
+        words, starts = np.unique(window[:-1].ravel()[order], return_index=True)
+        grads["inputs"][words] = np.add.reduceat(to_inputs.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)[order], starts)
+        return grads, state
 
     def score(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """Log probability of each text of word numbers; the state goes on from window to window."""
         order = np.argsort([-len(t) for t in texts], kind="stable")
         lengths = np.array([len(texts[k]) for k in order])
         total = np.zeros(len(texts))
-        state, last = np.zeros((len(texts), HIDDEN), np.float32), np.full(len(texts), end)
+        state, last = np.zeros((HIDDEN, len(texts)), np.float32), np.full(len(texts), end)
         for start in range(0, lengths.max(initial=0), SCORE_WINDOW):
             live = int(np.searchsorted(-lengths, -start, "left"))
             size = min(SCORE_WINDOW, int(lengths[0]) - start)
@@ -184,17 +220,18 @@ class GatedModel:
             for column, k in enumerate(order[:live]):
                 piece = texts[k][start:start + size]
                 window[:len(piece), column] = piece
-            state, last = state[:live], last[:live]
+            state, last = state[:, :live], last[:live]
+            inputs = self._inputs(np.concatenate([last[None], window[:-1]]))
             states, rows = [], []
             for t in range(size):
                 n = int(np.searchsorted(-lengths, -(start + t), "left"))
-                new, _ = self.step(state[:n], last[:n])
-                state[:n], last[:n] = new, window[t, :n]
+                new, _ = self.step(state[:, :n], inputs[t, :, :n])
+                state[:, :n], last[:n] = new, window[t, :n]
                 states.append(new)
                 rows.append(np.arange(n))
             rows = np.concatenate(rows)
-            targets = np.concatenate([window[t, :len(s)] for t, s in enumerate(states)])
-            logs, _ = self.outputs(np.concatenate(states), targets)
+            targets = np.concatenate([window[t, :s.shape[1]] for t, s in enumerate(states)])
+            logs, _ = self.outputs(np.concatenate(states, 1), targets)
             total[:live] += np.bincount(rows, logs, live)
         out = np.zeros(len(texts))
         out[order] = total
@@ -241,55 +278,107 @@ def _frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
     return sorted(((bytes(r.word), r.c) for r in chosen), key=lambda x: (-x[1], x[0]))
 
 
-def score_documents(docs: DataFrame, train_docs: int = TRAIN_DOCS, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def _numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(b, np.int16).astype(np.int64) for b in batch["inputs"].to_pylist()]
+
+
+def learn(encoded: DataFrame, model: GatedModel, tokens: int, end: int) -> tuple[GatedModel, int]:
+    """The network after ``ROUNDS`` rounds over all texts of ``encoded``, and the tokens learned from.
+
+    Small collections are read whole in each round, larger ones in shares of equal size.  Only
+    weights reach the driver, as one mean for each group of tasks.
+    """
+    def mean(found: list[tuple[int, int, np.ndarray]]) -> tuple[int, int, np.ndarray]:
+        total = sum(n for n, _, _ in found)
+        return total, max(steps for _, steps, _ in found), sum(w * np.float32(n / total) for n, _, w in found)
+
+    def row(n: int, steps: int, weights: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([n]), pa.array([steps]), pa.array([weights.astype(np.float32).tobytes()], pa.binary())],
+                                          ["tokens", "steps", "weights"])
+
+    def read(n: int, steps: int, weights: bytes) -> tuple[int, int, np.ndarray]:
+        return n, steps, np.frombuffer(weights, np.float32)
+
+    def combine(batches):
+        found = [read(*r.values()) for batch in batches for r in batch.to_pylist()]
+        if found:
+            yield row(*mean(found))
+
+    schema, learned, before = "tokens long, steps long, weights binary", 0, 0
+    shares = 1 if tokens <= WHOLE_TOKENS else 2 if tokens <= 2 * WHOLE_TOKENS else ROUNDS
+    tasks = max(1, min(encoded.rdd.getNumPartitions(), tokens // shares // TASK_TOKENS))
+    for r in range(ROUNDS):
+        shared = encoded.sparkSession.sparkContext.broadcast(model)
+
+        def train(batches, shared=shared, before=before):
+            own = shared.value.with_weights(shared.value.weights())
+            n, steps = own.fit((np.concatenate(_numbers(piece)) for batch in batches if batch.num_rows for piece in in_pieces([batch], PIECE_BYTES)), end, before)
+            if n:
+                yield row(n, steps, own.weights())
+
+        share = encoded.filter(F.pmod(F.xxhash64("doc_id"), F.lit(shares)) == r % shares).select("inputs")
+        trained = share.coalesce(tasks).mapInArrow(train, schema)
+        found = [read(*x) for x in trained.repartition(math.isqrt(tasks)).mapInArrow(combine, schema).collect()]
+        if found:
+            n, steps, weights = mean(found)
+            model, learned, before = model.with_weights(weights), learned + n, before + steps
+    return model, learned
+
+
+def score_documents(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Log probabilities (base 10) of every whole text.
 
-    Counts cover all documents outside :func:`held_out_rows`; the network learns from ``train_docs`` of
-    them, drawn by hash.  Tokens are words between white space, A-Z in lower case, and one end.
-    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score`` (each token by its count
-    plus one) and ``score`` (the model's).  Null and empty texts are an end alone.  Rows that share
-    a ``doc_id`` are scored as one document of several texts; other columns are ignored.
+    Counts and network cover all documents outside :func:`held_out_rows`.  Tokens are words between
+    white space, A-Z in lower case, and one end.  Returns ``doc_id, held_out, n_tokens, n_known,
+    train_tokens, base_score`` (each token by its count plus one) and ``score`` (the model's).  Null
+    and empty texts are an end alone.  Rows that share a ``doc_id`` are scored as one document of
+    several texts; other columns are ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    training = rows.filter(~F.coalesce(held_out_rows(), F.lit(False)))
-    counts = stored(spark, _count_words(training), "word_counts")
+    held_out = F.coalesce(held_out_rows(), F.lit(False))
+    counts = stored(spark, _count_words(rows.filter(~held_out)), "word_counts")
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     frequent = _frequent(counts, frequent_words)
     ends = counts.filter(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
     frequent, end = [(END, ends)] + [x for x in frequent if x[0] != END], 0
-    numbered = Numbered(frequent)
     own = np.array([c for _, c in frequent[:CLASSES * CLASS_WORDS]], float)
     rare, rare_words = n - own.sum(), max(0, v - len(own))
+    numbering = spark.sparkContext.broadcast(Numbered(frequent))
 
-    sample = training.select("doc_id", F.xxhash64("doc_id").alias("_draw")).orderBy("_draw", "doc_id").limit(train_docs)
-    texts = training.join(F.broadcast(sample), "doc_id", "left_semi").select(F.encode("text", "utf-8")).toLocalIterator()
-    model = GatedModel(own, int(rare)).fit([numbered.read(bytes(t or b""))[1] for t, in texts], end)
-    shared = spark.sparkContext.broadcast((numbered, model))
-
-    def score(batches):
-        numbered, model = shared.value
+    def encode(batches):
+        numbered = numbering.value
         own, log_rare = CLASSES * CLASS_WORDS, np.log10(rare + rare_words + 1)
         for batch in in_pieces(batches):
             read = [numbered.read(t) for t in utf8(batch.column(1))]
-            logs = model.score([inputs for _, inputs, _ in read], end) / np.log(10)
             others = [numbers[(numbers < 0) | (numbers >= own)] for numbers, _, _ in read]
-            # Rare words have their chance within their class by count; counts of unnumbered words come by join.
-            logs += [numbered.logs[o].sum() - len(o) * log_rare for o in others]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(r[0]) for r in read], pa.int64()),
-                pa.array([len(r[0]) - len(r[2]) for r in read], pa.int64()),
-                pa.array([float(numbered.logs[r[0]].sum()) for r in read]), pa.array(logs),
+                batch.column(0), pa.array([inputs.astype(np.int16).tobytes() for _, inputs, _ in read], pa.binary()),
+                pa.array([len(r[0]) for r in read], pa.int64()), pa.array([len(r[0]) - len(r[2]) for r in read], pa.int64()),
+                pa.array([float(numbered.logs[r[0]].sum()) for r in read]),
+                # Rare words have their chance within their class by count; counts of unnumbered words come by join.
+                pa.array([float(numbered.logs[o].sum() - len(o) * log_rare) for o in others]),
                 pa.array([[xxhash.xxh64_intdigest(w, 42) - (1 << 64) * (xxhash.xxh64_intdigest(w, 42) >> 63) for w in r[2]]
-                          for r in read], pa.list_(pa.int64()))], ["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
+                          for r in read], pa.list_(pa.int64()))], ["doc_id", "inputs", "n_tokens", "n_known", "logs", "score", "rare"])
+
+    encoded = stored(spark, rows.mapInArrow(
+        encode, "doc_id long, inputs binary, n_tokens long, n_known long, logs double, score double, rare array<long>"), "encoded")
+    model, _ = learn(encoded.filter(~held_out), GatedModel(own, int(rare)), n, end)
+    network = spark.sparkContext.broadcast(model)
+
+    def score(batches):
+        for batch in in_pieces(batches, PIECE_BYTES):
+            logs = network.value.score(_numbers(batch), end) / np.log(10)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "n_tokens", "n_known", "logs")), pa.array(logs + batch["score"].to_numpy())],
+                                             ["doc_id", "n_tokens", "n_known", "logs", "score"])
 
-    read = stored(spark, rows.mapInArrow(score, "doc_id long, n_tokens long, n_known long, logs double, score double, rare array<long>"), "scored")
-    seen = read.select("doc_id", F.explode("rare").alias("hash")).join(counts.select(F.xxhash64("word").alias("hash"), "c"), "hash")
+    read = encoded.drop("rare").mapInArrow(score, "doc_id long, n_tokens long, n_known long, logs double, score double")
+    seen = encoded.select("doc_id", F.explode("rare").alias("hash")).join(counts.select(F.xxhash64("word").alias("hash"), "c"), "hash")
     found = seen.groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("c") + 1)).alias("more_logs"))
     texts = read.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "score")])
     more = F.coalesce("more_logs", F.lit(0.0))
     return texts.join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce(held_out_rows(), F.lit(False)).alias("held_out"), "n_tokens",
+        "doc_id", held_out.alias("held_out"), "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (F.col("logs") + more - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))).alias("base_score"),
         (F.col("score") + more).alias("score"))
