@@ -107,7 +107,8 @@ def usage_anomalies(fact_usage: DataFrame, min_months: int = 6, threshold: float
     other months; counted in itself, an extreme month would hide behind the
     deviation it causes.  Both follow from grouped sums (partial on every
     task).  A month is reported when its z-score exceeds ``threshold`` in
-    absolute value; customers whose other months are all equal have none.
+    absolute value.  A month that differs from otherwise equal months has a
+    deviation of 0 and a z-score of plus or minus infinity.
     """
     monthly = monthly_usage_by_customer(fact_usage).select(
         "customer_id", "month", F.col("data_gb").cast("double").alias("gb"), "data_gb")
@@ -120,9 +121,11 @@ def usage_anomalies(fact_usage: DataFrame, min_months: int = 6, threshold: float
     n, off = F.col("__months"), F.col("gb") - F.col("__mean")
     others = (F.col("__var") - off * off / (n - 1)) * n / (n - 1)
     # Usage has two decimals, so a variance this small is a rounding error.
-    j = j.filter(others > 1e-8).withColumns(
-        {"mean_gb": F.col("__mean") - off / (n - 1), "stddev_gb": F.sqrt(others)})
-    return (j.withColumn("z_score", (F.col("gb") - F.col("mean_gb")) / F.col("stddev_gb"))
+    j = j.withColumns({"mean_gb": F.col("__mean") - off / (n - 1),
+                       "stddev_gb": F.when(others > 1e-8, F.sqrt(others)).otherwise(0.0)})
+    away = F.col("gb") - F.col("mean_gb")
+    alone = F.when(F.abs(away) > 1e-4, F.signum(away) * float("inf")).otherwise(0.0)
+    return (j.withColumn("z_score", F.when(F.col("stddev_gb") > 0, away / F.col("stddev_gb")).otherwise(alone))
             .filter(F.abs(F.col("z_score")) > threshold)
             .select("customer_id", "month", "data_gb", "mean_gb", "stddev_gb", "z_score"))
 
