@@ -13,7 +13,9 @@ import hashlib
 import ipaddress
 import re
 import secrets
+import unicodedata
 from collections import Counter
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +35,7 @@ ENTITY = re.compile(
     rf"|(?<!\w)(?P<title>{'|'.join(TITLES)})(?P<dot>\.? )(?P<name>{_NAME}(?:[ -]{_NAME}){{0,2}})")
 # What every text with an entity contains; most texts don't.
 _TITLED = re.compile(rf"(?:{'|'.join(TITLES)})\.? ")
-_DIGITS = re.compile(r"[0-9][0-9.() -]{6}")
+_DIGITS = re.compile(r"\d[\d.() -]{6}")
 SCRIPTS = {"latin": ("bdfglmnrstvk", "aeio", {"m": "on", "f": "a", "": "el"}),
            "cyrillic": ("бдвглмнрстзк", "аеио", {"m": "ов", "f": "ова", "": "ко"}),
            "greek": ("βδλμνρστγκφπ", "αειο", {"m": "ος", "f": "η", "": "ι"})}
@@ -46,14 +48,23 @@ def _draw(key: bytes, *parts) -> int:
 
 
 def _permuted(symbols: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
-    """Another sequence with symbols below ``sizes``; different sequences give different ones."""
+    """Another sequence with symbols below ``sizes``; different sequences give different ones.
+
+    No sequence stays as it is: it is taken back through the keyed rounds, moved on by one and sent
+    through them again.
+    """
     if len(symbols) < 2:
-        return [(s + _draw(key, kind, n)) % n for s, n in zip(symbols, sizes)]
+        return [(s + 1 + _draw(key, kind, n) % max(1, n - 1)) % n for s, n in zip(symbols, sizes)]
     half = len(symbols) // 2
     sides, spaces = [0, 0], [1, 1]
     for k, (s, n) in enumerate(zip(symbols, sizes)):
         sides[k >= half] = sides[k >= half] * n + s
         spaces[k >= half] *= n
+    for r in reversed(range(ROUNDS)):
+        a = r % 2
+        sides[a] = (sides[a] - _draw(key, kind, sizes, r, sides[1 - a])) % spaces[a]
+    moved = int(spaces[0] == 1)
+    sides[moved] = (sides[moved] + 1) % spaces[moved]
     for r in range(ROUNDS):
         a = r % 2
         sides[a] = (sides[a] + _draw(key, kind, sizes, r, sides[1 - a])) % spaces[a]
@@ -64,15 +75,29 @@ def _permuted(symbols: list[int], sizes: list[int], key: bytes, kind: str) -> li
     return out[::-1]
 
 
+@lru_cache(maxsize=10_000)
+def _alphabet(c: str) -> str:
+    """The characters that can stand for ``c``, a digit or a letter in lower case: those of its own script."""
+    if c.isdecimal():
+        return "".join(chr(ord(c) - int(c) + d) for d in range(10))
+    if "a" <= c <= "z":
+        return "abcdefghijklmnopqrstuvwxyz"
+    script, first = unicodedata.name(c, "").split(" ")[0], max(128, ord(c) & ~255)
+    near = map(chr, range(first, (ord(c) | 255) + 1))
+    return "".join(x for x in near if x == c or x.isalnum() and not x.isdecimal() and x.upper().lower() == x
+                   and unicodedata.name(x, "").split(" ")[0] == script)
+
+
 def _same_format(value: str, key: bytes, kind: str, digits: int = 0) -> str:
-    """Letters for letters and digits for digits; with ``digits``, only that many at the end change."""
-    places = [k for k, c in enumerate(value) if c.isascii() and c.isalnum()]
+    """Letters for letters and digits for digits of the same script; with ``digits``, only that many at the end change."""
+    places = [k for k, c in enumerate(value) if c.isalnum()]
     places = places[-digits:] if digits else places
-    low = [value[k].lower() for k in places]
-    new = _permuted([int(c) if c.isdigit() else ord(c) - 97 for c in low], [10 if c.isdigit() else 26 for c in low], key, kind)
+    low = [c.lower() if len(c.lower()) == 1 else c for c in (value[k] for k in places)]
+    alphabets = [_alphabet(c) for c in low]
+    new = _permuted([a.index(c) for a, c in zip(alphabets, low)], [len(a) for a in alphabets], key, kind)
     out = list(value)
-    for k, c, n in zip(places, low, new):
-        out[k] = str(n) if c.isdigit() else chr(97 + n).upper() if value[k].isupper() else chr(97 + n)
+    for k, a, n in zip(places, alphabets, new):
+        out[k] = a[n].upper() if value[k].isupper() else a[n]
     return "".join(out)
 
 
@@ -86,12 +111,12 @@ def _card(value: str, key: bytes) -> str:
     """A valid number stays valid, an invalid one as far off as it was."""
     new = _same_format(value[:-1], key, "card")
     front, old = (re.sub(r"\D", "", v) for v in (new, value[:-1]))
-    return new + str((_check_digit(front) + int(value[-1]) - _check_digit(old)) % 10)
+    return new + _alphabet(value[-1])[(_check_digit(front) + int(value[-1]) - _check_digit(old)) % 10]
 
 
 def _ip(value: str, key: bytes) -> str:
     octets = [int(o) for o in value.split(".")]
-    return value if max(octets) > 255 else str(ipaddress.IPv4Address(bytes(_permuted(octets, [256] * 4, key, "ip"))))
+    return _same_format(value, key, "ip") if max(octets) > 255 else str(ipaddress.IPv4Address(bytes(_permuted(octets, [256] * 4, key, "ip"))))
 
 
 def _name(name: str, gender: str, key: bytes, attempt: int) -> str:
