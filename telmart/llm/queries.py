@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telmart.llm import chat_format, decontaminate, language_model, mixing, near_dup, quality, secret_scan, surrogates, token_counts, toxicity
+from telmart.llm import (chat_format, decontaminate, divergence, fingerprints, language_model, mixing, near_dup, quality,
+                         secret_scan, surrogates, token_counts, toxicity)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -61,3 +62,13 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with surrogates for its personal data."""
     return surrogates.replace_personal_data(read(spark, data_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and the component of documents with similar ones."""
+    return fingerprints.similar_fingerprints(read(spark, data_dir, "documents"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the vocabularies of the sources differ, by language."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
