@@ -48,7 +48,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
                with_arrival: bool = False) -> DataFrame:
     """Read a raw table from Parquet with its declared schema.
 
-    With ``with_arrival`` an ``_arrival`` struct (file path, row index in the
+    With ``with_arrival`` an ``_arrival`` struct (file, row index in the
     file) is added: ordering by it gives the order in which rows were landed,
     which decides which of several versions of a record is the latest.
     """
@@ -60,10 +60,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def arrival_order() -> Column:
-    """Landing order of a Parquet row: its file by part number, then its position in the file."""
-    part = F.regexp_extract("_metadata.file_path", r"part-(\d+)[^/]*$", 1).try_cast("long")
-    return F.struct(F.coalesce(part, F.lit(-1)).alias("part"), F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.row_index").alias("row"))
+    """Landing order of a Parquet row: its file, then its position in the file.
+
+    Part numbers have at least five digits, so a longer number is a later file; among numbers of one
+    length the path decides.  No pattern runs per row.
+    """
+    name = F.col("_metadata.file_name")
+    digits = F.when(name.startswith("part-"), F.length(F.substring_index(name, "-", 2))).otherwise(0)
+    return F.struct(digits.alias("digits"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
 def read_tables(spark: SparkSession, data_dir: str,
