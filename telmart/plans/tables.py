@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path for it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -26,13 +27,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (any Hadoop-supported file system)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers of the complete snapshots under ``root``, ascending."""
-    fs, hpath = _fs(spark, root)
+    fs, hpath = file_system(spark, root)
     if not fs.exists(hpath):
         return []
     versions = []

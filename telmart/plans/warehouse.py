@@ -2,10 +2,11 @@
 
 Staging models and the calendar are exposed as temporary views (nothing is
 stored); the five enriched tables and four marts are stored as Parquet tables that
-any later session finds by name (:func:`stored_model`).  Each write adds a snapshot that replaces
-the previous one, while results read from that one stay readable.  Marts read the *stored*
-enriched tables, so ``int_billing`` is computed once and read twice, and each
-stored table cuts the lineage of everything built on it.
+any later session finds by name (:func:`stored_model`).
+
+Facts are stored by month, and a build writes only the months whose raw files have changed since the last
+one (:mod:`telmart.plans.monthly`).  Marts read the *stored* enriched tables.  The billing-status mart reads
+stored sums by day, so a build for another day reads no invoice.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telmart.functions.calendar import stg_date
 from telmart.operators import enrich, marts, staging
 from telmart.plans.concurrent import run_side_by_side
+from telmart.plans.monthly import month_number, read_list, read_months, refresh_from_files, refresh_months
 from telmart.plans.tables import read_current, write_next
 
 STAGING_MODELS = ("stg_customers", "stg_products", "stg_campaigns", "stg_billing",
@@ -28,6 +31,18 @@ INTERMEDIATE_MODELS = ("int_billing", "int_movements", "int_usage",
 MART_MODELS = ("mart_billing_status", "mart_customers", "mart_fct_billing",
                "mart_fct_movements")
 STORED_MODELS = INTERMEDIATE_MODELS + MART_MODELS
+# Sums of invoices by day, from which the billing-status mart is made.
+DAY_SUMS = "billing_day_sums"
+
+# Raw table, its date key, the enriched table's date and the raw tables looked up.
+ENRICHED_FROM = {
+    "int_billing": ("fact_billing", "due_date_id", "due_date_id", ("dim_customer",)),
+    "int_movements": ("fact_movement", "date_id", "date_id", ("dim_customer", "dim_product", "dim_campaign")),
+    "int_usage": ("fact_usage", "date_ref_id", "date_ref_id", ("dim_product",)),
+    "int_campaign_dispatches": ("fact_campaign_dispatch", "date_id", "date_id", ("dim_campaign", "dim_customer")),
+    "int_support_tickets": ("fact_support_tickets", "open_date_id", "open_date_id", ("dim_customer",)),
+}
+MONTHLY_MODELS = (*ENRICHED_FROM, DAY_SUMS, "mart_fct_billing", "mart_fct_movements")
 
 BUILD_REPORT_SCHEMA = T.StructType([
     T.StructField("model", T.StringType(), False),
@@ -49,7 +64,8 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
 
 def stored_model(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The current contents of a stored model."""
-    found = read_current(spark, f"{out_dir.rstrip('/')}/{name}")
+    path = f"{out_dir.rstrip('/')}/{name}"
+    found = read_months(spark, path) if name in MONTHLY_MODELS else read_current(spark, path)
     if found is None:
         raise LookupError(f"{name} was never stored below {out_dir}")
     return found
@@ -71,6 +87,18 @@ def stage_all(spark: SparkSession, raw: dict[str, DataFrame],
     }
 
 
+def enriched(stg: dict[str, DataFrame], name: str) -> DataFrame:
+    """An enriched table from the staging models."""
+    if name == "int_billing":
+        return enrich.int_billing(stg["stg_billing"], stg["stg_customers"])
+    if name == "int_movements":
+        return enrich.int_movements(stg["stg_movements"], stg["stg_customers"], stg["stg_products"], stg["stg_campaigns"])
+    if name == "int_usage":
+        return enrich.int_usage(stg["stg_usage"], stg["stg_products"])
+    if name == "int_campaign_dispatches":
+        return enrich.int_campaign_dispatches(stg["stg_campaign_dispatches"], stg["stg_campaigns"], stg["stg_customers"])
+    return enrich.int_support_tickets(stg["stg_support_tickets"], stg["stg_customers"])
+
 
 def all_models(spark: SparkSession, raw: dict[str, DataFrame],
                as_of: _dt.date | str) -> dict[str, DataFrame]:
@@ -81,14 +109,7 @@ def all_models(spark: SparkSession, raw: dict[str, DataFrame],
     """
     models = dict(raw)
     models.update(stage_all(spark, raw, as_of))
-    models["int_billing"] = enrich.int_billing(models["stg_billing"], models["stg_customers"])
-    models["int_movements"] = enrich.int_movements(models["stg_movements"], models["stg_customers"],
-                                                   models["stg_products"], models["stg_campaigns"])
-    models["int_usage"] = enrich.int_usage(models["stg_usage"], models["stg_products"])
-    models["int_campaign_dispatches"] = enrich.int_campaign_dispatches(
-        models["stg_campaign_dispatches"], models["stg_campaigns"], models["stg_customers"])
-    models["int_support_tickets"] = enrich.int_support_tickets(models["stg_support_tickets"],
-                                                               models["stg_customers"])
+    models.update({name: enriched(models, name) for name in INTERMEDIATE_MODELS})
     models["mart_billing_status"] = marts.mart_billing_status(models["int_billing"], as_of)
     models["mart_customers"] = marts.mart_customers(models["stg_customers"], as_of)
     models["mart_fct_billing"] = marts.mart_fct_billing(
@@ -102,31 +123,58 @@ def register_staging(spark: SparkSession, raw: dict[str, DataFrame], as_of: _dt.
     return {name: materialize_view(df, name) for name, df in stage_all(spark, raw, as_of).items()}
 
 
-def store_models(spark: SparkSession, stg: dict[str, DataFrame], out_dir: str,
-                 as_of: _dt.date | str) -> dict[str, DataFrame]:
-    """Store the five enriched tables and, from these, the four marts below ``out_dir``."""
-    def store(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        return run_side_by_side({
-            name: (lambda df=df, name=name: materialize_table(df, f"{out_dir.rstrip('/')}/{name}"))
-            for name, df in models.items()})
-
-    stored = store({
-        "int_billing": enrich.int_billing(stg["stg_billing"], stg["stg_customers"]),
-        "int_movements": enrich.int_movements(stg["stg_movements"], stg["stg_customers"],
-                                              stg["stg_products"], stg["stg_campaigns"]),
-        "int_usage": enrich.int_usage(stg["stg_usage"], stg["stg_products"]),
-        "int_campaign_dispatches": enrich.int_campaign_dispatches(
-            stg["stg_campaign_dispatches"], stg["stg_campaigns"], stg["stg_customers"]),
-        "int_support_tickets": enrich.int_support_tickets(stg["stg_support_tickets"],
-                                                          stg["stg_customers"]),
-    })
-    return stored | store({
-        "mart_billing_status": marts.mart_billing_status(stored["int_billing"], as_of),
-        "mart_customers": marts.mart_customers(stg["stg_customers"], as_of),
-        "mart_fct_billing": marts.mart_fct_billing(
-            enrich.with_days_to_pay(stored["int_billing"], as_of)),
-        "mart_fct_movements": marts.mart_fct_movements(stored["int_movements"]),
+def _refresh_enriched(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, as_of, name: str) -> set[str]:
+    table, key, day, lookups = ENRICHED_FROM[name]
+
+    def build(rows: DataFrame) -> DataFrame:
+        return enriched(stage_all(spark, {**raw, table: rows}, as_of), name)
+
+    return refresh_from_files(spark, f"{out_dir}/{name}", raw[table], key, [raw[t] for t in lookups], build, day)
+
+
+def _refresh_derived(spark: SparkSession, out_dir: str, name: str, parent: str, build, day: str,
+                     also: dict[str, str] | None = None) -> set[str]:
+    """Refresh the months of ``name`` whose month of ``parent`` was written anew, or whose mark in ``also`` differs."""
+    folders = read_list(spark, f"{out_dir}/{parent}").folders
+    marks = {m: f"{folder} {(also or {}).get(m, '')}" for m, folder in folders.items()}
+    return refresh_months(spark, f"{out_dir}/{name}", marks, lambda months: build(read_months(spark, f"{out_dir}/{parent}", months)),
+                          month_number(F.col(day)))
+
+
+def _billing_marts(spark: SparkSession, out_dir: str, as_of) -> dict[str, set[str]]:
+    """Refresh the sums by day, then both marts made of invoices."""
+    done = {DAY_SUMS: _refresh_derived(spark, out_dir, DAY_SUMS, "int_billing", marts.billing_day_sums, "due_date_id")}
+    sums = read_months(spark, f"{out_dir}/{DAY_SUMS}")
+    # Days to pay count days before as_of only: months with later ones depend on it.
+    later = sums.groupBy(month_number(F.col("due_date_id")).alias("m")).agg(F.max(F.greatest("due_date_id", "payment_date_id")).alias("day"))
+    open_months = {str(r.m): str(as_of) for r in later.filter(F.col("day") >= F.lit(str(as_of)).cast("date")).collect()}
+    done["mart_fct_billing"] = _refresh_derived(
+        spark, out_dir, "mart_fct_billing", "int_billing",
+        lambda rows: marts.mart_fct_billing(enrich.with_days_to_pay(rows, as_of)), "due_date_id", open_months)
+    materialize_table(marts.billing_status_on(sums, as_of), f"{out_dir}/mart_billing_status")
+    return done
+
+
+def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, as_of: _dt.date | str) -> dict[str, set[str]]:
+    """Bring all stored models below ``out_dir`` up to date with the raw tables.
+
+    Returns the months that were written for each model stored by month.
+    """
+    out_dir = out_dir.rstrip("/")
+    done = run_side_by_side({name: lambda name=name: _refresh_enriched(spark, raw, out_dir, as_of, name) for name in INTERMEDIATE_MODELS})
+    others = run_side_by_side({
+        "billing": lambda: _billing_marts(spark, out_dir, as_of),
+        "movements": lambda: {"mart_fct_movements": _refresh_derived(
+            spark, out_dir, "mart_fct_movements", "int_movements", marts.mart_fct_movements, "date_id")},
+        "customers": lambda: materialize_table(
+            marts.mart_customers(staging.stg_customers(raw["dim_customer"]), as_of), f"{out_dir}/mart_customers"),
     })
+    return done | others["billing"] | others["movements"]
+
+
+def billing_status_as_of(spark: SparkSession, out_dir: str, as_of: _dt.date | str) -> DataFrame:
+    """The billing-status mart as of any day, from the stored sums; no invoice is read."""
+    return marts.billing_status_on(stored_model(spark, out_dir, DAY_SUMS), as_of)
 
 
 def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
@@ -134,14 +182,13 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str
     """Refresh all 18 models from the eight raw tables.
 
     Returns one row per model: (model, layer, row_count).  Staging models are
-    registered as temporary views; the other nine are stored under
-    ``out_dir/<model>``, replacing what an earlier run stored, so a rerun on
-    the same input leaves identical tables.
+    registered as temporary views; the other nine are stored under ``out_dir/<model>``.  Only months whose
+    raw files have changed since the last build are written; the tables equal those of a full build.
     """
     stg = register_staging(spark, raw, as_of)
     counts = run_side_by_side({name: stg[name].count for name in STAGING_MODELS})
-    stored = store_models(spark, stg, out_dir, as_of)
-    counts |= run_side_by_side({name: stored[name].count for name in STORED_MODELS})
+    refresh_models(spark, raw, out_dir, as_of)
+    counts |= run_side_by_side({name: stored_model(spark, out_dir, name).count for name in STORED_MODELS})
     layers = {"staging": STAGING_MODELS, "intermediate": INTERMEDIATE_MODELS, "mart": MART_MODELS}
     return spark.createDataFrame([(name, layer, counts[name]) for layer, names in layers.items() for name in names],
                                  BUILD_REPORT_SCHEMA)
