@@ -22,6 +22,7 @@ from telmart.functions.calendar import stg_date as _stg_date
 from telmart.operators import (analytics, approx, enrich, markov, marts, prediction, quality,
                                segments, staging, subscriptions, synth, versions)
 from telmart.plans import export, generate, merge, quarantine, release, warehouse
+from telmart.plans import selection as selection_plan
 from telmart.plans.tables import write_next
 from telmart.session import fresh_work_path, local_path, work_path
 from telmart.sources import jdbc, payloads
@@ -165,6 +166,14 @@ def build_warehouse(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF)
     return warehouse.build_warehouse(spark, _all_raw(spark, data_dir), _warehouse_root(spark, data_dir), as_of)
 
 
+def run_selected_models(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF,
+                        selection: str = "+mart_billing_status int_movements+", out_dir: str | None = None,
+                        build: bool = True, test: bool = True) -> DataFrame:
+    """Build and test chosen models with everything they need; the rest of the warehouse stays as it is."""
+    return selection_plan.run_selected_models(spark, _all_raw(spark, data_dir), out_dir or _warehouse_root(spark, data_dir),
+                                              as_of, selection, build, test)
+
+
 def _warehouse_root(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "telmart", f"warehouse-{_source_tag(data_dir)}")
 

@@ -12,6 +12,7 @@ stored sums by day, so a build for another day reads no invoice.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ INTERMEDIATE_MODELS = ("int_billing", "int_movements", "int_usage",
 MART_MODELS = ("mart_billing_status", "mart_customers", "mart_fct_billing",
                "mart_fct_movements")
 STORED_MODELS = INTERMEDIATE_MODELS + MART_MODELS
+LAYERS = {"staging": STAGING_MODELS, "intermediate": INTERMEDIATE_MODELS, "mart": MART_MODELS}
 # Sums of invoices by day, from which the billing-status mart is made.
 DAY_SUMS = "billing_day_sums"
 
@@ -141,35 +143,57 @@ def _refresh_derived(spark: SparkSession, out_dir: str, name: str, parent: str,
                           month_number(F.col(day)))
 
 
-def _billing_marts(spark: SparkSession, out_dir: str, as_of) -> dict[str, set[str]]:
-    """Refresh the sums by day, then both marts made of invoices."""
+def _billing_marts(spark: SparkSession, out_dir: str, as_of, chosen: set[str]) -> dict[str, set[str]]:
+    """Refresh the sums by day, then the chosen marts made of invoices."""
     done = {DAY_SUMS: _refresh_derived(spark, out_dir, DAY_SUMS, "int_billing", marts.billing_day_sums, "due_date_id")}
     sums = read_months(spark, f"{out_dir}/{DAY_SUMS}")
-    # Days to pay count days before as_of only: months with later ones depend on it.
-    later = sums.groupBy(month_number(F.col("due_date_id")).alias("m")).agg(F.max(F.greatest("due_date_id", "payment_date_id")).alias("day"))
-    open_months = {str(r.m): str(as_of) for r in later.filter(F.col("day") >= F.lit(str(as_of)).cast("date")).collect()}
-    done["mart_fct_billing"] = _refresh_derived(
-        spark, out_dir, "mart_fct_billing", "int_billing",
-        lambda rows: marts.mart_fct_billing(enrich.with_days_to_pay(rows, as_of)), "due_date_id", open_months)
-    materialize_table(marts.billing_status_on(sums, as_of), f"{out_dir}/mart_billing_status")
+    if "mart_fct_billing" in chosen:
+        # Days to pay count days before as_of only: months with later ones depend on it.
+        later = sums.groupBy(month_number(F.col("due_date_id")).alias("m")).agg(
+            F.max(F.greatest("due_date_id", "payment_date_id")).alias("day"))
+        open_months = {str(r.m): str(as_of) for r in later.filter(F.col("day") >= F.lit(str(as_of)).cast("date")).collect()}
+        done["mart_fct_billing"] = _refresh_derived(
+            spark, out_dir, "mart_fct_billing", "int_billing",
+            lambda rows: marts.mart_fct_billing(enrich.with_days_to_pay(rows, as_of)), "due_date_id", open_months)
+    if "mart_billing_status" in chosen:
+        materialize_table(marts.billing_status_on(sums, as_of), f"{out_dir}/mart_billing_status")
     return done
 
 
-def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, as_of: _dt.date | str) -> dict[str, set[str]]:
-    """Bring all stored models below ``out_dir`` up to date with the raw tables.
+def _store_alone(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, as_of, name: str) -> dict[str, set[str]]:
+    """Store a mart from the raw tables, without the stored tables that it is otherwise made of."""
+    mart, path = all_models(spark, raw, as_of)[name], f"{out_dir}/{name}"
+    if name not in MONTHLY_MODELS:
+        materialize_table(mart, path)
+        return {}
+    month = month_number(F.col("due_date_id" if name == "mart_fct_billing" else "date_id"))
+    present = mart.select(month.alias("m")).distinct().collect()
+    return {name: refresh_months(spark, path, {str(r.m): uuid.uuid4().hex for r in present}, lambda _: mart, month)}
 
-    Returns the months that were written for each model stored by month.
+
+def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, as_of: _dt.date | str,
+                   chosen: set[str] | None = None) -> dict[str, set[str]]:
+    """Bring the stored models below ``out_dir`` up to date with the raw tables: all, or the ``chosen`` ones.
+
+    Models that aren't chosen keep their contents, also where a chosen mart is made of them.  Returns
+    the months that were written for each model stored by month.
     """
-    out_dir = out_dir.rstrip("/")
-    done = run_side_by_side({name: lambda name=name: _refresh_enriched(spark, raw, out_dir, as_of, name) for name in INTERMEDIATE_MODELS})
-    others = run_side_by_side({
-        "billing": lambda: _billing_marts(spark, out_dir, as_of),
-        "movements": lambda: {"mart_fct_movements": _refresh_derived(
-            spark, out_dir, "mart_fct_movements", "int_movements", marts.mart_fct_movements, "date_id")},
-        "customers": lambda: materialize_table(
-            marts.mart_customers(staging.stg_customers(raw["dim_customer"]), as_of), f"{out_dir}/mart_customers"),
-    })
-    return done | others["billing"] | others["movements"]
+    out_dir, chosen = out_dir.rstrip("/"), set(STORED_MODELS if chosen is None else chosen)
+    done = run_side_by_side({name: lambda name=name: _refresh_enriched(spark, raw, out_dir, as_of, name)
+                             for name in INTERMEDIATE_MODELS if name in chosen})
+    work = {}
+    if "int_billing" in chosen:
+        work["billing"] = lambda: _billing_marts(spark, out_dir, as_of, chosen)
+    if {"int_movements", "mart_fct_movements"} <= chosen:
+        work["movements"] = lambda: {"mart_fct_movements": _refresh_derived(
+            spark, out_dir, "mart_fct_movements", "int_movements", marts.mart_fct_movements, "date_id")}
+    for name, parent in (("mart_billing_status", "int_billing"), ("mart_fct_billing", "int_billing"),
+                         ("mart_fct_movements", "int_movements"), ("mart_customers", "stored customers")):
+        if name in chosen and parent not in chosen:
+            work[name] = lambda name=name: _store_alone(spark, raw, out_dir, as_of, name)
+    for written in run_side_by_side(work).values():
+        done |= written
+    return done
 
 
 def billing_status_as_of(spark: SparkSession, out_dir: str, as_of: _dt.date | str) -> DataFrame:
@@ -189,6 +213,5 @@ def build_warehouse(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str
     counts = run_side_by_side({name: stg[name].count for name in STAGING_MODELS})
     refresh_models(spark, raw, out_dir, as_of)
     counts |= run_side_by_side({name: stored_model(spark, out_dir, name).count for name in STORED_MODELS})
-    layers = {"staging": STAGING_MODELS, "intermediate": INTERMEDIATE_MODELS, "mart": MART_MODELS}
-    return spark.createDataFrame([(name, layer, counts[name]) for layer, names in layers.items() for name in names],
+    return spark.createDataFrame([(name, layer, counts[name]) for layer, names in LAYERS.items() for name in names],
                                  BUILD_REPORT_SCHEMA)
