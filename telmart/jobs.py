@@ -19,8 +19,9 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from telmart.functions.calendar import stg_date as _stg_date
-from telmart.operators import (analytics, approx, enrich, markov, marts, prediction, quality,
+from telmart.operators import (analytics, approx, enrich, history, markov, marts, prediction, quality,
                                segments, staging, subscriptions, synth, versions)
+from telmart.plans import history as history_plan
 from telmart.plans import export, generate, merge, quarantine, release, warehouse
 from telmart.plans import selection as selection_plan
 from telmart.plans.tables import write_next
@@ -403,6 +404,18 @@ def cross_sell_offers(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_O
                                            _raw(spark, data_dir, "dim_product"), as_of)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity periods of customer master data, merged into the stored history of this source."""
+    return history_plan.merge_customer_changes(
+        spark, work_path(spark, "telmart", f"customer_history-{_source_tag(data_dir)}"), _raw(spark, data_dir, "dim_customer_change"))
+
+
+def payment_switch_effect(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Invoices paid on time before and after customers switched their payment method."""
+    current = current_invoices(spark, data_dir, ("customer_id", "due_date_id", "payment_date_id", "invoice_status"))
+    return history.payment_switch_effect(customer_history(spark, data_dir), current, as_of)
+
+
 # ---------------------------------------------------------------- data quality
 
 def _all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -47,13 +47,16 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 CREW_PAYLOADS_SCHEMA = _schema(
     ("payload_id", _L), ("fetched_at", T.TimestampNTZType()), ("body", _S))
 
-# Plan contracts and status changes of tickets, read by reports only.
+# Plan contracts, status changes of tickets and the change feed of customers, read by reports only.
 REPORT_SCHEMAS: dict[str, T.StructType] = {
     "fact_subscription": _schema(
         ("subscription_id", _L), ("customer_id", _L), ("product_id", _L), ("start_date_id", _I),
         ("end_date_id", _I)),
     "fact_ticket_event": _schema(
         ("event_id", _L), ("ticket_id", _L), ("changed_at", T.TimestampNTZType()), ("ticket_status", _S)),
+    "dim_customer_change": _schema(
+        ("change_id", _L), ("customer_id", _L), ("change_date_id", _I), ("city", _S), ("state", _S),
+        ("payment_method", _S), ("credit_score", _I)),
 }
 
 # The eight tables of the warehouse, in build order.
