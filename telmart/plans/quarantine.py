@@ -1,6 +1,6 @@
 """Split raw invoices into a clean table and a quarantine table with reasons.
 
-Both tables are written (each replacing its earlier contents), then the row
+Both tables are written as snapshots (results of an earlier run stay readable), then the row
 counts are validated: clean plus quarantined must equal the input.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telmart.operators.quality import classify_invoice_rules
+from telmart.plans.tables import write_next
 from telmart.session import materialised
 
 
@@ -24,16 +25,11 @@ def quarantine_invoices(fact_billing: DataFrame, dim_customer: DataFrame,
     The rule evaluation is checkpointed so that both outputs come from one
     evaluation of the joins.
     """
-    spark = fact_billing.sparkSession
     classified = classify_invoice_rules(fact_billing, dim_customer)
     classified = materialised(classified)
     columns = fact_billing.columns
-    classified.filter(F.col("reason").isNull()).select(*columns) \
-        .write.mode("overwrite").parquet(clean_path)
-    classified.filter(F.col("reason").isNotNull()) \
-        .write.mode("overwrite").parquet(quarantine_path)
-    clean = spark.read.parquet(clean_path)
-    quarantined = spark.read.parquet(quarantine_path)
+    clean = write_next(classified.filter(F.col("reason").isNull()).select(*columns), clean_path)
+    quarantined = write_next(classified.filter(F.col("reason").isNotNull()), quarantine_path)
     n_in, n_clean, n_bad = fact_billing.count(), clean.count(), quarantined.count()
     if n_clean + n_bad != n_in:
         raise QuarantineCountMismatch(

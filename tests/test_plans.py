@@ -54,6 +54,8 @@ def test_quarantine_counts_and_tables(spark, data_root, scratch):
     clean, bad = quarantine_invoices(billing, read_table(spark, data_dir, "dim_customer"),
                                      f"{scratch}/clean", f"{scratch}/bad")
     assert clean.count() + bad.count() == billing.count()
+    again, _ = quarantine_invoices(billing.limit(10), read_table(spark, data_dir, "dim_customer"), f"{scratch}/clean", f"{scratch}/bad")
+    assert again.count() <= 10 and clean.count() + bad.count() == billing.count()  # the first result stays readable
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"missing_customer", "unknown_customer", "negative_amount", "repeated_invoice_id"}
     assert "repeated_invoice_id" in reasons and "missing_customer" in reasons
