@@ -4,7 +4,10 @@ Three patterns find assigned passwords and keys, access key ids and long hexadec
 battery looks at every other long string of key characters: keys are drawn at random, while
 names and identifiers follow a language.  A string must look evenly spread over the alphabet of the
 encoding it seems to use (chi-squared).  Then repeated characters, runs of one kind of character
-and the serial correlation of vowels are each compared with ordinary text of the same length.
+and the serial correlation of vowels are each compared with ordinary text of the same length.  What
+a run is depends on the encoding: strings of letters in one case have runs of vowels and of
+consonants, all others have runs of digits, small and capital letters.  Digits alone show neither runs
+nor vowels, so only their repetitions count.
 The strings that stand out are kept under a false-discovery rate, for short, middle and long
 strings separately, because a longer string gives stronger evidence.
 """
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,30 +34,54 @@ PATTERNS = {
 }
 MIN_VALUE = 6
 # Size of an encoding's alphabet, and the strings that fit it; the first that fits counts.
-ENCODINGS = ((10, "^[0-9]+$"), (16, "^([0-9a-f]+|[0-9A-F]+)$"), (32, "^([A-Z2-7]+|[a-z2-7]+)=*$"),
+DIGITS, ONE_CASE = "^[0-9]+$", "^([A-Z]+|[a-z]+)$"
+ENCODINGS = ((10, DIGITS), (26, ONE_CASE), (16, "^([0-9a-f]+|[0-9A-F]+)$"), (32, "^([A-Z2-7]+|[a-z2-7]+)=*$"),
              (36, "^([A-Z0-9]+|[a-z0-9]+)$"), (64, "^"))
 LENGTH_CLASSES = (32, 64)
 # Ordinary text: chance that two characters are equal, and that three are; how often the kind of
-# character changes from one to the next; correlation of neighbouring vowels.
-EQUAL_TWO, EQUAL_THREE, CHANGES, VOWELS_TURN = 0.07, 0.0068, 0.08, -0.35
+# character changes from one to the next; how often vowels and consonants do; correlation of
+# neighbouring vowels.
+EQUAL_TWO, EQUAL_THREE, CHANGES, VOWEL_CHANGES, VOWELS_TURN = 0.07, 0.0068, 0.08, 0.62, -0.35
+KIND_CHANGE = "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
+VOWEL_CHANGE = "(?i)(?<=[aeiou])(?=[b-z&&[^eiou]])|(?<=[b-z&&[^eiou]])(?=[aeiou])"
+SCAN_BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often and in whatever loop it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _scan(items: Column, start: Column, state: str, step: Callable[[Column, Column], Column]) -> Column:
+    """The states, of type ``state``, after each item of a fold.
+
+    An array is copied whenever it grows, so the states are gathered in blocks.
+    """
+    def block(done: Column, part: Column) -> Column:
+        states = F.aggregate(part, F.array(done["last"]), lambda seen, item: F.concat(seen, F.array(step(F.element_at(seen, -1), item))))
+        return _with(states, lambda seen: F.struct(F.element_at(seen, -1).alias("last"), F.concat(
+            done["blocks"], F.array(F.slice(seen, 2, SCAN_BLOCK))).alias("blocks")))
+
+    none = F.array().cast(f"array<array<{state}>>")
+    return _with(items, lambda every: F.aggregate(
+        F.transform(F.sequence(F.lit(0), F.floor(F.size(every) / SCAN_BLOCK).cast("int")), lambda k: F.slice(every, k * SCAN_BLOCK + 1, SCAN_BLOCK)),
+        F.struct(start.cast(state).alias("last"), none.alias("blocks")), block, lambda done: F.flatten(done["blocks"])))
 
 
 def _matches(text: Column, kind: str) -> Column:
     """Array of ``start, end, value`` for the leftmost non-overlapping matches of one kind."""
     pattern = PATTERNS[kind]
+    span = "struct<start:int,end:int,value:string>"
     between = F.split(text, pattern, -1)
     whole, value = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, 1))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def add(found: Column, match: Column) -> Column:
-        start = found["at"] + F.length(match["0"])
-        end = start + F.length(match["1"])
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), match["2"].alias("value")))).alias("spans"))
+    def following(last: Column, match: Column) -> Column:
+        start = last["end"] + F.length(match["0"])
+        return F.struct(start.alias("start"), (start + F.length(match["1"])).alias("end"), match["2"].alias("value"))
 
-    steps = F.arrays_zip(F.slice(between, F.lit(1), F.size(whole)).alias("0"), whole.alias("1"), value.alias("2"))
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda found: found["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    steps = _with(whole, lambda found: F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("0"), found.alias("1"), value.alias("2")))
+    spans = _scan(steps, F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value")), span, following)
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{span}>"))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -74,13 +102,18 @@ def _battery(value: Column) -> Column:
     pairs = n * (n - 1)
     spread = (4 * pairs * (n - 2) * (EQUAL_THREE - EQUAL_TWO ** 2) + 2 * pairs * (EQUAL_TWO - EQUAL_TWO ** 2)) / (pairs * pairs)
     equal = (EQUAL_TWO - (squares - n) / pairs) / F.sqrt(spread)
-    changes = F.regexp_count(value, F.lit("(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"))
-    runs = (changes - (n - 1) * CHANGES) / F.sqrt((n - 1) * CHANGES * (1 - CHANGES))
+
+    def runs(change: str, usual: float) -> Column:
+        return (F.regexp_count(value, F.lit(change)) - (n - 1) * usual) / F.sqrt((n - 1) * usual * (1 - usual))
+
     vowels = F.regexp_count(value, F.lit("[AEIOUaeiou]")) / n
     both = F.regexp_count(value, F.lit("(?=[AEIOUaeiou]{2})")) / (n - 1)
     turn = F.when(vowels * (1 - vowels) > 0, (both - vowels * vowels) / (vowels * (1 - vowels))).otherwise(0.0)
     serial = (turn - VOWELS_TURN) * F.sqrt(n)
-    return F.struct(n.alias("length"), even.alias("even"), _upper_tail((equal + runs + serial) / math.sqrt(3)).alias("chance"))
+    together = F.when(value.rlike(DIGITS), equal).when(
+        value.rlike(ONE_CASE), (equal - runs(VOWEL_CHANGE, VOWEL_CHANGES) + serial / 2) / 1.5).otherwise(
+        (equal + runs(KIND_CHANGE, CHANGES) + serial) / math.sqrt(3))
+    return F.struct(n.alias("length"), even.alias("even"), _upper_tail(together).alias("chance"))
 
 
 def _length_class(length: Column) -> Column:
@@ -119,15 +152,20 @@ def _all_spans(docs: DataFrame, rate: float) -> Column:
     text, cuts = F.coalesce("text", F.lit("")), _cut_offs(docs, rate)
     kinds = {kind: _matches(text, kind) for kind in KINDS}
     kinds["assign"] = F.filter(kinds["assign"], lambda s: F.length(s["value"]) >= MIN_VALUE)
-    ranked = {kind: _ranked(spans, rank) for rank, (kind, spans) in enumerate(kinds.items())}
-    base = F.concat(*[ranked[kind] for kind in KINDS[:3]])
+    ordered = F.array_sort(F.concat(*[_ranked(spans, rank) for rank, spans in enumerate(kinds.values())]))
+    random = KINDS.index("random")
+
+    def secret(value: Column) -> Column:
+        return _with(_battery(value), lambda tested: tested["even"] & (
+            tested["chance"] <= F.element_at(cuts, _length_class(tested["length"]) + 1)))
 
-    def secret(span: Column) -> Column:
-        tested = _battery(span["value"])
-        return tested["even"] & (tested["chance"] <= F.element_at(cuts, _length_class(tested["length"]) + 1)) & ~F.exists(
-            base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    def chosen(every: Column) -> Column:
+        """Pattern matches, and random strings that none of them touches: neither an earlier one nor the next."""
+        covered = _scan(every, F.lit(0), "int", lambda end, s: F.when(s["rank"] < random, F.greatest(end, s["end"])).otherwise(end))
+        return _with(covered, lambda ends: F.filter(every, lambda s, k: F.when(s["rank"] < random, True).when(
+            (F.get(ends, k) > s["start"]) | F.coalesce(F.get(every, k + 1)["start"] < s["end"], F.lit(False)), False).otherwise(secret(s["value"]))))
 
-    return F.array_sort(F.concat(base, F.filter(ranked["random"], secret)))
+    return _with(ordered, chosen)
 
 
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
