@@ -19,8 +19,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from telmart.functions.calendar import stg_date as _stg_date
-from telmart.operators import (analytics, approx, enrich, history, markov, marts, prediction, quality,
-                               segments, staging, subscriptions, synth, versions)
+from telmart.operators import (analytics, approx, churn_training, enrich, history, invoicing, markov, marts,
+                               prediction, quality, restatements, segments, staging, subscriptions, synth, versions)
 from telmart.plans import history as history_plan
 from telmart.plans import export, generate, merge, quarantine, release, warehouse
 from telmart.plans import selection as selection_plan
@@ -416,6 +416,25 @@ def payment_switch_effect(spark: SparkSession, data_dir: str, as_of: _dt.date =
     return history.payment_switch_effect(customer_history(spark, data_dir), current, as_of)
 
 
+def receivables_restatements(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Closing receivables of each month as known then and at the end of every later month."""
+    return restatements.receivables_restatements(_raw(spark, data_dir, "fact_invoice_version"), as_of)
+
+
+def invoice_run(spark: SparkSession, data_dir: str, month: _dt.date = _dt.date(2026, 6, 1),
+                due: _dt.date = _dt.date(2026, 7, 15)) -> DataFrame:
+    """The month's invoices for all plans held, stored; a rerun replaces them."""
+    invoices = invoicing.invoice_run(*(_raw(spark, data_dir, t) for t in ("fact_subscription", "dim_product", "fact_billing")), month, due)
+    return _stored(invoices, f"invoices-{month:%Y-%m}", data_dir)
+
+
+def churn_training_set(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """What was known of each customer at the start of every quarter, and whether they cancelled in it."""
+    current = current_invoices(spark, data_dir, ("customer_id", "due_date_id", "payment_date_id", "total_amount", "paid_amount"))
+    tables = (_raw(spark, data_dir, t) for t in ("fact_usage", "fact_support_tickets", "fact_movement"))
+    return churn_training.churn_training_set(_raw(spark, data_dir, "dim_customer"), customer_history(spark, data_dir), *tables, current, as_of)
+
+
 # ---------------------------------------------------------------- data quality
 
 def _all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

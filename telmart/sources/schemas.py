@@ -57,6 +57,9 @@ REPORT_SCHEMAS: dict[str, T.StructType] = {
     "dim_customer_change": _schema(
         ("change_id", _L), ("customer_id", _L), ("change_date_id", _I), ("city", _S), ("state", _S),
         ("payment_method", _S), ("credit_score", _I)),
+    "fact_invoice_version": _schema(
+        ("load_seq", _L), ("load_date_id", _I), ("invoice_id", _L), ("customer_id", _L), ("due_date_id", _I),
+        ("payment_date_id", _I), ("total_amount", _D), ("paid_amount", _D), ("invoice_status", _S)),
 }
 
 # The eight tables of the warehouse, in build order.
