@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telmart.functions.calendar import stg_date as _stg_date
 from telmart.operators import (analytics, approx, churn_training, enrich, history, invoicing, markov, marts,
-                               prediction, quality, restatements, segments, staging, subscriptions, synth, versions)
+                               persons, prediction, quality, restatements, segments, staging, subscriptions, synth, versions)
 from telmart.plans import history as history_plan
 from telmart.plans import export, generate, merge, quarantine, release, warehouse
 from telmart.plans import selection as selection_plan
@@ -435,6 +435,11 @@ def churn_training_set(spark: SparkSession, data_dir: str, as_of: _dt.date = AS_
     return churn_training.churn_training_set(_raw(spark, data_dir, "dim_customer"), customer_history(spark, data_dir), *tables, current, as_of)
 
 
+def person_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts belong to the same person."""
+    return persons.person_accounts(_raw(spark, data_dir, "dim_customer"))
+
+
 # ---------------------------------------------------------------- data quality
 
 def _all_raw(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
