@@ -1,8 +1,8 @@
 """Document scores from a gated recurrent language model.
 
 The words of all training documents are counted first.  A small gated recurrent network then learns
-from all of these documents by truncated backpropagation: in each round every task goes on from the
-same weights over its own texts, and the mean of all tasks' weights begins the next round.  The
+from each of these documents once by truncated backpropagation: in each round every task goes on from the
+same weights over its own share of the texts, and the mean of all tasks' weights begins the next round.  The
 softmax is factored: first the class of the next word, then the word within its class.  The most frequent words have classes of their own,
 sorted by frequency; all others share one class, in which the counts give the chances.  Scoring reads
 each text in windows and carries the state from one to the next, so the result is the log
@@ -30,8 +30,8 @@ from telmart.llm.text import in_pieces, stored, utf8
 FREQUENT_WORDS = 100_000
 CLASSES = CLASS_WORDS = 32
 HIDDEN = 16
-# Rounds of training; up to WHOLE_TOKENS each of them reads all training texts.
-ROUNDS, WHOLE_TOKENS = 4, 8_000_000
+# Rounds of training; each reads its own share of the training texts.
+ROUNDS = 4
 # Fewer tokens are not worth a task of their own.
 TASK_TOKENS = 250_000
 STREAMS, WINDOW, LEAST_STEPS = 512, 32, 64
@@ -283,10 +283,9 @@ def _numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def learn(encoded: DataFrame, model: GatedModel, tokens: int, end: int) -> tuple[GatedModel, int]:
-    """The network after ``ROUNDS`` rounds over all texts of ``encoded``, and the tokens learned from.
+    """The network after learning once from each text of ``encoded``, in ``ROUNDS`` shares, and the tokens learned from.
 
-    Small collections are read whole in each round, larger ones in shares of equal size.  Only
-    weights reach the driver, as one mean for each group of tasks.
+    Only weights reach the driver, as one mean for each group of tasks.
     """
     def mean(found: list[tuple[int, int, np.ndarray]]) -> tuple[int, int, np.ndarray]:
         total = sum(n for n, _, _ in found)
@@ -305,8 +304,7 @@ def learn(encoded: DataFrame, model: GatedModel, tokens: int, end: int) -> tuple
             yield row(*mean(found))
 
     schema, learned, before = "tokens long, steps long, weights binary", 0, 0
-    shares = 1 if tokens <= WHOLE_TOKENS else 2 if tokens <= 2 * WHOLE_TOKENS else ROUNDS
-    tasks = max(1, min(encoded.rdd.getNumPartitions(), tokens // shares // TASK_TOKENS))
+    tasks = max(1, min(encoded.rdd.getNumPartitions(), tokens // ROUNDS // TASK_TOKENS))
     for r in range(ROUNDS):
         shared = encoded.sparkSession.sparkContext.broadcast(model)
 
@@ -316,7 +314,7 @@ def learn(encoded: DataFrame, model: GatedModel, tokens: int, end: int) -> tuple
             if n:
                 yield row(n, steps, own.weights())
 
-        share = encoded.filter(F.pmod(F.xxhash64("doc_id"), F.lit(shares)) == r % shares).select("inputs")
+        share = encoded.filter(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == r).select("inputs")
         trained = share.coalesce(tasks).mapInArrow(train, schema)
         found = [read(*x) for x in trained.repartition(math.isqrt(tasks)).mapInArrow(combine, schema).collect()]
         if found:
