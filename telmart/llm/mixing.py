@@ -106,10 +106,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, slopes: t
     part, so each source gives its target to the word.  Null texts and texts without words have
     size 0 and are never placed; null ids and null sources count like any other; equal
     rows are told apart by nothing and share a place in the order.  Reruns give the same result.
+    Rows are range-partitioned and sorted by their first position; those never placed come last, by id.
     """
     sizes = stored(docs.sparkSession, _sized(docs).drop("row"), "sizes")  # the texts are read once
-    return _placed(sizes, sizes, weights, slopes, max_repeats).select(
+    mixed = _placed(sizes, sizes, weights, slopes, max_repeats).select(
         "doc_id", "source", "size", "source_size", "target", "taken", "placed")
+    order = [F.try_element_at("placed", F.lit(1))["position"].asc_nulls_last(), F.col("doc_id").asc_nulls_last()]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def training_order(docs: DataFrame, **options) -> DataFrame:
