@@ -148,13 +148,38 @@ def _second_search(stars: DataFrame, sizes: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("members", "value"))).alias("lists"))
     rarest = rarest.withColumn("shared", F.col("lists.value")).filter(F.size("shared") >= need).withColumn(
         "value", F.explode(F.slice("shared", F.lit(1), F.size("shared") - need + 1))).drop("lists")
-    x, y = rarest.filter("not linked").alias("x"), rarest.alias("y")
+    # Members that links join already need not meet.  So every long list is first compared with one
+    # open member of its own, again and again while that links many; few pairs are left to meet then.
+    spark, many = stars.sparkSession, True
+    links = stars.join(open_, "b").filter("linked").select("a", "b")
+    lists = stored(spark, rarest.withColumn("group", F.when(F.col("linked"), F.col("b")).otherwise(F.col("a"))), "difference_lists")
+    while True:
+        mixed = lists.groupBy("b", "value").agg(
+            F.count("*").alias("members"), F.max(~F.col("linked")).alias("open"), F.min("group").alias("low"), F.max("group").alias("high"),
+            F.min(F.when(~F.col("linked"), F.struct("d", "a")))["a"].alias("centre")).filter("open and low < high")
+        lists = lists.join(mixed.select("b", "value", "members", "centre"), ["b", "value"])
+        long = lists.filter(F.col("members") > LONG_LIST)
+        in_long = long.count() if many else 0
+        if not in_long:
+            return links.union(_met(lists.filter("not linked"), lists))
+        near = stored(spark, _met(long.filter("a = centre"), long), "near_links")
+        many = 100 * near.count() > in_long
+        links = stored(spark, links.union(near), "found_links")
+        groups = components(links).toDF("a", "_group")
+        # A centre has met its whole list.
+        lists = lists.filter((F.col("members") <= LONG_LIST) | (F.col("a") != F.col("centre"))).drop("members", "centre", "group")
+        lists = stored(spark, lists.join(groups, "a", "left").withColumn("group", F.coalesce("_group", "a")).drop("_group"), "open_lists")
+
+
+def _met(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Similar pairs ``a, b`` of members of one list that aren't in the same group yet."""
+    x, y = x.alias("x"), y.alias("y")
 
     def close(both: Column) -> Column:
         """Whether the two are similar if they share ``both`` of their differences from the centre."""
         return 9 * (F.col("x.d") + F.col("y.d") - 2 * both) <= F.col("x.n") + F.col("y.n")
 
-    met = x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.a") != F.col("y.a"))
+    met = x.join(y, (F.col("x.b") == F.col("y.b")) & (F.col("x.value") == F.col("y.value")) & (F.col("x.group") != F.col("y.group"))
                  & close(F.least(F.size("x.shared"), F.size("y.shared"))) & close(F.size(F.array_intersect("x.shared", "y.shared"))))
     return met.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
 
