@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telmart.functions.columns import has_active_window, key_to_date, window_end
-from telmart.operators.joins import sized_broadcast
+from telmart.operators.joins import hashed_when_large, sized_broadcast
 from telmart.sources.schemas import PRIMARY_KEYS, REFERENCES, REQUIRED_COLUMNS
 
 
@@ -290,6 +290,7 @@ def facts_outside_active_window(dim_customer: DataFrame, fact_billing: DataFrame
         F.col("customer_id").alias("__cid"), "signup_date",
         window_end("cancellation_date", as_of).alias("__end"),
         has_active_window("signup_date", "cancellation_date", as_of).alias("__active"))
+    windows = hashed_when_large(windows)
     j = events.join(windows, events["customer_id"] == windows["__cid"], "inner")
     inside = (F.col("__active") & (F.col("event_date") >= F.col("signup_date"))
               & (F.col("event_date") <= F.col("__end")))
