@@ -245,8 +245,7 @@ def orphan_references(raw: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for (parent, field), refs in by_parent.items():
         keys = raw[parent].select(F.col(field).cast("bigint").alias("__pk"))
-        if parent != "dim_customer":
-            keys = sized_broadcast(keys)
+        keys = hashed_when_large(keys) if parent == "dim_customer" else sized_broadcast(keys)
         stacked = _union(refs)
         parts.append(stacked.join(keys, stacked["missing_key"] == keys["__pk"], "left_anti"))
     return _union(parts)

@@ -14,7 +14,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["invoice_payment_status", "facts_outside_active_window"])
+@pytest.mark.parametrize("name", ["invoice_payment_status", "facts_outside_active_window", "orphan_references"])
 def test_facts_meet_large_customer_tables_unsorted(spark, odd_dir, monkeypatch, name):
     expected = Counter(getattr(jobs, name)(spark, odd_dir).collect())
     monkeypatch.setattr(joins, "HASHED_ABOVE_ROWS", 0)
