@@ -21,3 +21,13 @@ def test_facts_meet_large_customer_tables_unsorted(spark, odd_dir, monkeypatch,
     found = getattr(jobs, name)(spark, odd_dir)
     assert "ShuffledHashJoin" in _plan(found) and "SortMergeJoin" not in _plan(found)
     assert Counter(found.collect()) == expected
+
+
+@pytest.mark.parametrize("name, key", [("merge_invoice_versions", "invoice_id")])
+def test_large_tables_are_dealt_into_parts_of_bounded_size(spark, odd_dir, monkeypatch, name, key):
+    expected = Counter(getattr(jobs, name)(spark, odd_dir).collect())
+    dealt, frame = [], type(spark.range(0))
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(frame, "repartition", lambda df, n, *keys, plain=frame.repartition: dealt.append((n, df.count(), keys)) or plain(df, n, *keys))
+    assert Counter(getattr(jobs, name)(spark, odd_dir).collect()) == expected
+    assert any(keys == (key,) and rows <= 1000 * n for n, rows, keys in dealt)
