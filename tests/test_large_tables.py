@@ -23,7 +23,7 @@ def test_facts_meet_large_customer_tables_unsorted(spark, odd_dir, monkeypatch,
     assert Counter(found.collect()) == expected
 
 
-@pytest.mark.parametrize("name, key", [("merge_invoice_versions", "invoice_id")])
+@pytest.mark.parametrize("name, key", [("merge_invoice_versions", "invoice_id"), ("usage_by_category_month", "usage_id")])
 def test_large_tables_are_dealt_into_parts_of_bounded_size(spark, odd_dir, monkeypatch, name, key):
     expected = Counter(getattr(jobs, name)(spark, odd_dir).collect())
     dealt, frame = [], type(spark.range(0))
