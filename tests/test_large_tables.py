@@ -2,12 +2,40 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 
 from telmart import jobs
 from telmart.operators import joins
+from telmart.sources.schemas import RAW_SCHEMAS
+
+ROWS = {"dim_customer": 40, "dim_product": 6, "dim_campaign": 3}
+
+
+def _value(column: str, kind: str, i: int):
+    if kind == "date":
+        return None if column == "cancellation_date" and i % 3 else dt.date(2023 + i % 2, 1 + i % 12, 1)
+    if column.endswith("date_id") or column == "date_ref_id":
+        return 20240001 + 100 * (1 + i % 12) + i % 28
+    if column == "customer_id":
+        return None if i % 50 == 7 else i % 44
+    if column.endswith("product_id"):
+        return i % 7
+    return {"string": f"{column} {i % 4}", "boolean": i % 2 == 0, "double": i % 90 + 0.25}.get(kind, i % 5)
+
+
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory) -> str:
+    """Small raw tables with repeated invoices and usage records, and customers that are missing or unknown."""
+    folder = str(tmp_path_factory.mktemp("raw"))
+    for table, schema in RAW_SCHEMAS.items():
+        n = ROWS.get(table, 300)
+        rows = [(i, *(_value(f.name, f.dataType.simpleString(), i) for f in schema.fields[1:])) for i in range(n)]
+        copies = rows[:20] if table in ("fact_billing", "fact_usage") else []
+        spark.createDataFrame(rows + copies, schema).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+    return folder
 
 
 def _plan(df) -> str:
@@ -15,19 +43,22 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["invoice_payment_status", "facts_outside_active_window", "orphan_references"])
-def test_facts_meet_large_customer_tables_unsorted(spark, odd_dir, monkeypatch, name):
-    expected = Counter(getattr(jobs, name)(spark, odd_dir).collect())
+def test_facts_meet_large_customer_tables_unsorted(spark, data_dir, monkeypatch, name):
+    expected = Counter(getattr(jobs, name)(spark, data_dir).collect())
+    assert expected
     monkeypatch.setattr(joins, "HASHED_ABOVE_ROWS", 0)
-    found = getattr(jobs, name)(spark, odd_dir)
+    found = getattr(jobs, name)(spark, data_dir)
     assert "ShuffledHashJoin" in _plan(found) and "SortMergeJoin" not in _plan(found)
     assert Counter(found.collect()) == expected
 
 
-@pytest.mark.parametrize("name, key", [("merge_invoice_versions", "invoice_id"), ("usage_by_category_month", "usage_id")])
-def test_large_tables_are_dealt_into_parts_of_bounded_size(spark, odd_dir, monkeypatch, name, key):
-    expected = Counter(getattr(jobs, name)(spark, odd_dir).collect())
+@pytest.mark.parametrize("name, key", [("merge_invoice_versions", "invoice_id"), ("usage_by_category_month", "usage_id"),
+                                       ("arpu_by_category_month", "customer_id")])
+def test_large_tables_are_dealt_into_parts_of_bounded_size(spark, data_dir, monkeypatch, name, key):
+    expected = Counter(getattr(jobs, name)(spark, data_dir).collect())
+    assert expected
     dealt, frame = [], type(spark.range(0))
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
     monkeypatch.setattr(frame, "repartition", lambda df, n, *keys, plain=frame.repartition: dealt.append((n, df.count(), keys)) or plain(df, n, *keys))
-    assert Counter(getattr(jobs, name)(spark, odd_dir).collect()) == expected
-    assert any(keys == (key,) and rows <= 1000 * n for n, rows, keys in dealt)
+    assert Counter(getattr(jobs, name)(spark, data_dir).collect()) == expected
+    assert any(keys == (key,) and rows <= 100 * n for n, rows, keys in dealt)
