@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from telmart.plans import export
 from telmart.session import fresh_work_path
 from telmart.sources.raw import arrival_order, read_raw_csv, write_raw_csv
 from telmart.sources.schemas import RAW_SCHEMAS
@@ -37,3 +40,15 @@ def test_later_part_numbers_arrive_later(spark):
         files.rename(old, fs.Path(f"{path}/part-{part}.parquet"))
     rows = spark.read.parquet(f"{path}/part-*.parquet").orderBy(arrival_order()).collect()
     assert [r.part for r in rows] == [99999, 100000]
+
+
+def test_only_changed_parts_are_compared_row_by_row(spark, monkeypatch):
+    rows = [(i % 900, None if i % 7 else i, f"name {i % 900}") for i in range(1000)]
+    changed = [(0, None, "name 0"), (0, None, "name 0"), (5, 5, None), *rows[3:]]
+    a, b = (spark.createDataFrame(x, "k long, n long, name string") for x in (rows, changed))
+    compared = []
+    monkeypatch.setattr(export, "multiset_difference", lambda x, y, plain=export.multiset_difference: compared.append(x.count()) or plain(x, y))
+    assert export.rows_changed(a, a.repartition(5)) == (1000, 1000, 0) and not compared
+    expected = sum((Counter(rows) - Counter(changed)).values()) + sum((Counter(changed) - Counter(rows)).values())
+    assert export.rows_changed(a, b) == (1000, 1000, expected) and expected > 0
+    assert len(compared) == 1 and compared[0] < 50
