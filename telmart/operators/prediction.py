@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telmart.functions.columns import as_date_literal, key_to_date
+from telmart.operators.joins import dealt_by_key
 from telmart.session import materialised
 
 CUSTOMER_CATEGORIES = ("marital_status", "income_bracket", "payment_method", "acquisition_channel",
@@ -68,11 +69,12 @@ def _pipeline(numeric: list[str], categorical: list[str], label: str) -> Pipelin
 
 
 def _fit_and_score(rows: DataFrame, id_col: str, label: str, numeric: list[str],
-                   categorical: list[str], out_col: str) -> DataFrame:
+                   categorical: list[str], out_col: str, size: int) -> DataFrame:
     # The feature table is read several times (indexing, fitting, scoring):
     # materialise it once in the session's checkpoint folder so the joins and
-    # aggregates behind it run once.
-    rows = materialised(rows)
+    # aggregates behind it run once.  Every pass of the fit reads a part whole, as
+    # vectors, so a table of about ``size`` rows is dealt into parts of bounded size.
+    rows = materialised(dealt_by_key(rows, id_col, size))
     model = _pipeline(numeric, categorical, label).fit(rows.filter(~in_hold_out(id_col)))
     scored = model.transform(rows)
     return scored.select(id_col, vector_to_array(F.col("__prob"))[1].cast("double").alias(out_col))
@@ -91,7 +93,7 @@ def churn_prediction(dim_customer: DataFrame, as_of: _dt.date | str) -> DataFram
     rows = feats.join(labels, feats["customer_id"] == labels["__cid"]).drop("__cid")
     numeric = ["credit_score", "score_missing", "age_years", "tenure_days", "signup_year", "signup_month"]
     return _fit_and_score(rows, "customer_id", "label", numeric, list(CUSTOMER_CATEGORIES),
-                          "churn_probability")
+                          "churn_probability", dim_customer.count())
 
 
 def unpaid_label() -> Column:
@@ -100,8 +102,11 @@ def unpaid_label() -> Column:
 
 
 def late_payment_prediction(current: DataFrame, dim_customer: DataFrame,
-                            as_of: _dt.date | str) -> DataFrame:
-    """Probability that each invoice due before ``as_of`` remains unpaid."""
+                            as_of: _dt.date | str, size: int = 0) -> DataFrame:
+    """Probability that each invoice due before ``as_of`` remains unpaid.
+
+    ``size`` tells about how many invoices there are, so that a large table is dealt into parts of bounded size.
+    """
     today = as_date_literal(as_of)
     due = key_to_date("due_date_id")
     inv = (current.filter(F.col("invoice_status").isNotNull() & (due < today))
@@ -120,4 +125,4 @@ def late_payment_prediction(current: DataFrame, dim_customer: DataFrame,
     for c in numeric:
         rows = rows.withColumn(c, F.coalesce(F.col(c), F.lit(-1.0)))
     return _fit_and_score(rows, "invoice_id", "label", numeric,
-                          [f"c_{c}" for c in CUSTOMER_CATEGORIES], "unpaid_probability")
+                          [f"c_{c}" for c in CUSTOMER_CATEGORIES], "unpaid_probability", size)

@@ -6,9 +6,10 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from telmart import jobs
-from telmart.operators import joins
+from telmart.operators import joins, prediction
 from telmart.sources.schemas import RAW_SCHEMAS
 
 ROWS = {"dim_customer": 40, "dim_product": 6, "dim_campaign": 3}
@@ -62,3 +63,13 @@ def test_large_tables_are_dealt_into_parts_of_bounded_size(spark, data_dir, monk
     monkeypatch.setattr(frame, "repartition", lambda df, n, *keys, plain=frame.repartition: dealt.append((n, df.count(), keys)) or plain(df, n, *keys))
     assert Counter(getattr(jobs, name)(spark, data_dir).collect()) == expected
     assert any(keys == (key,) and rows <= 100 * n for n, rows, keys in dealt)
+
+
+@pytest.mark.parametrize("name, key", [("late_payment_prediction", "invoice_id"), ("churn_prediction", "customer_id")])
+def test_models_are_fitted_over_parts_of_bounded_size(spark, data_dir, monkeypatch, name, key):
+    kept = []
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(prediction, "materialised", lambda df, plain=prediction.materialised: kept.append(plain(df)) or kept[-1])
+    assert getattr(jobs, name)(spark, data_dir).count() == kept[0].count() > 0
+    parts = [r["count"] for r in kept[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(parts) > 1 and max(parts) <= 40
