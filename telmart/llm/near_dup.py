@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telmart.llm.text import in_pieces, stored, utf8
@@ -162,7 +162,7 @@ def _second_search(stars: DataFrame, sizes: DataFrame) -> DataFrame:
         in_long = long.count() if many else 0
         if not in_long:
             return links.union(_met(lists.filter("not linked"), lists))
-        near = stored(spark, _met(long.filter("a = centre"), long), "near_links")
+        near = stored(spark, _met(long, long.filter("a = centre")), "near_links")
         many = 100 * near.count() > in_long
         links = stored(spark, links.union(near), "found_links")
         groups = components(links).toDF("a", "_group")
@@ -184,12 +184,23 @@ def _met(x: DataFrame, y: DataFrame) -> DataFrame:
     return met.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct()
 
 
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join the same nodes as ``links``, without the many ways round in a large group.
+
+    Each ``a`` keeps the link to its lowest neighbour, which its other neighbours are linked to instead.
+    Members of a large group share their neighbours, so nearly all of those links are the same.
+    """
+    lowest = links.toDF("a", "b").withColumn("low", F.min("b").over(Window.partitionBy("a")))
+    return lowest.select("a", "low").union(lowest.filter("b != low").select("b", "low")).toDF("a", "b").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``: the smallest node it reaches.
 
     Each round takes the smallest component next to a node and then that component's own.
     """
     spark = links.sparkSession
+    links = stored(spark, fewer_links(links), "fewer_links")
     both = stored(spark, links.union(links.select("b", "a")).toDF("node", "next").distinct(), "links")
     found = stored(spark, both.groupBy("node").agg(F.least("node", F.min("next")).alias("component")), "components")
     while True:
