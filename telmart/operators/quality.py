@@ -90,6 +90,8 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
     (with NULL failures) when the table or a named column does not exist; a
     broken check never stops the others.
 
+    A uniqueness check groups the rows by its column, so it also counts the NULLs of that column
+    for a not_null check: the table and the joins behind it are computed once for both.
     Offending keys of every uniqueness and relationship check (the latter
     with the number of child rows per key, counted before the anti join) are
     tagged with the check's number and stacked, so one final aggregate
@@ -103,6 +105,10 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
     counted: list[DataFrame] = []
     row_level: dict[str, list[tuple[int, Check]]] = {}
     declared = []
+    numbers = {(ck.table, ck.column, ck.test): idx for idx, ck in enumerate(suite)}
+    # The not_null check that a uniqueness check answers, too.
+    nulls_of = {idx: numbers[(table, column, "not_null")] for (table, column, test), idx in numbers.items()
+                if test == "unique" and (table, column, "not_null") in numbers}
 
     def exists(table: str | None, column: str | None) -> bool:
         return table in tables and column in tables[table].columns
@@ -114,11 +120,12 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
         declared.append((idx, ck.table, ck.column, ck.test, ok))
         if not ok:
             continue
+        if idx in nulls_of.values():
+            continue
         if ck.test in ("not_null", "expression_is_true"):
             row_level.setdefault(ck.table, []).append((idx, ck))
         elif ck.test == "unique":
-            dup = check_unique(tables[ck.table].select(ck.column), ck.column)
-            offenders.append(dup.select(F.lit(idx).alias("__check"), F.lit(1).cast("bigint").alias("__rows")))
+            offenders.append(_repeated_or_null(tables[ck.table], ck.column, idx, nulls_of.get(idx)))
         else:
             offenders.append(_orphan_row_counts(tables[ck.table], ck.column,
                                                 tables[ck.parent], ck.parent_column)
@@ -138,6 +145,15 @@ def run_checks(tables: dict[str, DataFrame], suite: list[Check]) -> DataFrame:
                          status.alias("status"))
 
 
+def _repeated_or_null(df: DataFrame, column: str, unique: int, not_null: int | None) -> DataFrame:
+    """``(__check, __rows)``: 1 for each repeated value, and the rows without one for the check ``not_null``."""
+    per_value = df.groupBy(F.col(column).alias("__key")).agg(F.count(F.lit(1)).alias("__rows"))
+    missing = F.col("__key").isNull()
+    broken = ~missing & (F.col("__rows") > 1) if not_null is None else missing | (F.col("__rows") > 1)
+    return per_value.filter(broken).select(F.when(missing, F.lit(not_null)).otherwise(F.lit(unique)).cast("int").alias("__check"),
+                                           F.when(missing, F.col("__rows")).otherwise(F.lit(1)).cast("bigint").alias("__rows"))
+
+
 def _orphan_row_counts(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """``(key, __rows)`` for every non-NULL child key without a parent, with its row count.
 

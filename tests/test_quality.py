@@ -77,3 +77,13 @@ def test_run_data_tests_on_odd_tables(spark, data_root):
     unknown_new = moves.filter("new_product_id IS NOT NULL").join(plans, "new_product_id", "left_anti").count()
     assert rows[("stg_movements", "new_product_id", "relationships")].failures == unknown_new > 0
     assert all(r.status in ("pass", "fail") for r in rows.values())
+
+
+def test_null_keys_are_counted_with_the_repeated_ones(spark):
+    table = spark.createDataFrame([(k,) for k in (1, 1, 1, 2, 3, 3, None, None, None, None)], "k long")
+    suite = [Check("t", "k", "unique"), Check("t", "k", "not_null"), Check("u", "k", "unique"), Check("v", "k", "not_null")]
+    report = run_checks({"t": table, "u": table, "v": table}, suite)
+    assert sorted((r.table_name, r.test, r.failures) for r in report.collect()) == [
+        ("t", "not_null", 4), ("t", "unique", 2), ("u", "unique", 2), ("v", "not_null", 4)]
+    both = run_checks({"t": table}, suite[:2])._jdf.queryExecution().analyzed().toString()
+    assert both.count("LogicalRDD [k") == 1
