@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from telmart import jobs
+from telmart.operators import segments
 from telmart.operators.segments import FEATURES, customer_segments, profile_features
 
 
@@ -20,8 +23,7 @@ def _plain_kmeans(x: np.ndarray, seed: int) -> float:
     return _cost(x, near)
 
 
-def test_segments_are_compact_and_repeatable(spark, data_root):
-    profile = jobs.customer_profile(spark, f"{data_root}/sf0.01").cache()
+def check_compact_and_repeatable(profile):
     got = {r.customer_id: r.segment for r in customer_segments(profile).collect()}
     assert got == {r.customer_id: r.segment for r in customer_segments(profile).collect()}
     rows = profile_features(profile).collect()
@@ -33,6 +35,27 @@ def test_segments_are_compact_and_repeatable(spark, data_root):
     assert paid == sorted(paid, reverse=True)
 
 
+def test_segments_are_compact_and_repeatable(spark, data_root):
+    check_compact_and_repeatable(jobs.customer_profile(spark, f"{data_root}/sf0.01").cache())
+
+
+def test_runs_over_many_customers_read_them_summed_up(spark, data_root, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(segments, "MOST_POINTS", 100)
+    monkeypatch.setattr(segments, "KMeans", lambda **settings: fitted.append(Recorded(**settings)) or fitted[-1])
+    profile = jobs.customer_profile(spark, f"{data_root}/sf0.01").cache()
+    check_compact_and_repeatable(profile)
+    assert all(run.weight == profile.count() and run.points < profile.count() for run in fitted)
+
+
+class Recorded(KMeans):
+    """K-means that remembers how many points it read and what they weigh."""
+
+    def fit(self, vectors):
+        self.points, self.weight = vectors.agg(F.count("*"), F.sum("weight")).first()
+        return super().fit(vectors)
+
+
 def test_few_profiles_are_segments_of_their_own(spark):
     schema = "customer_id long, total_paid decimal(38,2), avg_monthly_usage_gb double, support_tickets long, days_as_customer int"
     profile = spark.createDataFrame([(1, None, None, 0, 5), (2, None, 0.0, 0, 5), (3, None, 7.0, 0, 5)], schema)
