@@ -78,7 +78,7 @@ def run_selected_models(spark: SparkSession, raw: dict[str, DataFrame], out_dir:
     suite = [c for c in quality.warehouse_suite() if c.table in models]
     results: dict[str, list] = {m: [] for m in models}
     if test and suite:
-        for row in quality.run_checks(tables, suite).collect():
+        for row in quality.run_checks(tables, suite, warehouse.about_rows(raw)).collect():
             results[row.table_name].append(row)
     counts = run_side_by_side({m: tables[m].count for m in models}) if models else {}
     layers = {m: layer for layer, names in warehouse.LAYERS.items() for m in names}

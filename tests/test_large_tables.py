@@ -54,7 +54,7 @@ def test_facts_meet_large_customer_tables_unsorted(spark, data_dir, monkeypatch,
 
 
 @pytest.mark.parametrize("name, key", [("merge_invoice_versions", "invoice_id"), ("usage_by_category_month", "usage_id"),
-                                       ("arpu_by_category_month", "customer_id")])
+                                       ("arpu_by_category_month", "customer_id"), ("run_selected_models", "__key")])
 def test_large_tables_are_dealt_into_parts_of_bounded_size(spark, data_dir, monkeypatch, name, key):
     expected = Counter(getattr(jobs, name)(spark, data_dir).collect())
     assert expected
