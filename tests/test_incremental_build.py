@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telmart import jobs
 from telmart.operators import enrich, marts
-from telmart.plans import warehouse
+from telmart.plans import monthly, warehouse
 from telmart.plans.monthly import read_list
 from telmart.session import fresh_work_path
 from telmart.sources.raw import read_table, read_tables
@@ -88,6 +88,17 @@ def test_another_day_reads_no_invoices(spark, landed):
     check_equals_full_build(spark, folder, out, earlier)
 
 
+def test_large_months_of_marts_are_written_without_a_shuffle(spark, landed, monkeypatch):
+    folder, _ = landed
+    out, dealt, frame = fresh_work_path(spark, "warehouse"), [], type(spark.range(0))
+    monkeypatch.setattr(monthly, "WRITTEN_ALONE_ROWS", 0)
+    monkeypatch.setattr(frame, "hint", lambda df, name, *keys, plain=frame.hint: dealt.append((name, df.columns)) or plain(df, name, *keys))
+    warehouse.refresh_models(spark, read_tables(spark, folder), out, jobs.AS_OF)
+    columns = {c for name, columns in dealt if name == "rebalance" for c in columns}
+    assert "invoice_id" in columns and not {"invoice_sk", "movement_sk"} & columns
+    check_equals_full_build(spark, folder, out)
+
+
 def test_undated_rows_and_empty_tables(spark, landed):
     folder, _ = landed
     raw = read_tables(spark, folder)
