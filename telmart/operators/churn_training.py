churn_training_set: sort each customer's quarters once, in bounded parts

Symptom: churn_training_set spilled on large tables, because every fact was repeated for four snapshots and each feature was joined by sorting all snapshots again.
Evidence: over 0.12 GB the join stage held up to 357 MB in a task (12 tasks), the plan had 13 sorts and 5 sort-merge joins, and 761 MB were shuffled; with a 1 GB heap and 4 cores the same tables spilled 3,691 MB (593 MB on disk).
Fix: sum facts per customer and quarter, let them meet the customers in one window over the four quarters before, and deal rows into parts of about 500,000; quarters of customers are listed after the shuffle, and only the history is still joined.
Effect: at 1 GB of input CPU 1616 -> 1550 s, shuffle 8.30 -> 4.57 GB, spill 0.24 -> 0.00 GB, read 1.00 -> 1.01 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 1107 -> 170 MB; at 6 GB of input CPU 9576 -> 6652 s, shuffle 51.45 -> 29.35 GB, spill 18.22 -> 8.30 GB, read 5.96 -> 6.04 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 1845 -> 906 MB; with hot keys, at 1 GB of input CPU 1831 -> 1447 s, shuffle 8.06 -> 4.61 GB, spill 0.18 -> 0.00 GB, read 0.97 -> 0.98 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 1007 -> 170 MB.

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telmart.functions.columns import MONEY_SUM, as_date_literal, key_to_date, to_money
 from telmart.operators.history import values_on_day
+from telmart.operators.joins import dealt_by_key
 
 KEY = ["customer_id", "snapshot_date"]
+FEATURES = ("data_usage_gb", "tickets", "plan_changes", "unpaid_invoices")
 
 
 def _quarters(first: Column, last: Column) -> Column:
@@ -29,24 +32,41 @@ def churn_training_set(dim_customer: DataFrame, history: DataFrame, fact_usage:
     """One row per customer and quarter that ended before ``as_of``, while the customer was active at its start.
 
     Features use only what is dated before the snapshot; ``churned`` tells whether the customer
-    cancelled in the quarter.  Facts are summed per customer and snapshot before they meet the customers.
+    cancelled in the quarter.  Facts are summed per customer and quarter before they meet the customers,
+    whose quarters are listed only then: each customer's quarters and sums are sorted once, in parts of bounded size.
     """
     last = F.add_months(F.trunc(as_date_literal(as_of), "quarter"), -3)
     signup, start = F.col("signup_date"), F.trunc("signup_date", "quarter")
     first = F.when(start == signup, start).otherwise(F.add_months(start, 3))
     end = F.least(F.coalesce(F.trunc("cancellation_date", "quarter"), last), last)
-    snapshots = dim_customer.select("customer_id", "signup_date", "cancellation_date", F.explode(_quarters(first, end)).alias("snapshot_date"))
-    known = values_on_day(snapshots, history, F.col("snapshot_date"), {"payment_method": "payment_method", "credit_score": "credit_score"})
+    customers = dim_customer.select("customer_id", "signup_date", "cancellation_date", first.alias("first"), end.alias("last"))
 
-    usage = fact_usage.groupBy("usage_id").agg(F.first(F.struct("customer_id", "date_ref_id", "data_usage_gb")).alias("u")).select("u.*")
-    usage = _seen_from(usage, key_to_date("date_ref_id")).groupBy(KEY).agg(F.sum(to_money("data_usage_gb")).alias("data_usage_gb"))
-    tickets = _seen_from(fact_support_tickets, key_to_date("open_date_id")).groupBy(KEY).agg(F.count("*").alias("tickets"))
-    changes = _seen_from(fact_movement, key_to_date("date_id")).groupBy(KEY).agg(F.count("*").alias("plan_changes"))
+    def by_quarter(facts: DataFrame, day: str, feature: Column) -> DataFrame:
+        return facts.select("customer_id", F.trunc(key_to_date(day), "quarter").alias("snapshot_date"), feature)
+
+    usage = dealt_by_key(fact_usage.select("usage_id", "customer_id", "date_ref_id", "data_usage_gb"), "usage_id")
+    usage = usage.groupBy("usage_id").agg(F.first(F.struct("customer_id", "date_ref_id", "data_usage_gb")).alias("u")).select("u.*")
     unpaid = (F.col("paid_amount") < F.col("total_amount")) | (key_to_date("payment_date_id") >= F.col("snapshot_date"))
-    invoices = (_seen_from(current_invoices.filter("total_amount > 0"), key_to_date("due_date_id"))
-                .filter(unpaid).groupBy(KEY).agg(F.count("*").alias("unpaid_invoices")))
-    for features in (usage, tickets, changes, invoices):
-        known = known.join(features, KEY, "left")
+    invoices = _seen_from(current_invoices.filter("total_amount > 0"), key_to_date("due_date_id")).filter(unpaid)
+    facts = [by_quarter(usage, "date_ref_id", to_money("data_usage_gb").alias("data_usage_gb")),
+             by_quarter(fact_support_tickets, "open_date_id", F.lit(1).alias("tickets")),
+             by_quarter(fact_movement, "date_id", F.lit(1).alias("plan_changes")),
+             invoices.select(*KEY, F.lit(1).alias("unpaid_invoices"))]
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts).filter("customer_id is not null")
+    # There are about as many sums as snapshots, however many facts they are made of.
+    rows = customers.select(F.explode(_quarters(F.col("first"), F.col("last")))).count()
+    sums = dealt_by_key(facts, KEY, rows).groupBy(KEY).agg(*[F.sum(name).alias(name) for name in FEATURES])
+
+    # Sums have no signup date, which tells them from the customers' own rows.
+    sums = sums.withColumnRenamed("snapshot_date", "first").withColumn("last", F.col("first"))
+    met = dealt_by_key(customers.unionByName(sums, allowMissingColumns=True), "customer_id", rows)
+    met = met.withColumn("snapshot_date", F.explode(_quarters(F.col("first"), F.col("last"))))
+    quarters = Window.partitionBy("customer_id").orderBy(F.unix_date("snapshot_date"))
+    # The four quarters before a snapshot began up to 366 days earlier.
+    year, same = quarters.rangeBetween(-366, -1), quarters.rangeBetween(0, 0)
+    known = met.select(*KEY, "signup_date", "cancellation_date", *[
+        F.sum(name).over(same if name == "unpaid_invoices" else year).alias(name) for name in FEATURES]).filter("signup_date is not null")
+    known = values_on_day(known, history, F.col("snapshot_date"), {"payment_method": "payment_method", "credit_score": "credit_score"})
 
     def count(name: str) -> Column:
         return F.coalesce(name, F.lit(0)).cast("long").alias(name)

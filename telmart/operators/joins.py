@@ -42,15 +42,15 @@ def hashed_when_large(df: DataFrame) -> DataFrame:
     return df.hint("shuffle_hash") if df.count() > HASHED_ABOVE_ROWS else df
 
 
-def dealt_by_key(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
-    """``df`` dealt by ``key`` into parts of about ``ROWS_PER_TASK`` rows; a small table stays as it is.
+def dealt_by_key(df: DataFrame, key: str | list[str], rows: int | None = None) -> DataFrame:
+    """``df`` dealt by ``key``, one column or several, into parts of about ``ROWS_PER_TASK`` rows; a small table stays as it is.
 
     Otherwise parts follow from compressed bytes, of which narrow rows need few: one task would hold
     millions of them.  No key may hold a large share of the rows.  ``rows`` tells about how many there
     are; without it they are counted, which is cheap for a stored table only.
     """
     parts = -(-(df.count() if rows is None else rows) // ROWS_PER_TASK)
-    return df.repartition(parts, key) if parts > 1 else df
+    return df.repartition(parts, *([key] if isinstance(key, str) else key)) if parts > 1 else df
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
 from telmart import jobs
+from telmart.operators import churn_training, joins
 
 from tests.helpers import assert_same_rows, duck
 
@@ -39,3 +41,33 @@ def test_features_equal_plain_lookups(spark, data_root, sample):
     got = jobs.churn_training_set(spark, data_dir).collect()
     assert_same_rows(got, con.execute(PLAIN).fetchall(), sample)
     assert max(r.snapshot_date for r in got) == dt.date(2026, 4, 1)
+
+
+def test_quarters_are_sorted_once_in_bounded_parts(spark, monkeypatch):
+    """Null and repeated keys keep their meaning when large tables are dealt into parts."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 4)
+    day = dt.date
+    customers = spark.createDataFrame(
+        [(1, day(2023, 1, 1), None), (2, day(2024, 5, 5), day(2024, 8, 1)), (2, day(2024, 5, 5), day(2024, 8, 1)),
+         (None, day(2024, 1, 1), None), (3, None, None)], "customer_id long, signup_date date, cancellation_date date")
+    history = spark.createDataFrame([(1, day(2024, 2, 1), None, "Bank Slip", 500)],
+                                    "customer_id long, valid_from date, valid_to date, payment_method string, credit_score int")
+    usage = spark.createDataFrame(
+        [(10, 1, 20230101, 1.5), (10, 1, 20230101, 1.5), (11, 1, 20231231, 2.0), (12, None, 20240101, 9.0), (13, 2, 20240506, None), (14, 1, None, 9.0)],
+        "usage_id long, customer_id long, date_ref_id int, data_usage_gb double")
+    tickets = spark.createDataFrame([(1, 20240101), (1, 20240101), (None, 20240101), (2, 20240630)], "customer_id long, open_date_id int")
+    changes = spark.createDataFrame([(1, 20230331)], "customer_id long, date_id int")
+    invoices = spark.createDataFrame(
+        [(1, 20230215, 20230701, 5.0, 5.0), (1, 20230215, 20230216, 5.0, 5.0), (1, 20240115, None, 5.0, 0.0), (1, 20240115, None, 5.0, None),
+         (None, 20240115, None, 5.0, 0.0)],
+        "customer_id long, due_date_id int, payment_date_id int, total_amount double, paid_amount double")
+    found = churn_training.churn_training_set(customers, history, usage, tickets, changes, invoices, day(2024, 10, 1))
+    rows = {(r.customer_id, r.snapshot_date): tuple(r)[3:9] for r in found.collect()}
+    assert found.count() == 7 + 2 + 3
+    assert [rows[1, day(y, m, 1)] for y, m in ((2023, 1), (2023, 4), (2023, 7), (2023, 10), (2024, 1), (2024, 4), (2024, 7))] == [
+        (None, None, 0, 0, 0, 0), (None, None, Decimal("1.50"), 0, 1, 1), (None, None, Decimal("1.50"), 0, 1, 1), (None, None, Decimal("1.50"), 0, 1, 0),
+        (None, None, Decimal("3.50"), 0, 1, 0), ("Bank Slip", 500, Decimal("2.00"), 2, 0, 1), ("Bank Slip", 500, Decimal("2.00"), 2, 0, 1)]
+    assert rows[2, day(2024, 7, 1)] == (None, None, 0, 1, 0, 0)
+    assert rows[None, day(2024, 4, 1)] == (None, None, 0, 0, 0, 0)
+    # Only the history is joined: no feature brings a sort of all snapshots of its own.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
