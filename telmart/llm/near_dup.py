@@ -104,8 +104,9 @@ def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose union sketch doesn't rule them out."""
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("set_key").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
-    both = F.filter(F.array_intersect("sketch_a", "sketch_b"), lambda v: v <= F.element_at(union, -1))
+    union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
+    # An intersection, as a function of each value would build the union anew for every one.
+    both = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union)
     need = F.when(F.size(union) < SKETCH, F.ceil(F.size(union) * SIMILAR / 100)).otherwise(SURELY_SHARED)
     return pairs.filter(F.size(both) >= need).select("a", "b")
 
