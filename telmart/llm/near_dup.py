@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ SKETCH = 64
 # Of a sketch of SKETCH values, similar texts share this many but for one pair in a million.
 SURELY_SHARED = 32
 LONG_LIST = 16
-CACHED_WORDS = 500_000
+# Bytes of text whose words are numbered at a time.
+PIECE = 2_000_000
 # Similar: 100 * shared >= SIMILAR * union.
 SIMILAR = 80
 
@@ -37,12 +39,14 @@ _ODD = (np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x
                   0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64))
 
 
-class WordNumbers(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        number = self[word] = xxhash.xxh3_64_intdigest(word)
-        return number
+def word_numbers(texts: pa.Array) -> list[np.ndarray]:
+    """Hashes of the words of each text, in order; a word that the texts repeat is hashed once."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # Splitting an empty text would give one empty word.
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+    coded = words.flatten().dictionary_encode()
+    numbers = np.array([xxhash.xxh3_64_intdigest(w) for w in utf8(coded.dictionary)], np.uint64)[coded.indices.to_numpy()]
+    return np.split(numbers, np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy())[:-1])
 
 
 def shingle_set(numbers: np.ndarray, size: int) -> np.ndarray:
@@ -53,7 +57,8 @@ def shingle_set(numbers: np.ndarray, size: int) -> np.ndarray:
     windows = sum(numbers[k:len(numbers) - size + 1 + k] * _ODD[k % len(_ODD)] * np.uint64(2 * k + 1) for k in range(size))
     for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53), (33, 1)):
         windows = (windows ^ (windows >> np.uint64(shift))) * np.uint64(factor)
-    return np.unique(windows.view(np.int64))
+    found = np.sort(windows.view(np.int64))
+    return found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
 def _shingled(docs: DataFrame, size: int, whole: bool) -> DataFrame:
@@ -62,9 +67,8 @@ def _shingled(docs: DataFrame, size: int, whole: bool) -> DataFrame:
     ``set_key`` is a hash of the set, null if it is empty.
     """
     def read(batches):
-        number = WordNumbers()
-        for batch in in_pieces(batches):
-            sets = [shingle_set(np.array([number[w] for w in t.lower().split()], np.uint64), size) for t in utf8(batch.column(1))]
+        for batch in in_pieces(batches, PIECE):
+            sets = [shingle_set(numbers, size) for numbers in word_numbers(batch.column(1))]
             keys = pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64())
             if whole:
                 values = pa.array([s.tobytes() for s in sets], pa.binary())

@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pyarrow as pa
+import xxhash
+
 from telmart.llm import near_dup
 
 
+def test_words_are_split_at_ascii_white_space_and_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(near_dup, "xxhash", SimpleNamespace(xxh3_64_intdigest=lambda w: hashed.append(w) or xxhash.xxh3_64_intdigest(w)))
+    texts = ["  a B\x0b\x0c\tc\r\n ", "", None, " ", "É a b\x1cd\x85 é", "a a A a", "c"]
+    words = [(t or "").encode().lower().split() for t in texts]
+    found = near_dup.word_numbers(pa.array(texts))
+    assert [list(n) for n in found] == [[xxhash.xxh3_64_intdigest(w) for w in text] for text in words]
+    assert sorted(hashed) == sorted({w for text in words for w in text})
+
+
 def test_sketches_are_compared_without_a_function_per_value(spark):
     sketches = {1: range(0, 64), 2: range(10, 74), 3: range(40, 104), 4: range(0, 10), 5: range(1, 11), 6: range(2, 12), 7: [*range(0, 62, 2), *range(100, 133)]}
     classes = spark.createDataFrame([(k, list(v)) for k, v in sketches.items()], "set_key long, sketch array<long>")
